@@ -1,0 +1,21 @@
+"""Broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Row bound under which a side is broadcast.  The reference tables this is
+#: used for (ship-to sites, product master) stop growing far below it.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when its row count is within ``max_rows``.
+
+    Beyond the bound the frame is returned unchanged and the join falls back
+    to a shuffle join chosen by the optimizer.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -478,7 +478,7 @@ WHERE outlet IS NULL OR bill_to IS NULL OR business_outlet IS NULL OR bad_price
 
 
 def packed_lines_sql(prefixes=P.STANDARD_PREFIXES, test_on="code", code_mode="no_spaces",
-                     fixed_price=None, sheet_filter="TRUE", use_ledger=True) -> str:
+                     fixed_price=None, sheet_filter="TRUE", use_ledger=True, context=False) -> str:
     """Reference SQL for packed PO lines under one profile."""
     code = ("replace(i.code_raw, ' ', '')" if code_mode == "no_spaces"
             else "substr(" + _sql_strip("i.code_raw") + ", 1, 20)")
@@ -489,6 +489,7 @@ def packed_lines_sql(prefixes=P.STANDARD_PREFIXES, test_on="code", code_mode="no
            + ("" if fixed_price is not None else " OR j.bad_price") + " OR j.bad_qty")
     ledger = (" AND NOT EXISTS (SELECT 1 FROM ledger g WHERE g.po_no = x.po_no)" if use_ledger else "")
     head = "WITH " + (LEDGER_MENTIONS_CTE + "," if use_ledger else "") + PACKED_PARSED_CTE
+    extra = (", j.submission_id, j.sheet, j.sheet_index, j.submitted_at, j.landed_at" if context else "")
     return head + f""",
 lines AS (
   SELECT j.submission_id || CASE WHEN {frozen} THEN '-F' ELSE '-D' END AS po_no, i.line_no,
@@ -500,7 +501,7 @@ lines AS (
          {_sql_date('j.delivery_date')} AS delivery_date_required,
          {_sql_date('j.delivery_date')} AS delivery_date_supplier,
          j.remark AS specific_request, DATE '{DEFAULT_RUN_DATE}' AS purchase_order_date, j.remark,
-         j.bill_to, (CASE WHEN {frozen} THEN 1019 ELSE 1016 END)::INTEGER AS type
+         j.bill_to, (CASE WHEN {frozen} THEN 1019 ELSE 1016 END)::INTEGER AS type{extra}
   FROM judged j JOIN items i USING (submission_id)
   WHERE i.has_qty AND NOT ({bad}) AND ({sheet_filter})
 )
@@ -593,11 +594,12 @@ GRID_CELL_REJECTS_SQL = "WITH " + GRID_CELLS_CTE + """
 SELECT submission_id, sheet, header, value, 'bad_quantity' AS reason FROM product_cells WHERE qty IS NULL"""
 
 
-def grid_lines_sql(use_ledger: bool = True) -> str:
+def grid_lines_sql(use_ledger: bool = True, context: bool = False) -> str:
     frozen = _sql_prefix("code", P.GRID_PREFIXES)
     day = ("coalesce(try_strptime(submission_date, '%Y-%m-%d %H:%M:%S'), "
            "try_strptime(submission_date, '%d/%m/%Y %H:%M'))::DATE")
     ledger = " AND NOT EXISTS (SELECT 1 FROM ledger g WHERE g.po_no = x.po_no)" if use_ledger else ""
+    extra = ", submission_id, sheet, submission_date" if context else ""
     head = "WITH " + (LEDGER_MENTIONS_CTE + "," if use_ledger else "") + GRID_CELLS_CTE + ","
     return head + _grid_header_sql("product_cells") + f""",
 priced AS (
@@ -620,7 +622,7 @@ lines AS (
          {_sql_date('delivery_date')} AS delivery_date_supplier,
          NULL::VARCHAR AS specific_request, {day} AS purchase_order_date, NULL::VARCHAR AS remark,
          coalesce({_sql_int("string_split(outlet_text, '-')[1]")}, 0) AS bill_to,
-         (CASE WHEN {frozen} THEN 1019 ELSE 1016 END)::INTEGER AS order_type
+         (CASE WHEN {frozen} THEN 1019 ELSE 1016 END)::INTEGER AS order_type{extra}
   FROM priced WHERE qty IS NOT NULL
 )
 SELECT * FROM lines x WHERE TRUE{ledger}"""
