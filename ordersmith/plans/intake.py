@@ -478,8 +478,9 @@ WHERE outlet IS NULL OR bill_to IS NULL OR business_outlet IS NULL OR bad_price
 
 
 def packed_lines_sql(prefixes=P.STANDARD_PREFIXES, test_on="code", code_mode="no_spaces",
-                     fixed_price=None, sheet_filter="TRUE", use_ledger=True, context=False) -> str:
-    """Reference SQL for packed PO lines under one profile."""
+                     fixed_price=None, sheet_filter="TRUE", use_ledger=True, context=False,
+                     first_landing=False) -> str:
+    """Reference SQL for packed PO lines under one profile (latest or first landing per submission)."""
     code = ("replace(i.code_raw, ' ', '')" if code_mode == "no_spaces"
             else "substr(" + _sql_strip("i.code_raw") + ", 1, 20)")
     target = "i.item_name" if test_on == "name" else code
@@ -488,7 +489,9 @@ def packed_lines_sql(prefixes=P.STANDARD_PREFIXES, test_on="code", code_mode="no
     bad = ("j.outlet IS NULL OR j.bill_to IS NULL OR j.business_outlet IS NULL"
            + ("" if fixed_price is not None else " OR j.bad_price") + " OR j.bad_qty")
     ledger = (" AND NOT EXISTS (SELECT 1 FROM ledger g WHERE g.po_no = x.po_no)" if use_ledger else "")
-    head = "WITH " + (LEDGER_MENTIONS_CTE + "," if use_ledger else "") + PACKED_PARSED_CTE
+    parsed = PACKED_PARSED_CTE.replace("ORDER BY landed_at DESC", "ORDER BY landed_at") if first_landing \
+        else PACKED_PARSED_CTE
+    head = "WITH " + (LEDGER_MENTIONS_CTE + "," if use_ledger else "") + parsed
     extra = (", j.submission_id, j.sheet, j.sheet_index, j.submitted_at, j.landed_at" if context else "")
     return head + f""",
 lines AS (

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.containment import contains_join
+from ..operators.merge import merge_by_key
 from ..session import work_path
 from ..sources.tables import read_table
 from .form_reports import GRID_ALL_CTE, PACKED_ALL_CTE, grid_all, packed_all
@@ -123,35 +124,8 @@ STATUS_COLUMNS = ["po_no", "status", "last_batch_id", "in_erp"]
 
 
 def merge_status(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame:
-    """Merge ``updates`` into the status table at ``table_path`` by ``po_no``.
-
-    The table is kept as numbered versions (``version=N`` partitions).  A merge
-    reads the newest version, replaces changed rows, adds new ones and writes
-    the next version only when something changed, so a rerun on the same input
-    leaves the table as it was.  Older versions stay readable as history.
-    """
-    try:
-        table = spark.read.parquet(table_path)
-        latest = table.agg(F.max("version")).first()[0]
-    except Exception as err:  # an absent table is the only expected failure
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        table, latest = None, None
-    upd = updates.select(*STATUS_COLUMNS)
-    if latest is None:
-        merged, changed = upd, True
-    else:
-        current = table.where(F.col("version") == latest).select(*STATUS_COLUMNS)
-        kept = current.join(upd.select("po_no"), "po_no", "left_anti")
-        merged = kept.unionByName(upd)
-        diff = upd.exceptAll(current)
-        changed = not diff.isEmpty()
-    if changed:
-        version = 1 if latest is None else latest + 1
-        merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version") \
-            .parquet(table_path)
-        latest = version
-    return spark.read.parquet(table_path).where(F.col("version") == latest).select(*STATUS_COLUMNS)
+    """Merge status rows into the status table by ``po_no`` (see :mod:`ordersmith.operators.merge`)."""
+    return merge_by_key(spark, updates.select(*STATUS_COLUMNS), table_path, ["po_no"])
 
 
 def line_count_check(recon: DataFrame, lines: DataFrame) -> DataFrame:
