@@ -24,7 +24,9 @@ from ..operators.sizing import broadcast_if_small
 from ..schemas import AMOUNT
 from ..session import work_path
 from ..sources.sinks import write_flat_file
+from ..sources.jdbc import full_reload, incremental_load
 from ..sources.tables import read_table
+from ..sources.workbooks import MANIFEST_SCHEMA, write_workbooks
 
 #: The selling organisation and report family of the monthly report.
 SELLING_ORG = 82
@@ -330,10 +332,72 @@ def site_party_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_party_mismatch(read_table(spark, data_dir, "ship_sites"), read_table(spark, data_dir, "invoices"))
 
 
+def sales_report_workbooks(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, group: str = "sales_rep",
+                           out_dir: str | None = None) -> DataFrame:
+    """Write the monthly report as one workbook per ``group`` value; returns the manifest.
+
+    Nothing is written for an empty month.  The manifest is checkpointed, so
+    each workbook is written exactly once however often it is read.
+    """
+    out_dir = out_dir or work_path(spark, "report_workbooks")
+    report = monthly_report(facts_of(spark, data_dir), as_of).persist()
+    if report.isEmpty():
+        report.unpersist()
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    run_day = dt.date.fromisoformat(str(as_of))
+    manifest = write_workbooks(report, group, out_dir, f"sales_report_{run_day:%Y%m%d}",
+                               order_by=["invoice_date", "invoice_number"]).checkpoint()
+    report.unpersist()
+    return manifest
+
+
 def report_column_widths(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return column_widths(monthly_report(facts_of(spark, data_dir), as_of))
 
 
+#: Key each operational table grows by; the reference tables are reloaded whole.
+ERP_INCREMENT_KEYS = {"so_headers": "header_id", "so_lines": "line_id", "invoices": "invoice_id",
+                      "invoice_lines": "invoice_line_id", "iface_messages": "transaction_id",
+                      "iface_docs": "doc_ref"}
+ERP_REFERENCE_TABLES = ("ship_sites", "erp_products")
+
+
+def load_erp_snapshot(spark: SparkSession, sources: dict[str, DataFrame], target_dir: str, load: str) -> list[tuple]:
+    """Load every ERP table from ``sources`` into ``target_dir``; one manifest row per table."""
+    rows = []
+    for table, key in ERP_INCREMENT_KEYS.items():
+        r = incremental_load(spark, sources[table], f"{target_dir}/{table}", key)
+        rows.append((table, load, "incremental", r["rows_loaded"], r["high_key"]))
+    for table in ERP_REFERENCE_TABLES:
+        r = full_reload(spark, sources[table], f"{target_dir}/{table}")
+        rows.append((table, load, "full", r["rows_loaded"], r["high_key"]))
+    return rows
+
+
+def load_erp_tables(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load the ERP tables twice: first as they stood with half of each table's keys, then catching up.
+
+    The landed tables stand in for the operational database (the JDBC reader
+    :func:`ordersmith.sources.jdbc.read_jdbc` gives the same frames from a live
+    one).  The second load moves only rows above the first load's keys.
+    """
+    target_dir = target_dir or work_path(spark, "erp")
+    tables = {t: read_table(spark, data_dir, t) for t in [*ERP_INCREMENT_KEYS, *ERP_REFERENCE_TABLES]}
+    earlier = {}
+    for t, df in tables.items():
+        key = ERP_INCREMENT_KEYS.get(t)
+        if key is None:
+            earlier[t] = df
+            continue
+        cut = df.agg(F.percentile_approx(F.col(key), 0.5, 10000) if key != "doc_ref"
+                     else F.min(F.col(key))).first()[0]
+        earlier[t] = df.where(F.col(key) <= F.lit(cut)) if cut is not None else df.limit(0)
+    manifest = load_erp_snapshot(spark, earlier, target_dir, "first") + \
+        load_erp_snapshot(spark, tables, target_dir, "catch_up")
+    return spark.createDataFrame(manifest, "table string, load string, mode string, rows_loaded bigint, "
+                                           "high_key string")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the landed tables, for the tests.
 
