@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import profiles as P
-from ..functions.forms import parse_packed_items
+from ..functions.forms import packed_fragment
 from ..functions.text import part, split_literal
 from ..operators.dedupe import latest_per_key
 from ..operators.ordering import global_row_number
@@ -100,7 +100,8 @@ def prototype_lines(forms: DataFrame, sheet: str, run_date, supplier: str) -> Da
     """
     latest = latest_per_key(forms).where(F.col("sheet") == sheet)
     outlet = split_literal("outlet", "-")
-    rows = latest.select("*", F.explode(parse_packed_items("products")).alias("it"))
+    rows = latest.select("*", F.posexplode(split_literal("products", ")")).alias("__pos", "__frag")) \
+        .withColumn("it", packed_fragment(F.col("__frag"), F.col("__pos")))
     bad = F.col("it.has_quantity") & (F.col("it.price").isNull() | F.col("it.quantity").isNull())
     rows = rows.where(~bad)
     frozen = F.coalesce(F.exists(F.array(*[F.lit(p) for p in P.LEGACY_PREFIXES]),

@@ -18,7 +18,7 @@ from ..operators.quantiles import exact_median
 from ..sources.tables import read_table
 from .intake import (DEFAULT_RUN_DATE, DELIVERY_FORMAT, GRID_SUBMISSION_FORMATS, PACKED_PARSED_CTE,
                      _sql_date, _sql_strip, grid_line_detail, grid_lines_sql, packed_line_detail,
-                     packed_lines_sql, parse_packed, with_profile)
+                     packed_lines_sql, packed_submissions, parse_packed, with_profile)
 from .ledger import build_ledger
 
 # ---------------------------------------------------------------------------
@@ -51,7 +51,7 @@ def both_feeds(packed: DataFrame, grid: DataFrame) -> DataFrame:
 
 def daily_order_intake(forms: DataFrame) -> DataFrame:
     latest = latest_per_key(forms)
-    parsed = parse_packed(with_profile(latest, P.STANDARD))
+    parsed = packed_submissions(parse_packed(with_profile(latest, P.STANDARD)))
     subs = parsed.groupBy(F.to_date("submitted_at").alias("day"), "sheet").agg(
         F.count("*").alias("n_submissions"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n_rejected"))
@@ -135,7 +135,7 @@ def form_quality_report(forms: DataFrame) -> DataFrame:
     distinct_rows = forms.distinct().groupBy("sheet").agg(F.count("*").alias("__distinct"))
     landings = (forms.groupBy("sheet", "submission_id").agg(F.countDistinct("landed_at").alias("__l"))
                 .groupBy("sheet").agg(F.count(F.when(F.col("__l") > 1, 1)).alias("n_relanded")))
-    parsed = parse_packed(with_profile(latest_per_key(forms), P.STANDARD))
+    parsed = packed_submissions(parse_packed(with_profile(latest_per_key(forms), P.STANDARD)))
     walk_in = F.lower(strip("outlet")) == "walk-in"
     latest = parsed.groupBy("sheet").agg(
         F.count(F.when(F.col("reason") == "bad_outlet", 1)).alias("n_bad_outlet"),

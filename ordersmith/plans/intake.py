@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import profiles as P
-from ..functions.forms import (merge_outlet_cells, parse_grid_header, parse_outlet,
-                               parse_outlet_lenient, parse_packed_items, resolve_price, resolve_uom)
-from ..functions.text import is_number, parse_date, parse_day, starts_with_any, strip
+from ..functions.forms import (merge_outlet_cells, packed_fragment, parse_grid_header, parse_outlet,
+                               parse_outlet_lenient, resolve_price, resolve_uom)
+from ..functions.text import is_number, parse_date, parse_day, split_literal, starts_with_any, strip
 from ..operators.dedupe import earliest_per_key, latest_per_key
 from ..schemas import (AMOUNT, DRY_TYPE, FROZEN_TYPE, GRID_LINE_COLUMNS, GRID_LINE_SCHEMA, MONEY,
                        PO_LINE_COLUMNS, PO_LINE_SCHEMA, REJECT_SCHEMA)
@@ -106,39 +106,52 @@ def loaded_by_submission(ledger: DataFrame | None) -> DataFrame | None:
 
 
 def parse_packed(forms: DataFrame) -> DataFrame:
-    """Parse packed rows: outlet ids, item structs and the reject reason (null = good).
-
-    Expects profile columns (see :func:`with_profile`).  The reason is the first
-    of ``bad_outlet``, ``bad_price`` (a fragment with a quantity has a price
-    that is not a number; ignored under a fixed price) and ``bad_quantity``.
+    """Parse packed rows into one row per product fragment, with outlet ids and the reject reason.
+
+    Expects profile columns (see :func:`with_profile`).  Fragments are exploded
+    first and parsed with plain column expressions, so parsing runs inside
+    whole-stage code generation.  The reject flags are maxima over each
+    submission's fragments; the input is already partitioned by submission id
+    (the latest-landing dedupe), so that window adds no shuffle.  The reason is
+    the first of ``bad_outlet``, ``bad_price`` (a fragment with a quantity has
+    a price that is not a number; ignored under a fixed price) and
+    ``bad_quantity``.  ``__first`` marks one row per submission.
     """
     bill_to, ship_to = parse_outlet("outlet")
-    items = parse_packed_items("products")
-    out = forms.withColumns({"bill_to": bill_to, "business_outlet": ship_to, "__items": items})
+    context = [c for c in forms.columns if c != "products"]
+    frags = forms.select(*context, bill_to.alias("bill_to"), ship_to.alias("business_outlet"),
+                         F.posexplode_outer(split_literal("products", ")")).alias("__pos", "__frag"))
+    parsed = frags.withColumn("it", packed_fragment(F.col("__frag"), F.coalesce("__pos", F.lit(0)))) \
+        .drop("__frag")
+    per_sub = Window.partitionBy("submission_id")
+    bad_price = F.max(F.coalesce(F.col("it.has_quantity") & F.col("it.price").isNull(), F.lit(False))).over(per_sub)
+    bad_qty = F.max(F.coalesce(F.col("it.has_quantity") & F.col("it.quantity").isNull(), F.lit(False))).over(per_sub)
     priced = F.col("__fixed_price").isNull()
-    bad_price = F.exists("__items", lambda x: x["has_quantity"] & x["price"].isNull())
-    bad_qty = F.exists("__items", lambda x: x["has_quantity"] & x["quantity"].isNull())
     reason = (F.when(F.col("outlet").isNull() | F.col("bill_to").isNull()
                      | F.col("business_outlet").isNull(), "bad_outlet")
-              .when(priced & F.coalesce(bad_price, F.lit(False)), "bad_price")
-              .when(F.coalesce(bad_qty, F.lit(False)), "bad_quantity"))
-    return out.withColumn("reason", reason)
+              .when(priced & bad_price, "bad_price")
+              .when(bad_qty, "bad_quantity"))
+    return parsed.withColumns({"reason": reason, "__first": F.coalesce(F.col("__pos"), F.lit(0)) == 0})
+
+
+def packed_submissions(parsed: DataFrame) -> DataFrame:
+    """One row per parsed submission (its first fragment row)."""
+    return parsed.where(F.col("__first"))
 
 
 def packed_rejects(parsed: DataFrame) -> DataFrame:
     """Quarantine rows: rejected submissions with their reason."""
-    return parsed.where(F.col("reason").isNotNull()).select("submission_id", "sheet", "landed_at", "reason")
+    return packed_submissions(parsed).where(F.col("reason").isNotNull()) \
+        .select("submission_id", "sheet", "landed_at", "reason")
 
 
 def packed_lines(parsed: DataFrame, loaded: DataFrame | None, run_date, supplier: str) -> DataFrame:
-    """Good parsed submissions -> PO lines (layout + context columns), ledger POs removed."""
-    good = parsed.where(F.col("reason").isNull())
+    """Good parsed fragments -> PO lines (layout + context columns), ledger POs removed."""
+    lines = parsed.where(F.col("reason").isNull() & F.col("it.has_quantity"))
     if loaded is not None:
-        good = good.join(loaded, "submission_id", "left")
+        lines = lines.join(loaded, "submission_id", "left")
     else:
-        good = good.withColumn("__loaded", F.lit(None).cast("array<string>"))
-    kept_items = F.filter("__items", lambda x: x["has_quantity"])
-    lines = good.select("*", F.explode(kept_items).alias("it")).drop("__items")
+        lines = lines.withColumn("__loaded", F.lit(None).cast("array<string>"))
     code = F.when(F.col("__code_mode") == "strip20", F.substring(strip("it.code_raw"), 1, 20)) \
         .otherwise(F.replace(F.col("it.code_raw"), F.lit(" "), F.lit("")))
     lines = lines.withColumn("supplier_item_code", code)
