@@ -24,11 +24,15 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_LIMIT = 10_000
 
 
+def _cutter(text: F.Column, n: int):
+    return lambda start: F.substring(text, start, F.lit(n))
+
+
 def _substrings(text: F.Column, lengths: list[int]) -> F.Column:
     pieces = []
     for n in lengths:
         starts = F.sequence(F.lit(1), F.length(text) - F.lit(n) + 1)
-        cut = F.transform(starts, lambda i, n=n: F.substring(text, i, F.lit(n)))
+        cut = F.transform(starts, _cutter(text, n))
         pieces.append(F.when(F.length(text) >= n, cut).otherwise(F.array().cast("array<string>")))
     return F.array_distinct(F.flatten(F.array(*pieces)))
 
