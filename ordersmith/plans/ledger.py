@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.logs import (decode_text, error_log_path, extract_order_no, first_path_part,
+from ..functions.logs import (ORDER_MARKER, decode_text, error_log_path, extract_order_no, first_path_part,
                               is_success_log, success_log_date)
 from ..functions.text import strip
 from ..operators.containment import contains_join
@@ -32,16 +32,16 @@ def success_logs(logs: DataFrame) -> DataFrame:
 def ledger_mentions(logs: DataFrame) -> DataFrame:
     """Every PO token a success-log line yields: ``(path, modified_at, line_no, po_no)``.
 
-    Lines are split at newline; only lines carrying a marker survive the
-    in-row filter, so the explode stays small.
+    Lines are exploded with their positions and filtered on the marker before
+    any parsing, so the token regex runs (in generated code) only on marker
+    lines.
     """
-    lines = log_sources.split_lines(F.col("text"))
-    tokens = F.transform(lines, lambda ln, i: F.struct((i + 1).cast("int").alias("line_no"),
-                                                       extract_order_no(ln).alias("po_no")))
-    found = F.filter(tokens, lambda t: t["po_no"].isNotNull())
-    return (success_logs(logs)
-            .select("path", "modified_at", F.explode(found).alias("t"))
-            .select("path", "modified_at", "t.line_no", "t.po_no"))
+    lines = success_logs(logs).select(
+        "path", "modified_at", F.posexplode(log_sources.split_lines(F.col("text"))).alias("pos", "line"))
+    marked = lines.where(F.col("line").contains(ORDER_MARKER))
+    return (marked.select("path", "modified_at", (F.col("pos") + 1).cast("int").alias("line_no"),
+                          extract_order_no("line").alias("po_no"))
+            .where(F.col("po_no").isNotNull()))
 
 
 def build_ledger(logs: DataFrame) -> DataFrame:
