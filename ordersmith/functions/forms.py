@@ -43,11 +43,6 @@ def packed_fragment(fragment: Column, position: Column) -> Column:
     )
 
 
-def parse_packed_items(products) -> Column:
-    """Split a packed product cell at every ``)`` and parse each fragment."""
-    return F.transform(split_literal(products, ")"), lambda f, i: packed_fragment(f, i))
-
-
 def parse_outlet(outlet) -> tuple[Column, Column]:
     """``bill_to-ship_to-label`` -> (bill_to, ship_to); null when either id is not an integer."""
     parts = split_literal(outlet, "-", 3)

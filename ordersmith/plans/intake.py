@@ -25,7 +25,7 @@ from ..functions.forms import (merge_outlet_cells, packed_fragment, parse_grid_h
 from ..functions.text import is_number, parse_date, parse_day, split_literal, starts_with_any, strip
 from ..operators.dedupe import earliest_per_key, latest_per_key
 from ..schemas import (AMOUNT, DRY_TYPE, FROZEN_TYPE, GRID_LINE_COLUMNS, GRID_LINE_SCHEMA, MONEY,
-                       PO_LINE_COLUMNS, PO_LINE_SCHEMA, REJECT_SCHEMA)
+                       PO_LINE_COLUMNS, PO_LINE_SCHEMA)
 from ..session import work_path
 from ..sources.sinks import read_or_empty, write_batch
 from ..sources.tables import read_table

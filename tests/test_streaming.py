@@ -4,7 +4,7 @@ also when the stream stops and restarts from its checkpoint in between."""
 import datetime as dt
 
 from ordersmith.plans import intake, ledger
-from ordersmith.schemas import PO_FORMS_SCHEMA, PO_LINE_SCHEMA
+from ordersmith.schemas import PO_FORMS_SCHEMA, PO_LINE_SCHEMA, REJECT_SCHEMA
 from ordersmith.session import work_path
 from ordersmith.streaming import streams as S
 
@@ -55,5 +55,5 @@ def test_packed_stream_restart_equals_batch(spark):
     want = sorted((r.po_no, r.line_no, str(r.amount_required)) for r in batch.collect())
     assert got == want
     assert ("301-F", 1, "2.00000000") in got and ("302-D", 1, "2.00000000") not in got
-    rejects = S.read_slices(spark, f"{root}/out", "rejects", intake.REJECT_SCHEMA).collect()
+    rejects = S.read_slices(spark, f"{root}/out", "rejects", REJECT_SCHEMA).collect()
     assert [(r.submission_id, r.reason) for r in rejects] == [("303", "bad_outlet")]
