@@ -98,3 +98,15 @@ def test_merge_by_key_upserts_and_is_idempotent(spark):
     merge_by_key(spark, second, path, ["k"])
     assert spark.read.parquet(path).select("version").distinct().count() == versions
     assert spark.read.parquet(path).where(F.col("version") == versions).count() == 3
+
+
+def test_sample_keys_takes_the_smallest_ranks(spark):
+    rows = [("s", f"k{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "s string, k string")
+    ranks = {r.k: r.h for r in df.select("k", F.xxhash64(F.lit(3), F.col("k")).alias("h")).collect()}
+    want = sorted(ranks, key=lambda k: (ranks[k], k))[:math.ceil(0.05 * 3000)]
+    got = [r.k for r in sample_keys(df, "s", "k", 0.05, 3).collect()]
+    assert sorted(got) == sorted(want)
+    # with no slack the sketch's bracket can miss k; the fallback ranks the whole stratum
+    got_tight = [r.k for r in sample_keys(df, "s", "k", 0.05, 3, slack=0.0).collect()]
+    assert sorted(got_tight) == sorted(want)
