@@ -214,6 +214,22 @@ def pending_backlog(feeds: DataFrame, as_of) -> DataFrame:
         F.sum("amount_required").cast("double").alias("amount"))
 
 
+def reject_reason_trend(forms: DataFrame) -> DataFrame:
+    """Weekly rejected packed submissions per sheet and reason, with their share of the week's submissions.
+
+    A jump in one reason for one sheet usually means that customer's form
+    changed layout.
+    """
+    subs = packed_submissions(parse_packed(with_profile(latest_per_key(forms), P.STANDARD))) \
+        .withColumn("week_start", F.to_date(F.date_trunc("week", "submitted_at")))
+    totals = subs.groupBy("week_start", "sheet").agg(F.count("*").alias("__all"))
+    rejected = subs.where(F.col("reason").isNotNull()).groupBy("week_start", "sheet", "reason") \
+        .agg(F.count("*").alias("n_rejected"))
+    return rejected.join(totals, ["week_start", "sheet"]).select(
+        "week_start", "sheet", "reason", "n_rejected",
+        (F.col("n_rejected") / F.col("__all")).alias("share"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs
 
@@ -270,6 +286,10 @@ def select_form_sheets_job(spark: SparkSession, data_dir: str, sheets=None) -> D
     return select_form_sheets(read_table(spark, data_dir, "po_forms"), sheets)
 
 
+def reject_reason_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reject_reason_trend(read_table(spark, data_dir, "po_forms"))
+
+
 def pending_po_backlog(spark: SparkSession, data_dir: str, as_of=DEFAULT_RUN_DATE) -> DataFrame:
     """Backlog of POs not yet loaded, aged by submission day, per sheet."""
     ledger = build_ledger(read_table(spark, data_dir, "import_logs"))
@@ -432,3 +452,15 @@ SELECT sheet, CASE WHEN age <= 1 THEN '0-1' WHEN age <= 7 THEN '2-7' WHEN age <=
          AS age_bucket,
        count(DISTINCT po_no) AS n_pos, count(*) AS n_lines, sum(amount_required)::DOUBLE AS amount
 FROM aged GROUP BY 1, 2""")
+
+REJECT_REASON_TREND_SQL = "WITH " + PACKED_PARSED_CTE + """,
+subs AS (
+  SELECT date_trunc('week', submitted_at)::DATE AS week_start, sheet,
+         CASE WHEN outlet IS NULL OR bill_to IS NULL OR business_outlet IS NULL THEN 'bad_outlet'
+              WHEN bad_price THEN 'bad_price' WHEN bad_qty THEN 'bad_quantity' END AS reason
+  FROM judged
+),
+totals AS (SELECT week_start, sheet, count(*) AS n_all FROM subs GROUP BY 1, 2)
+SELECT s.week_start, s.sheet, s.reason, count(*) AS n_rejected, count(*) / any_value(t.n_all) AS share
+FROM subs s JOIN totals t USING (week_start, sheet)
+WHERE s.reason IS NOT NULL GROUP BY s.week_start, s.sheet, s.reason"""

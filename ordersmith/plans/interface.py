@@ -19,7 +19,7 @@ from ..operators.containment import contains_join
 from ..operators.merge import merge_by_key
 from ..session import work_path
 from ..sources.tables import read_table
-from .form_reports import GRID_ALL_CTE, PACKED_ALL_CTE, grid_all, packed_all
+from .form_reports import FEEDS_CTE, GRID_ALL_CTE, PACKED_ALL_CTE, both_feeds, grid_all, packed_all
 from .ledger import DECODED_LOGS_CTE, IMPORT_OUTCOMES_SQL, LEDGER_MENTIONS_CTE, build_ledger, classify_batches
 from .sales import SALES_FACTS_CTE, facts_of
 
@@ -164,6 +164,23 @@ def form_vs_invoice(lines: DataFrame, facts: DataFrame) -> DataFrame:
                       F.coalesce("__ni", F.lit(0)).cast("bigint").alias("n_invoices"), (oa - ia).alias("gap"))
 
 
+def po_lead_time(feeds: DataFrame, docs: DataFrame) -> DataFrame:
+    """Days from form submission to the first ERP interface document naming the PO.
+
+    One row per (sheet, month of submission): POs that reached the interface,
+    their mean and largest lead time in days.  POs not (yet) in the interface
+    are left out; ``exported_pos_missing_in_erp`` lists those.
+    """
+    pos = feeds.groupBy("po_no").agg(F.min("day").alias("__day"), F.max("sheet").alias("sheet"))
+    first_doc = match_documents(pos.select("po_no"), docs.select("doc_ref", "customer_po", "created_at")) \
+        .groupBy("po_no").agg(F.min("created_at").alias("__doc_at"))
+    lead = pos.join(first_doc, "po_no").where(F.col("__day").isNotNull()) \
+        .withColumn("__lead", F.datediff(F.to_date("__doc_at"), F.col("__day")))
+    return lead.groupBy("sheet", F.date_format("__day", "yyyy-MM").alias("month")).agg(
+        F.count("*").alias("n_pos"), F.avg("__lead").alias("mean_lead_days"),
+        F.max("__lead").cast("int").alias("max_lead_days"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs
 
@@ -205,6 +222,11 @@ def outlet_master_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlet_master_check(packed_all(spark, data_dir), read_table(spark, data_dir, "ship_sites"))
 
 
+def po_lead_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    feeds = both_feeds(packed_all(spark, data_dir), grid_all(spark, data_dir))
+    return po_lead_time(feeds, read_table(spark, data_dir, "iface_docs"))
+
+
 def form_vs_invoice_by_outlet_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return form_vs_invoice(packed_all(spark, data_dir), facts_of(spark, data_dir))
 
@@ -291,3 +313,13 @@ SELECT coalesce(o.site, i.site) AS site, coalesce(o.month, i.month) AS month,
        coalesce(ia::DOUBLE, 0) AS invoiced_amount, coalesce(ni, 0)::BIGINT AS n_invoices,
        coalesce(oa::DOUBLE, 0) - coalesce(ia::DOUBLE, 0) AS gap
 FROM o FULL JOIN i ON o.site = i.site AND o.month = i.month"""
+
+PO_LEAD_TIME_SQL = "WITH " + FEEDS_CTE + """,
+pos AS (SELECT po_no, min(day) AS day, max(sheet) AS sheet FROM feeds GROUP BY po_no),
+first_doc AS (
+  SELECT p.po_no, min(d.created_at) AS doc_at FROM pos p JOIN iface_docs d ON contains(d.customer_po, p.po_no)
+  GROUP BY p.po_no
+)
+SELECT sheet, strftime(day, '%Y-%m') AS month, count(*) AS n_pos,
+       avg(doc_at::DATE - day) AS mean_lead_days, max(doc_at::DATE - day)::INTEGER AS max_lead_days
+FROM pos JOIN first_doc USING (po_no) WHERE day IS NOT NULL GROUP BY 1, 2"""

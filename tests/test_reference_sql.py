@@ -64,6 +64,8 @@ CASES = {
     "archive_po_batch": (batches.archive_po_batch, batches.ARCHIVE_PO_BATCH_SQL),
     "multi_feed_po_lines": (batches.multi_feed_po_lines, batches.MULTI_FEED_PO_LINES_SQL),
     "approx_frequent_items": (sketches.approx_frequent_items, sketches.APPROX_FREQUENT_ITEMS_SQL),
+    "reject_reason_trend": (form_reports.reject_reason_trend_job, form_reports.REJECT_REASON_TREND_SQL),
+    "po_lead_time": (interface.po_lead_time_job, interface.PO_LEAD_TIME_SQL),
 }
 
 
