@@ -4,6 +4,8 @@ equi-join exists, and filters pushed into the scans."""
 import contextlib
 import io
 
+import pytest
+
 from ordersmith.plans import intake, ledger, sales
 from ordersmith.sources.tables import read_table
 
@@ -35,3 +37,35 @@ def test_sales_facts_push_filters_and_prune_columns(spark, small_dir):
 def test_monthly_report_reads_the_month_only(spark, small_dir):
     df = sales.monthly_report(sales.facts_of(spark, small_dir), sales.DEFAULT_AS_OF)
     assert "Python" not in plan_of(df)
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+#: Jobs whose substring match may run as a broadcast nested loop over a counted, small needle set.
+SUBSTRING_JOBS = {"find_pos_in_logs", "reconcile_exported_pos", "exported_pos_missing_in_erp",
+                  "interface_duplicate_pos", "reconcile_line_counts", "po_lead_time"}
+
+
+def _jobs():
+    from ordersmith.plans import form_reports, interface, ledger as ledger_jobs, sales as sales_jobs
+    return {
+        "find_pos_in_logs": ledger_jobs.find_pos_in_logs, "import_outcomes": ledger_jobs.import_outcomes,
+        "log_po_index": ledger_jobs.log_po_index_job, "ledger_daily_coverage": ledger_jobs.ledger_daily_coverage_job,
+        "sales_by_rep_month": sales_jobs.sales_by_rep_month_job,
+        "top_customers_by_sales": sales_jobs.top_customers_by_sales,
+        "customer_running_sales": sales_jobs.customer_running_sales_job,
+        "daily_order_intake": form_reports.daily_order_intake_job, "po_totals": form_reports.po_totals_job,
+        "quantity_outliers": form_reports.quantity_outliers_job,
+        "form_quality_report": form_reports.form_quality_report_job,
+        "reconcile_exported_pos": interface.reconcile_exported_pos,
+        "exported_pos_missing_in_erp": interface.exported_pos_missing_in_erp,
+        "interface_duplicate_pos": interface.interface_duplicate_pos, "po_lead_time": interface.po_lead_time_job,
+        "form_vs_invoice_by_outlet_month": interface.form_vs_invoice_by_outlet_month,
+    }
+
+
+@pytest.mark.parametrize("name", sorted(_jobs()))
+def test_relational_jobs_stay_in_the_jvm(spark, small_dir, name):
+    plan = plan_of(_jobs()[name](spark, small_dir))
+    assert not any(node in plan for node in PYTHON_NODES)
+    if name not in SUBSTRING_JOBS:
+        assert "NestedLoop" not in plan
