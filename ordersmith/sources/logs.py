@@ -65,13 +65,17 @@ def split_lines(text) -> "F.Column":
 def read_log_lines(logs: DataFrame) -> DataFrame:
     """One row per line of each ``.txt`` file, dropping only lines that are not valid UTF-8.
 
-    Lines are split on the raw bytes, so one undecodable line does not cost the
-    rest of its file.  A trailing carriage return is removed; ``line_no`` is the
-    1-based position among all lines of the file.
+    Lines are cut on the raw bytes: the content is viewed as Latin-1, which
+    maps every byte to one character, so splitting at newline finds exact byte
+    boundaries; each line is turned back into its own bytes and decoded as
+    UTF-8 only if those bytes are valid.  One undecodable line does not cost
+    the rest of its file.  A trailing carriage return is removed; ``line_no``
+    is the 1-based position among all lines of the file.
     """
     txt = logs.where(F.col("path").endswith(".txt"))
-    raw = F.col("content").cast("string")
-    lines = txt.select("path", F.posexplode(split_lines(raw)).alias("pos", "raw_line"))
-    return lines.where(F.is_valid_utf8("raw_line")).select(
+    as_bytes = F.decode(F.col("content"), "ISO-8859-1")
+    lines = txt.select("path", F.posexplode(split_lines(as_bytes)).alias("pos", "byte_line"))
+    raw = F.encode(F.col("byte_line"), "ISO-8859-1").cast("string")
+    return lines.where(F.is_valid_utf8(raw)).select(
         "path", (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("raw_line", "\r$", "").alias("line"))
+        F.regexp_replace(raw, "\r$", "").alias("line"))
