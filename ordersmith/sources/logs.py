@@ -10,10 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.logs import decode_text, file_name, folder, text_encoding
 
 
+#: The fixed layout of Spark's ``binaryFile`` source; a stream must declare it.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
 def read_log_folder(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Every file under ``path`` (recursively) as ``(path, modified_at, content)``."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -24,6 +34,18 @@ def read_log_folder(spark: SparkSession, path: str, glob: str | None = None) ->
                      F.col("content"))
 
 
+def stream_log_folder(spark: SparkSession, path: str, glob: str = "*.txt",
+                      files_per_trigger: int | None = None) -> DataFrame:
+    """New files under ``path`` as a stream of ``(path, modified_at, content)``, oldest first."""
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", glob))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    df = reader.load(path)
+    return df.select(F.col("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+                     F.col("content"))
+
+
 def list_log_files(logs: DataFrame, suffix: str = ".txt", tag: str = "", skip_prefix: str = "~") -> DataFrame:
     """Files selected by name: ends with ``suffix``, contains ``tag``, does not start with ``skip_prefix``.
 
