@@ -221,13 +221,18 @@ def to_layout(lines: DataFrame) -> DataFrame:
 
 
 def grid_cells(forms: DataFrame) -> DataFrame:
-    """Latest grid rows -> one row per non-null product cell, with outlet ids and number test."""
+    """Latest grid rows -> one row per non-null product cell, with outlet ids and number test.
+
+    The outlet text needs all of a row's outlet cells, so it is built inside
+    the row; product cells are exploded first and filtered with plain column
+    expressions, which run in generated code.
+    """
     outlet = merge_outlet_cells("cells")
     with_outlet = forms.withColumn("__outlet", outlet)
     bill_to, ship_to = parse_outlet_lenient("__outlet")
     with_outlet = with_outlet.withColumns({"bill_to": bill_to, "business_outlet": ship_to})
-    products = F.filter("cells", lambda c: ~c["header"].contains("Outlet") & c["value"].isNotNull())
-    cells = with_outlet.select("*", F.explode(products).alias("cell")).drop("cells")
+    cells = with_outlet.select("*", F.explode("cells").alias("cell")).drop("cells")
+    cells = cells.where(~F.col("cell.header").contains("Outlet") & F.col("cell.value").isNotNull())
     return cells.withColumn("__is_number", is_number("cell.value"))
 
 
