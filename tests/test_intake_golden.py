@@ -215,3 +215,20 @@ def test_drop_empty_form_columns_keeps_blank_headers(grid):
 def test_latest_landing_wins(spark, forms):
     latest = latest_per_key(forms).where(F.col("submission_id") == "102").collect()
     assert len(latest) == 1 and latest[0].landed_at == LANDED
+
+
+def test_sheet_names_match_exactly(spark):
+    from ordersmith.plans import form_reports
+
+    rows = [packed_row("301", "05-03-2025", "1-2-A", "X - FR1 (Amount: 1 SGD, Quantity: 1, : CTN)", sheet="Cafe Form "),
+            packed_row("302", "05-03-2025", "1-2-A", "X - FR1 (Amount: 1 SGD, Quantity: 1, : CTN)", sheet="Cafe Form")]
+    forms = spark.createDataFrame(rows, PO_FORMS_SCHEMA)
+    assert [r.submission_id for r in form_reports.select_form_sheets(forms, ["Cafe Form "]).collect()] == ["301"]
+    assert [r.submission_id for r in form_reports.select_form_sheets(forms, ["Cafe Form"]).collect()] == ["302"]
+    assert form_reports.select_form_sheets(forms, None).count() == 2
+    fixed = lines_of(spark, forms, P.FIXED_PRICE_FEED.for_sheets(["Cafe Form "]))
+    assert {po for po, _ in fixed} == {"301-F"}
+
+
+def test_empty_legacy_sheet_list_gives_no_rows(spark, forms):
+    assert lines_of(spark, forms, P.LEGACY.for_sheets([])) == {}
