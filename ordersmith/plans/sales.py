@@ -286,6 +286,7 @@ def monthly_sales_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     report = monthly_report(facts_of(spark, data_dir), as_of).persist()
     run_day = dt.date.fromisoformat(str(as_of))
     write_flat_file(sort_report(report), f"{out_dir}/sales_report_{run_day:%Y%m%d}")
+    report.unpersist()
     return report
 
 
