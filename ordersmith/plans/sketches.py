@@ -9,7 +9,7 @@ are exact: a grouped count with map-side combine is already cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.sampling import sample_keys
@@ -29,12 +29,12 @@ def distinct_outlets_by_month(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 def frequent_items(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Item codes on at least ``min_share`` of all lines, with their line counts.
 
-    The share needs the total line count; it is summed over the per-code
-    counts, a table bounded by the number of item codes.
+    The per-code counts are persisted; their sum (one number) gives the total,
+    so no step gathers the codes into a single task.
     """
-    per = lines.groupBy("supplier_item_code").agg(F.count("*").alias("__n"))
-    total = F.sum("__n").over(Window.partitionBy())
-    shared = per.withColumn("share", F.col("__n") / total)
+    per = lines.groupBy("supplier_item_code").agg(F.count("*").alias("__n")).persist()
+    total = per.agg(F.sum("__n")).first()[0] or 0
+    shared = per.withColumn("share", F.col("__n") / F.lit(total))
     return shared.where(F.col("share") >= min_share).select(
         "supplier_item_code", F.col("__n").cast("double").alias("est_lines"), "share")
 
