@@ -12,10 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _missing(err: Exception) -> bool:
-    text = str(err)
-    return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+from ..session import is_missing_path
 
 
 def latest_version(spark: SparkSession, table_path: str) -> tuple[DataFrame | None, int | None]:
@@ -23,7 +20,7 @@ def latest_version(spark: SparkSession, table_path: str) -> tuple[DataFrame | No
     try:
         table = spark.read.parquet(table_path)
     except Exception as err:
-        if _missing(err):
+        if is_missing_path(err):
             return None, None
         raise
     version = table.agg(F.max("version")).first()[0]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -50,6 +51,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def is_missing_path(err: Exception) -> bool:
+    """True when a read failed only because the table has not been written yet.
+
+    That is a missing folder, or a folder without data files (a first write
+    that never committed).
+    """
+    return isinstance(err, AnalysisException) and err.getCondition() in ("PATH_NOT_FOUND",
+                                                                         "UNABLE_TO_INFER_SCHEMA")
+
+
 def work_path(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     """A folder under the checkpoint root for a job's written tables.
 

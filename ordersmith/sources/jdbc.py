@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import is_missing_path
+
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
               partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
@@ -30,7 +32,7 @@ def _high_mark(spark: SparkSession, target: str, key: str):
     try:
         return spark.read.parquet(target).agg(F.max(key)).first()[0]
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if is_missing_path(err):
             return None
         raise
 

@@ -30,6 +30,7 @@ from ..plans.intake import (grid_cells, grid_lines, loaded_by_submission, packed
                             parse_packed, to_layout, with_profile)
 from ..plans.ledger import classify_batches, ledger_mentions
 from ..plans.sales import sales_facts
+from ..session import is_missing_path
 
 STREAM_GRID_COLUMNS = ["po_no", "source_header", "business_outlet", "bill_to", "supplier_item_code", "item_name",
                        "uom", "quantity_required", "unit_price", "amount_required", "order_date",
@@ -57,7 +58,7 @@ class BatchStore:
             df = self.spark.read.schema(full).option("basePath", self.path(name)).parquet(self.path(name))
             df.limit(0).collect()
         except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            if is_missing_path(err):
                 return self.spark.createDataFrame([], schema)
             raise
         if before is not None:
