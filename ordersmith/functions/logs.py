@@ -21,6 +21,7 @@ def decode_text(content) -> Column:
 
 
 def text_encoding(content) -> Column:
+    """``utf-8`` or ``latin-1``: the encoding :func:`decode_text` chooses."""
     raw = col_of(content).cast("string")
     return F.when(F.is_valid_utf8(raw), F.lit("utf-8")).otherwise(F.lit("latin-1"))
 

@@ -24,6 +24,7 @@ NON_WHITESPACE_CLASS = "[^" + WHITESPACE_CLASS[1:]
 
 
 def col_of(c) -> Column:
+    """A column name or column as a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -54,6 +55,7 @@ def split_first(c, sep: str) -> tuple[Column, Column]:
 
 
 def remove_all(c, *needles: str) -> Column:
+    """Remove every occurrence of each literal ``needle``."""
     out = col_of(c)
     for n in needles:
         out = F.replace(out, F.lit(n), F.lit(""))

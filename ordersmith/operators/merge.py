@@ -28,6 +28,7 @@ def latest_version(spark: SparkSession, table_path: str) -> tuple[DataFrame | No
 
 
 def read_latest(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
+    """Newest version of a versioned table, or an empty frame with ``schema``."""
     rows, _ = latest_version(spark, table_path)
     if rows is None:
         if schema is None:

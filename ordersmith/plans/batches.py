@@ -35,6 +35,7 @@ def render_number(c) -> F.Column:
 
 
 def render_date(c, fmt: str = "dd/MM/yyyy") -> F.Column:
+    """Date as text in the importer's format; null becomes an empty string."""
     return F.coalesce(F.date_format(c, fmt), F.lit(""))
 
 

@@ -34,6 +34,7 @@ def examples(lines: DataFrame) -> DataFrame:
 
 
 def pipeline() -> Pipeline:
+    """Tokenise words and character trigrams, hash them into features, and fit naive Bayes."""
     words = RegexTokenizer(inputCol="item_name", outputCol="__words", pattern="[^\\p{L}\\p{N}.]+")
     chars = RegexTokenizer(inputCol="__padded", outputCol="__chars", pattern="", minTokenLength=1)
     trigrams = NGram(n=3, inputCol="__chars", outputCol="__trigrams")
@@ -44,6 +45,7 @@ def pipeline() -> Pipeline:
 
 
 def classify(ex: DataFrame) -> DataFrame:
+    """Fit on the training names and score every example with its frozen probability."""
     data = ex.withColumns({"__y": (F.col("label") == "F").cast("double"),
                            "__padded": F.concat(F.lit(" "), F.col("item_name"), F.lit(" "))})
     fitted = pipeline().fit(data.where(~F.col("holdout")))
@@ -54,4 +56,5 @@ def classify(ex: DataFrame) -> DataFrame:
 
 
 def item_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frozen/dry predictions for every distinct item name on the packed forms."""
     return classify(examples(packed_all(spark, data_dir)))

@@ -30,6 +30,7 @@ def target_week(as_of) -> dt.date:
 
 
 def weekly_forecast(feeds: DataFrame, as_of, weeks: int = HISTORY_WEEKS, alpha: float = SMOOTHING) -> DataFrame:
+    """Next week's quantity per item, outlet and unit: a smoothed average of recent weeks."""
     target = target_week(as_of)
     start = target - dt.timedelta(days=7 * weeks)
     week = F.to_date(F.date_trunc("week", "day"))
@@ -48,4 +49,5 @@ def weekly_forecast(feeds: DataFrame, as_of, weeks: int = HISTORY_WEEKS, alpha:
 
 
 def weekly_item_demand_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    """Demand forecast for the week after ``as_of`` from both form feeds."""
     return weekly_forecast(both_feeds(packed_all(spark, data_dir), grid_all(spark, data_dir)), as_of)

@@ -50,6 +50,7 @@ def both_feeds(packed: DataFrame, grid: DataFrame) -> DataFrame:
 
 
 def daily_order_intake(forms: DataFrame) -> DataFrame:
+    """Per submission day and sheet: submissions, rejected ones, POs, lines and value."""
     latest = latest_per_key(forms)
     parsed = packed_submissions(parse_packed(with_profile(latest, P.STANDARD)))
     subs = parsed.groupBy(F.to_date("submitted_at").alias("day"), "sheet").agg(
@@ -66,6 +67,7 @@ def daily_order_intake(forms: DataFrame) -> DataFrame:
 
 
 def po_totals(feeds: DataFrame) -> DataFrame:
+    """One row per PO: feed, outlet, delivery date, line count, quantity and value."""
     return (feeds.groupBy("po_no", "feed").agg(
         F.max("bill_to").alias("bill_to"), F.max("business_outlet").alias("business_outlet"),
         F.max("delivery_date_required").alias("delivery_date_required"),
@@ -78,6 +80,7 @@ def po_totals(feeds: DataFrame) -> DataFrame:
 
 
 def outlet_order_history(lines: DataFrame) -> DataFrame:
+    """Per outlet: first and last order day, active days, submissions, POs, value and mean gap."""
     day = F.to_date("submitted_at")
     agg = lines.groupBy("bill_to", "business_outlet").agg(
         F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.countDistinct(day).alias("n_days"),
@@ -89,6 +92,7 @@ def outlet_order_history(lines: DataFrame) -> DataFrame:
 
 
 def item_weekly_demand(feeds: DataFrame) -> DataFrame:
+    """Ordered quantity per item code, Monday-starting week and unit, with outlet and PO counts."""
     week = F.to_date(F.date_trunc("week", "day"))
     return (feeds.groupBy("supplier_item_code", week.alias("week_start"), "uom").agg(
         F.sum("quantity_required").cast("double").alias("quantity"),
@@ -97,6 +101,7 @@ def item_weekly_demand(feeds: DataFrame) -> DataFrame:
 
 
 def duplicate_submissions(forms: DataFrame) -> DataFrame:
+    """Submissions landed more than once, and whether their content changed between landings."""
     version = F.struct("delivery_date", "outlet", "products", "remark")
     agg = forms.groupBy("submission_id").agg(
         F.count("*").alias("n_rows"), F.countDistinct("landed_at").alias("n_landings"),
@@ -108,6 +113,7 @@ def duplicate_submissions(forms: DataFrame) -> DataFrame:
 
 
 def late_submissions(forms: DataFrame) -> DataFrame:
+    """First landings that arrived two or more days late or ask for delivery before submission."""
     first = earliest_per_key(forms)
     lag = F.datediff(F.to_date("landed_at"), F.to_date("submitted_at"))
     delivery = parse_date("delivery_date", DELIVERY_FORMAT)
@@ -120,6 +126,7 @@ def late_submissions(forms: DataFrame) -> DataFrame:
 
 
 def form_price_variance(lines: DataFrame) -> DataFrame:
+    """Spread of form prices per item and unit, to spot stale or wrong prices."""
     agg = lines.groupBy("supplier_item_code", "uom").agg(
         F.count("*").alias("n_lines"), F.min("unit_price").alias("__min"), F.max("unit_price").alias("__max"),
         F.countDistinct("unit_price").alias("n_prices"))
@@ -130,6 +137,7 @@ def form_price_variance(lines: DataFrame) -> DataFrame:
 
 
 def form_quality_report(forms: DataFrame) -> DataFrame:
+    """Per sheet: repeats, re-landings, reject reasons, unreadable delivery dates and walk-ins."""
     rows = forms.groupBy("sheet").agg(F.count("*").alias("n_rows"),
                                       F.countDistinct("submission_id").alias("n_submissions"))
     distinct_rows = forms.distinct().groupBy("sheet").agg(F.count("*").alias("__distinct"))
@@ -152,6 +160,7 @@ def form_quality_report(forms: DataFrame) -> DataFrame:
 
 
 def category_split_by_sheet(lines: DataFrame) -> DataFrame:
+    """Per sheet: frozen and dry POs, lines and value."""
     f = F.col("po_no").endswith("-F")
     d = F.col("po_no").endswith("-D")
     return lines.groupBy("sheet").agg(
@@ -163,6 +172,7 @@ def category_split_by_sheet(lines: DataFrame) -> DataFrame:
 
 
 def lapsed_outlets(lines: DataFrame, as_of, min_days: int = 4, quiet_days: int = 28) -> DataFrame:
+    """Outlets with at least ``min_days`` order days whose last order is over ``quiet_days`` old."""
     a = F.lit(as_of).cast("date")
     day = F.to_date("submitted_at")
     agg = lines.where(day <= a).groupBy("bill_to", "business_outlet").agg(
@@ -173,6 +183,7 @@ def lapsed_outlets(lines: DataFrame, as_of, min_days: int = 4, quiet_days: int =
 
 
 def quantity_outliers(lines: DataFrame, min_lines: int = 5, factor: int = 5) -> DataFrame:
+    """Lines ordering more than ``factor`` times the outlet's median quantity of that item."""
     keys = ["bill_to", "business_outlet", "supplier_item_code"]
     med = exact_median(lines, keys, "quantity_required", min_count=min_lines)
     joined = lines.join(med, keys)
@@ -183,6 +194,7 @@ def quantity_outliers(lines: DataFrame, min_lines: int = 5, factor: int = 5) ->
 
 
 def list_form_sheets(forms: DataFrame) -> DataFrame:
+    """The customer sheets present, with row, submission and landing-time summaries."""
     return forms.groupBy("sheet", "sheet_index").agg(
         F.count("*").alias("n_rows"), F.countDistinct("submission_id").alias("n_submissions"),
         F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"))
@@ -199,6 +211,7 @@ AGE_BUCKETS = ((1, "0-1"), (7, "2-7"), (30, "8-30"))
 
 
 def age_bucket(age) -> F.Column:
+    """Age in days as one of the backlog buckets 0-1, 2-7, 8-30 and 31+."""
     out = None
     for upper, label in AGE_BUCKETS:
         out = (F.when(age <= upper, label) if out is None else out.when(age <= upper, label))
@@ -206,6 +219,7 @@ def age_bucket(age) -> F.Column:
 
 
 def pending_backlog(feeds: DataFrame, as_of) -> DataFrame:
+    """Per sheet and age bucket: POs not loaded yet, their lines and value as of ``as_of``."""
     a = F.lit(as_of).cast("date")
     rows = feeds.where(F.col("day").isNotNull() & (F.col("day") <= a)) \
         .withColumn("age_bucket", age_bucket(F.datediff(a, F.col("day"))))
@@ -235,58 +249,72 @@ def reject_reason_trend(forms: DataFrame) -> DataFrame:
 
 
 def daily_order_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily intake per sheet over the landed packed forms."""
     return daily_order_intake(read_table(spark, data_dir, "po_forms"))
 
 
 def po_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PO summaries over both form feeds, every PO kept."""
     return po_totals(both_feeds(packed_all(spark, data_dir), grid_all(spark, data_dir)))
 
 
 def outlet_order_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordering history per outlet from the packed forms."""
     return outlet_order_history(packed_all(spark, data_dir))
 
 
 def item_weekly_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly item demand over both form feeds."""
     return item_weekly_demand(both_feeds(packed_all(spark, data_dir), grid_all(spark, data_dir)))
 
 
 def duplicate_submissions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submissions landed more than once."""
     return duplicate_submissions(read_table(spark, data_dir, "po_forms"))
 
 
 def late_submissions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late or back-dated submissions."""
     return late_submissions(read_table(spark, data_dir, "po_forms"))
 
 
 def form_price_variance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form price spread per item and unit."""
     return form_price_variance(packed_all(spark, data_dir))
 
 
 def form_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality counts per sheet."""
     return form_quality_report(read_table(spark, data_dir, "po_forms"))
 
 
 def category_split_by_sheet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frozen/dry split per sheet."""
     return category_split_by_sheet(packed_all(spark, data_dir))
 
 
 def lapsed_outlets_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    """Regular outlets that stopped ordering before ``as_of``."""
     return lapsed_outlets(packed_all(spark, data_dir), as_of)
 
 
 def quantity_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusually large order lines per outlet and item."""
     return quantity_outliers(packed_all(spark, data_dir))
 
 
 def list_form_sheets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer sheets in the landed packed forms."""
     return list_form_sheets(read_table(spark, data_dir, "po_forms"))
 
 
 def select_form_sheets_job(spark: SparkSession, data_dir: str, sheets=None) -> DataFrame:
+    """Landed packed form rows of the given sheets (all rows when none are given)."""
     return select_form_sheets(read_table(spark, data_dir, "po_forms"), sheets)
 
 
 def reject_reason_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly reject reasons per sheet."""
     return reject_reason_trend(read_table(spark, data_dir, "po_forms"))
 
 

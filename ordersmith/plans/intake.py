@@ -213,6 +213,7 @@ def packed_line_detail(forms: DataFrame, ledger: DataFrame | None = None,
 
 
 def to_layout(lines: DataFrame) -> DataFrame:
+    """Keep only the importer's columns, in its order."""
     return lines.select(*PO_LINE_COLUMNS)
 
 
@@ -290,6 +291,7 @@ def grid_lines(cells: DataFrame, loaded: DataFrame | None, supplier: str) -> Dat
 
 def grid_line_detail(forms: DataFrame, ledger: DataFrame | None = None, supplier: str = DEFAULT_SUPPLIER,
                      first_landing: bool = False) -> DataFrame:
+    """Grid forms -> PO lines with context columns (no writes); ``ledger=None`` keeps every PO."""
     pick = earliest_per_key if first_landing else latest_per_key
     return grid_lines(grid_cells(pick(forms)), loaded_by_submission(ledger), supplier)
 
@@ -417,14 +419,17 @@ def grid_po_lines(spark: SparkSession, data_dir: str, supplier: str = DEFAULT_SU
 
 
 def grid_cell_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid product cells whose quantity is not a number."""
     return grid_cell_rejects(_forms(spark, data_dir, "grid_forms"))
 
 
 def grid_header_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct grid product header parsed once."""
     return grid_header_catalog(_forms(spark, data_dir, "grid_forms"))
 
 
 def drop_empty_form_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid form headers and how many latest rows fill them."""
     return empty_form_columns(_forms(spark, data_dir, "grid_forms"))
 
 
@@ -616,6 +621,7 @@ SELECT submission_id, sheet, header, value, 'bad_quantity' AS reason FROM produc
 
 
 def grid_lines_sql(use_ledger: bool = True, context: bool = False) -> str:
+    """Reference SQL for grid PO lines."""
     frozen = _sql_prefix("code", P.GRID_PREFIXES)
     day = ("coalesce(try_strptime(submission_date, '%Y-%m-%d %H:%M:%S'), "
            "try_strptime(submission_date, '%d/%m/%Y %H:%M'))::DATE")

@@ -85,6 +85,7 @@ def missing_in_erp(runs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def message_summary(messages: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per document reference in the messages: counts, time range, last text and document status."""
     stats = message_stats(messages)
     d = docs.select("doc_ref", "status", F.lit(True).alias("__has"))
     return stats.join(d, "doc_ref", "left").select(
@@ -129,6 +130,7 @@ def merge_status(spark: SparkSession, updates: DataFrame, table_path: str) -> Da
 
 
 def line_count_check(recon: DataFrame, lines: DataFrame) -> DataFrame:
+    """For matched POs: PO line count against the interface document's line count."""
     matched = recon.where(F.col("doc_ref").isNotNull())
     counts = lines.groupBy("po_no").agg(F.count("*").alias("__n"))
     out = matched.join(counts, "po_no", "left")
@@ -140,6 +142,7 @@ def line_count_check(recon: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def outlet_master_check(lines: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per outlet id pair on the forms: does the ship-to site exist and belong to the bill-to account."""
     pairs = lines.groupBy("bill_to", "business_outlet").agg(F.countDistinct("po_no").alias("n_pos"))
     s = sites.select(F.col("site_use_id").alias("business_outlet"), F.col("account_id").alias("__acct"),
                      F.trim("party_name").alias("party_name"), F.lit(True).alias("__site"))
@@ -150,6 +153,7 @@ def outlet_master_check(lines: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def form_vs_invoice(lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per site and month: ordered value on the forms against invoiced value in the ERP."""
     ordered = lines.groupBy(F.col("business_outlet").alias("site"),
                             F.date_format("submitted_at", "yyyy-MM").alias("month")).agg(
         F.sum("amount_required").alias("__oa"), F.countDistinct("po_no").alias("__np"))
@@ -186,19 +190,23 @@ def po_lead_time(feeds: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def reconcile_exported_pos(spark: SparkSession, data_dir: str, run_date=DEFAULT_RECONCILE_DATE) -> DataFrame:
+    """Trace of the POs exported on ``run_date`` into the ERP interface."""
     return reconcile(read_table(spark, data_dir, "import_runs"), read_table(spark, data_dir, "iface_docs"),
                      read_table(spark, data_dir, "iface_messages"), run_date)
 
 
 def exported_pos_missing_in_erp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumed POs that no interface document mentions."""
     return missing_in_erp(read_table(spark, data_dir, "import_runs"), read_table(spark, data_dir, "iface_docs"))
 
 
 def interface_message_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processing messages summarised per interface document."""
     return message_summary(read_table(spark, data_dir, "iface_messages"), read_table(spark, data_dir, "iface_docs"))
 
 
 def interface_duplicate_pos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """POs that reached the interface more than once."""
     return duplicate_in_erp(read_table(spark, data_dir, "import_runs"), read_table(spark, data_dir, "iface_docs"))
 
 
@@ -213,21 +221,25 @@ def po_status_upsert(spark: SparkSession, data_dir: str, table_path: str | None
 
 
 def reconcile_line_counts(spark: SparkSession, data_dir: str, run_date=DEFAULT_RECONCILE_DATE) -> DataFrame:
+    """Line-count check of the POs exported on ``run_date``."""
     recon = reconcile_exported_pos(spark, data_dir, run_date)
     lines = packed_all(spark, data_dir).select("po_no").unionByName(grid_all(spark, data_dir).select("po_no"))
     return line_count_check(recon, lines)
 
 
 def outlet_master_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form outlet ids checked against the customer master."""
     return outlet_master_check(packed_all(spark, data_dir), read_table(spark, data_dir, "ship_sites"))
 
 
 def po_lead_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead time from submission to the ERP interface per sheet and month."""
     feeds = both_feeds(packed_all(spark, data_dir), grid_all(spark, data_dir))
     return po_lead_time(feeds, read_table(spark, data_dir, "iface_docs"))
 
 
 def form_vs_invoice_by_outlet_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered against invoiced value per ship-to site and month."""
     return form_vs_invoice(packed_all(spark, data_dir), facts_of(spark, data_dir))
 
 

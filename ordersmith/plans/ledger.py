@@ -146,10 +146,12 @@ def processed_ledger(spark: SparkSession, data_dir: str, path: str | None = None
 
 
 def log_po_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverted index from PO number to the success logs that record it."""
     return log_po_index(read_table(spark, data_dir, "import_logs"))
 
 
 def ledger_daily_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host and log date: POs recorded and how many were new."""
     return ledger_daily_coverage(read_table(spark, data_dir, "import_logs"))
 
 
@@ -160,27 +162,32 @@ def find_pos_in_logs(spark: SparkSession, data_dir: str, needles=DEFAULT_NEEDLES
 
 
 def import_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every staged import batch."""
     runs = read_table(spark, data_dir, "import_runs")
     logs = read_table(spark, data_dir, "import_logs")
     return classify_batches(runs, logs).select("batch_id", "host", "run_date", "feed", "outcome", "error_text")
 
 
 def import_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches, POs and lines per month, feed and outcome."""
     runs = read_table(spark, data_dir, "import_runs")
     logs = read_table(spark, data_dir, "import_logs")
     return outcome_summary(classify_batches(runs, logs))
 
 
 def decode_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text log decoded once, with its encoding and line count."""
     return log_sources.decode_log_files(read_table(spark, data_dir, "import_logs"))
 
 
 def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text logs line by line, undecodable lines left out."""
     return log_sources.read_log_lines(read_table(spark, data_dir, "import_logs"))
 
 
 def list_log_files(spark: SparkSession, data_dir: str, suffix: str = ".txt", tag: str = "",
                    skip_prefix: str = "~") -> DataFrame:
+    """Log files selected by name, with their sizes."""
     return log_sources.list_log_files(read_table(spark, data_dir, "import_logs"), suffix, tag, skip_prefix)
 
 

@@ -141,6 +141,7 @@ def sort_report(report: DataFrame) -> DataFrame:
 
 
 def sales_by_rep_month(facts: DataFrame) -> DataFrame:
+    """Per month and rep: value, distinct invoices and customers, lines."""
     return (facts.groupBy(F.date_format("invoice_date", "yyyy-MM").alias("month"),
                           trim_to_null("rep_name").alias("sales_rep"))
             .agg(F.sum("amount").cast("double").alias("sales_amount"),
@@ -150,6 +151,7 @@ def sales_by_rep_month(facts: DataFrame) -> DataFrame:
 
 
 def sales_by_brand_customer(facts: DataFrame) -> DataFrame:
+    """Per month, brand and account: customer name, value, quantity and distinct items."""
     return (facts.groupBy(F.date_format("invoice_date", "yyyy-MM").alias("month"),
                           trim_to_null("brand").alias("brand"), "account_id")
             .agg(F.min(F.trim("party_name")).alias("customer_name"),
@@ -209,6 +211,7 @@ def customer_running_sales(facts: DataFrame) -> DataFrame:
 
 
 def invoices_without_order(invoices: DataFrame, headers: DataFrame) -> DataFrame:
+    """Invoices whose order reference matches no order number, with the reason."""
     orders = headers.select(as_number("order_number").alias("__n")).where(F.col("__n").isNotNull()).distinct()
     keyed = invoices.withColumn("__n", as_number("order_ref"))
     missing = keyed.join(orders, "__n", "left_anti")
@@ -217,6 +220,7 @@ def invoices_without_order(invoices: DataFrame, headers: DataFrame) -> DataFrame
 
 
 def order_line_invoice_check(lines: DataFrame, invoice_lines: DataFrame) -> DataFrame:
+    """Order lines invoiced zero times or more than once."""
     counts = (invoice_lines.select(as_number("order_line_ref").alias("line_id"))
               .where(F.col("line_id").isNotNull()).groupBy("line_id").agg(F.count("*").alias("__n")))
     joined = lines.join(counts, lines["line_id"] == counts["line_id"], "left").drop(counts["line_id"])
@@ -226,6 +230,7 @@ def order_line_invoice_check(lines: DataFrame, invoice_lines: DataFrame) -> Data
 
 
 def conversion_rate_issues(products: DataFrame) -> DataFrame:
+    """Product rows whose conversion rates would drop, multiply or break report lines."""
     rates = F.col("conversion_rates")
     issue = (F.when(F.size(rates) == 0, "none")
              .when(F.coalesce(F.exists(rates, lambda x: x <= 0), F.lit(False)), "zero")
@@ -235,6 +240,7 @@ def conversion_rate_issues(products: DataFrame) -> DataFrame:
 
 
 def site_party_mismatch(sites: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Ship-to sites whose account and site name different parties, with their invoice counts."""
     bad = sites.where(F.col("site_party_id") != F.col("account_party_id"))
     counts = invoices.groupBy("site_use_id").agg(F.count("*").alias("__n"))
     return bad.join(counts, "site_use_id", "left").select(
@@ -264,10 +270,12 @@ SALES_TABLES = ("so_lines", "so_headers", "invoices", "invoice_lines", "erp_prod
 
 
 def load_sales_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six ERP tables the sales facts join, by name."""
     return {t: read_table(spark, data_dir, t) for t in SALES_TABLES}
 
 
 def facts_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales facts over the landed ERP tables."""
     return sales_facts(load_sales_tables(spark, data_dir))
 
 
@@ -291,45 +299,55 @@ def monthly_sales_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
 
 
 def sales_by_rep_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales per rep."""
     return sales_by_rep_month(facts_of(spark, data_dir))
 
 
 def sales_by_brand_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales per brand and customer account."""
     return sales_by_brand_customer(facts_of(spark, data_dir))
 
 
 def top_customers_by_sales(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
                            k: int = 10) -> DataFrame:
+    """Top ``k`` accounts of ``month`` by sales value, ties kept."""
     return top_customers(facts_of(spark, data_dir), month, k)
 
 
 def top_items_by_cartons_job(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
                              k: int = 20) -> DataFrame:
+    """Top ``k`` items of ``month`` by cartons shipped, ties kept."""
     return top_items_by_cartons(facts_of(spark, data_dir), month, k)
 
 
 def item_sales_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of each item's sales value."""
     return item_month_over_month(facts_of(spark, data_dir))
 
 
 def customer_running_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales per account with a month-to-date total."""
     return customer_running_sales(facts_of(spark, data_dir))
 
 
 def invoices_without_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices that cannot be tied to a sales order."""
     return invoices_without_order(read_table(spark, data_dir, "invoices"), read_table(spark, data_dir, "so_headers"))
 
 
 def order_line_invoice_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines not invoiced exactly once."""
     return order_line_invoice_check(read_table(spark, data_dir, "so_lines"),
                                     read_table(spark, data_dir, "invoice_lines"))
 
 
 def conversion_rate_issues_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product rows with unusable conversion rates."""
     return conversion_rate_issues(read_table(spark, data_dir, "erp_products"))
 
 
 def site_party_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ship-to sites with mismatched parties."""
     return site_party_mismatch(read_table(spark, data_dir, "ship_sites"), read_table(spark, data_dir, "invoices"))
 
 
@@ -353,6 +371,7 @@ def sales_report_workbooks(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 
 
 def report_column_widths(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Display widths of the monthly report's text columns."""
     return column_widths(monthly_report(facts_of(spark, data_dir), as_of))
 
 

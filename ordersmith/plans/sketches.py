@@ -21,6 +21,7 @@ DEFAULT_SEED = 42
 
 
 def distinct_outlets_by_month(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct outlet pairs per month (HyperLogLog++, ``rsd`` relative error)."""
     outlet = F.concat_ws("-", "bill_to", "business_outlet")
     return lines.groupBy(F.date_format("submitted_at", "yyyy-MM").alias("month")).agg(
         F.approx_count_distinct(outlet, rsd).cast("double").alias("outlets"))
@@ -40,6 +41,7 @@ def frequent_items(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def po_amount_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per sheet: PO count and approximate median, 90th and 99th percentile PO value."""
     po = lines.groupBy("po_no", "sheet").agg(F.sum("amount_required").alias("__v")).where(F.col("__v").isNotNull())
     q = F.percentile_approx(F.col("__v").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return po.groupBy("sheet").agg(F.count("*").alias("n_pos"), q.alias("__q")).select(
@@ -53,19 +55,23 @@ def audit_sample(lines: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int
 
 
 def approx_distinct_outlets_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ordering outlets per month, estimated."""
     return distinct_outlets_by_month(packed_all(spark, data_dir))
 
 
 def approx_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item codes on at least 1% of packed lines."""
     return frequent_items(packed_all(spark, data_dir))
 
 
 def approx_po_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PO value quantiles per sheet."""
     return po_amount_quantiles(packed_all(spark, data_dir))
 
 
 def audit_sample_po_lines(spark: SparkSession, data_dir: str, fraction: float = DEFAULT_FRACTION,
                           seed: int = DEFAULT_SEED) -> DataFrame:
+    """A reproducible stratified sample of POs per sheet, with all their lines."""
     return audit_sample(packed_all(spark, data_dir), fraction, seed)
 
 

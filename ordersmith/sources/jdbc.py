@@ -49,5 +49,6 @@ def incremental_load(spark: SparkSession, source: DataFrame, target: str, key: s
 
 
 def full_reload(spark: SparkSession, source: DataFrame, target: str) -> dict:
+    """Replace a small reference table with the source's current rows."""
     source.write.mode("overwrite").parquet(target)
     return {"rows_loaded": spark.read.parquet(target).count(), "high_key": None}

@@ -12,6 +12,7 @@ DECLARED = {"po_forms": PO_FORMS_SCHEMA, "grid_forms": GRID_FORMS_SCHEMA}
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the landed table ``name`` lives under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

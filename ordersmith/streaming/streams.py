@@ -119,6 +119,7 @@ def start_grid_intake(spark: SparkSession, forms: DataFrame, ledger: Callable[[]
 
 
 def read_slices(spark: SparkSession, out_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """All slices a stream wrote under ``out_dir`` for one table name."""
     return BatchStore(spark, out_dir).read(name, schema)
 
 
@@ -150,6 +151,7 @@ def start_ledger(spark: SparkSession, logs: DataFrame, out_dir: str, checkpoint:
 
 
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The ledger the ledger stream built: each PO with the first time it was seen."""
     updates = BatchStore(spark, out_dir).read("updates", FIRST_SEEN_SCHEMA)
     return updates.groupBy("po_no").agg(F.min("first_seen_at").alias("first_seen_at"))
 
@@ -213,6 +215,7 @@ OUTCOME_SCHEMA = T.StructType([T.StructField(c, t) for c, t in [
 
 
 def read_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current outcome of every batch the outcome stream has seen."""
     return read_latest(spark, f"{out_dir}/outcomes", OUTCOME_SCHEMA)
 
 
@@ -244,6 +247,7 @@ def start_daily_intake(spark: SparkSession, forms: DataFrame, out_dir: str, chec
 
 
 def read_daily(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current daily counts per submission day and sheet."""
     return read_latest(spark, f"{out_dir}/daily", DAILY_SCHEMA)
 
 
@@ -284,4 +288,5 @@ def start_sales_month_upsert(spark: SparkSession, invoice_lines: DataFrame, tabl
 
 
 def read_rep_month(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current monthly sales per rep."""
     return read_latest(spark, f"{out_dir}/rep_month", REP_MONTH_SCHEMA)
