@@ -18,10 +18,21 @@ including overlapping and repeated matches counted once.
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# The scanning function below runs on executors; ship this module with it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_BROADCAST_LIMIT = 10_000
+#: Needle count up to which long texts are scanned with one multi-pattern
+#: automaton per task instead of being cut into fragments.
+AUTOMATON_LIMIT = 2_000_000
 
 
 def _cutter(text: F.Column, n: int):
@@ -37,6 +48,50 @@ def _substrings(text: F.Column, lengths: list[int]) -> F.Column:
     return F.array_distinct(F.flatten(F.array(*pieces)))
 
 
+def _scanner(needles: list[str], key_cols: list[str], text_col: str, needle_col: str):
+    def run(batches):
+        import ahocorasick
+        automaton = ahocorasick.Automaton()
+        for n in needles:
+            automaton.add_word(n, n)
+        automaton.make_automaton()
+        for pdf in batches:
+            out = {c: [] for c in key_cols}
+            out[needle_col] = []
+            for row in pdf.itertuples(index=False):
+                text = getattr(row, text_col)
+                if text is None:
+                    continue
+                for needle in {v for _, v in automaton.iter(text)}:
+                    for c in key_cols:
+                        out[c].append(getattr(row, c))
+                    out[needle_col].append(needle)
+            yield pd.DataFrame(out)
+    return run
+
+
+def contains_scan(texts: DataFrame, text_col: str, key_cols: list[str], needles: DataFrame,
+                  needle_col: str, limit: int = AUTOMATON_LIMIT) -> DataFrame:
+    """(key columns, needle) for every needle occurring in each text, in one pass per text.
+
+    The distinct needles (counted against ``limit`` first) are shipped to every
+    task, which builds an Aho-Corasick automaton and scans its texts once,
+    whatever their length.  Meant for long texts such as whole log files.
+    """
+    distinct = needles.select(needle_col).where(F.col(needle_col) != "").distinct()
+    if distinct.limit(limit + 1).count() > limit:
+        raise ValueError(f"more than {limit} needles; use contains_join")
+    values = [r[0] for r in distinct.collect()]
+    schema = T.StructType([texts.schema[c] for c in key_cols] + [T.StructField(needle_col, T.StringType())])
+    if not values:
+        return texts.sparkSession.createDataFrame([], schema)
+    shipped = texts.sparkSession.sparkContext.broadcast(values)
+
+    def run(batches):
+        return _scanner(shipped.value, key_cols, text_col, needle_col)(batches)
+    return texts.select(*key_cols, text_col).mapInPandas(run, schema)
+
+
 def contains_join(texts: DataFrame, text_col: str, needles: DataFrame, needle_col: str,
                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Pairs of ``texts`` rows and ``needles`` rows whose needle occurs in the text.

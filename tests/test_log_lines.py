@@ -40,3 +40,25 @@ def test_an_undecodable_line_drops_alone(spark):
                                "path string, modified_at timestamp_ntz, content binary")
     got = sorted((r.line_no, r.line) for r in read_log_lines(df).collect())
     assert got == [(1, "ok line"), (3, "last é line")]
+
+
+def test_bulk_search_with_many_needles_matches_brute_force(spark, mid_dir):
+    rows = pq.read_table(os.path.join(mid_dir, "import_logs.parquet"), columns=["path", "content"]).to_pylist()
+
+    def decode(b):
+        try:
+            return b.decode("utf-8")
+        except UnicodeDecodeError:
+            return b.decode("latin-1")
+    files = {r["path"]: decode(r["content"]) for r in rows
+             if "/output_ws/" in r["path"] and r["path"].endswith(".txt")}
+    tokens = sorted(r.po_no for r in ledger.build_ledger(spark.read.parquet(
+        os.path.join(mid_dir, "import_logs.parquet"))).limit(150).collect())
+    needles = tokens + ["  " + tokens[0] + " ", "no-such-po", "", "OrderNo"]
+    needle_df = spark.createDataFrame([(n,) for n in needles], "needle string")
+    got = {r.needle: (r.hits, r.n_files) for r in ledger.find_in_logs(
+        spark.read.parquet(os.path.join(mid_dir, "import_logs.parquet")), needle_df).collect()}
+    for n in needles:
+        probe = n.strip()
+        paths = sorted(p for p, t in files.items() if probe and probe in t)
+        assert got[n] == ((", ".join(paths), len(paths)) if paths else ("Not found.", 0)), n

@@ -7,7 +7,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from ordersmith.operators.components import connected_components
-from ordersmith.operators.containment import contains_join
+from ordersmith.operators.containment import contains_join, contains_scan
 from ordersmith.operators.merge import merge_by_key
 from ordersmith.operators.ordering import global_row_number
 from ordersmith.operators.quantiles import exact_median
@@ -110,3 +110,15 @@ def test_sample_keys_takes_the_smallest_ranks(spark):
     # with no slack the sketch's bracket can miss k; the fallback ranks the whole stratum
     got_tight = [r.k for r in sample_keys(df, "s", "k", 0.05, 3, slack=0.0).collect()]
     assert sorted(got_tight) == sorted(want)
+
+
+def test_contains_scan_matches_brute_force(spark):
+    rng = random.Random(9)
+    alphabet = "ab-12F"
+    texts = [(i, "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 60)))) for i in range(80)]
+    needles = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(1, 4))) for _ in range(120)})
+    tdf = spark.createDataFrame(texts, "id int, txt string")
+    ndf = spark.createDataFrame([(n,) for n in needles], "n string")
+    brute = {(i, n) for i, t in texts for n in needles if n in t}
+    got = {(r.id, r.n) for r in contains_scan(tdf, "txt", ["id"], ndf, "n").collect()}
+    assert got == brute
