@@ -393,10 +393,9 @@ def fixed_price_po_lines(spark: SparkSession, data_dir: str, run_date=DEFAULT_RU
 def legacy_po_lines(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
                     supplier: str = DEFAULT_SUPPLIER, sheets: list[str] | None = None,
                     out_dir: str | None = None) -> DataFrame:
-    """Lines under the oldest rules for a sheet list (default: every sheet)."""
-    if sheets is None:
-        sheets = [r[0] for r in _forms(spark, data_dir).select("sheet").distinct().collect()]
-    return run_packed_intake(spark, data_dir, P.LEGACY.for_sheets(sheets), run_date, supplier, out_dir)
+    """Lines under the oldest rules for a sheet list (default: every sheet, with no filter)."""
+    profile = P.LEGACY if sheets is None else P.LEGACY.for_sheets(sheets)
+    return run_packed_intake(spark, data_dir, profile, run_date, supplier, out_dir)
 
 
 def packed_po_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
