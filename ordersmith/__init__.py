@@ -13,6 +13,9 @@ Layout:
 * ``sources``    - table, log, workbook, JDBC readers and batch sinks
 * ``plans``      - the jobs: intake, ledger, sales, interface, analytics
 * ``streaming``  - incremental versions of the intake, ledger and reports
+
+``python -m ordersmith list`` names every job; ``python -m ordersmith JOB
+DATA_DIR OUT_DIR`` runs one and writes its result as Parquet.
 """
 
 __version__ = "0.1.0"
