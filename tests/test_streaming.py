@@ -57,3 +57,33 @@ def test_packed_stream_restart_equals_batch(spark):
     assert ("301-F", 1, "2.00000000") in got and ("302-D", 1, "2.00000000") not in got
     rejects = S.read_slices(spark, f"{root}/out", "rejects", REJECT_SCHEMA).collect()
     assert [(r.submission_id, r.reason) for r in rejects] == [("303", "bad_outlet")]
+
+
+def test_outcome_updates_when_the_error_log_arrives_later(spark):
+    root = work_path(spark, "test-outcome-stream")
+    run_schema = ("batch_id string, host string, run_date date, staged_at timestamp_ntz, feed string, "
+                  "row_count bigint, consumed boolean, po_nos array<string>")
+    log_schema = "path string, modified_at timestamp_ntz, content binary"
+    day = dt.date(2025, 3, 5)
+    # made-up batches and importer logs
+    runs = [("b1", "h", day, dt.datetime(2025, 3, 5, 7), "packed", 3, False, ["1-F"]),
+            ("b2", "h", day, dt.datetime(2025, 3, 5, 8), "packed", 2, True, ["2-D"])]
+    late_log = [("h/log/ErrorLogCS05032025.txt", dt.datetime(2025, 3, 6, 9), b"row 2 rejected")]
+
+    def land(folder, name, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/{folder}/{name}")
+
+    def run():
+        arrivals = S.tag_runs(spark.readStream.schema(run_schema).parquet(f"{root}/runs/*/*.parquet")).unionByName(
+            S.tag_logs(spark.readStream.schema(log_schema).parquet(f"{root}/logs/*/*.parquet")))
+        S.start_import_outcomes(spark, arrivals, f"{root}/out", f"{root}/ckpt").awaitTermination()
+
+    land("runs", "c0", runs, run_schema)
+    land("logs", "c0", [("h/output_ws/x.txt", dt.datetime(2025, 3, 5, 9), b"OrderNo : 2-D")], log_schema)
+    run()
+    first = {r.batch_id: r.outcome for r in S.read_outcomes(spark, f"{root}/out").collect()}
+    assert first == {"b1": "pending", "b2": "imported"}
+    land("logs", "c1", late_log, log_schema)
+    run()
+    final = {r.batch_id: (r.outcome, r.error_text) for r in S.read_outcomes(spark, f"{root}/out").collect()}
+    assert final == {"b1": ("failed", "row 2 rejected"), "b2": ("imported", None)}
