@@ -12,7 +12,11 @@ strategies are used instead:
   ordinary hash shuffle join whose size is linear in total text length times
   the (small) number of distinct needle lengths.
 
-Both give every (text row, needle) pair where the needle occurs in the text,
+For long texts (whole files) with many needles, :func:`contains_scan` ships
+the counted needle list to every task and finds all of them in one
+Aho-Corasick pass per text.
+
+All give every (text row, needle) pair where the needle occurs in the text,
 including overlapping and repeated matches counted once.
 """
 
