@@ -62,7 +62,7 @@ def drop_bitmaps(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN
         F.sum("opens").alias("docs"), F.min(F.struct("doc_id", "text_hash", "pos")).alias("first"))
     common = parts.groupBy("line").agg(F.sum("docs").alias("docs"), F.min("first").alias("first")) \
         .where(F.col("docs") >= min_docs).select("line", "first")
-    hits = lines.join(common, "line")
+    hits = lines.join(parts.select("line", "part").join(common, "line"), ["line", "part"])
     if keep_first:
         hits = hits.where(~F.struct("doc_id", "text_hash", "pos").eqNullSafe(F.col("first")))
     words = hits.groupBy("doc_id", "text_hash", F.expr("pos div 64").cast("int").alias("word")) \

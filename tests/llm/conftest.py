@@ -10,7 +10,7 @@ ODD_ROWS = [
     (4, None, "en", "b"),
     (5, "", None, "b"),
     (6, " \n\t\n\x0b", "fr", "c"),
-    (7, "Überfluß " * 3000, "de", "a"),
+    (7, "Überfluß " * 2000, "de", "a"),
     (8, "repeated row", "en", "a"),
     (8, "repeated row", "en", "a"),
     (8, "other text under the same id", "en", "a"),
