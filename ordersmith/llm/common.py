@@ -29,6 +29,11 @@ def text_hash(text: str = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` plus ``__id`` and ``__hash``, which name a document by id and text and are never null."""
+    return docs.withColumn("__id", F.coalesce("doc_id", F.lit(-(1 << 63)))).withColumn("__hash", text_hash())
+
+
 def number_within(df: DataFrame, group: str, order: list[str], name: str, spread: int = 1024) -> DataFrame:
     """``df`` plus ``name``: a gapless number from 0 within each ``group``.
 

@@ -66,16 +66,21 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.nda
     return mean, scale, w
 
 
-def fit(texts: DataFrame) -> Callable[[list[bytes]], np.ndarray]:
-    """A scoring function from labelled ``texts(doc_id, text, quality)``."""
-    counts = {r["quality"]: r["count"] for r in texts.where("quality in (0, 1)").groupBy("quality").count().collect()}
+def fit(docs: DataFrame, marks: DataFrame) -> Callable[[list[bytes]], np.ndarray]:
+    """A scoring function from ``docs(doc_id, text)`` and their ``marks(doc_id, quality)``.
+
+    The sample is drawn from the marks, so only its few thousand ids meet the texts.
+    """
+    marks = marks.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
+    counts = {r["quality"]: r["count"] for r in marks.groupBy("quality").count().collect()}
     if len(counts) < 2:
         only = float(next(iter(counts), 1))
         return lambda batch: np.full(len(batch), only)
     wanted = DICTIONARY_TEXTS + CURVE_TEXTS
     draw = F.pmod(F.xxhash64(F.lit(8), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.when(F.col("quality") == 1, wanted / counts[1]).otherwise(wanted / counts[0])
-    sample = texts.where((F.length("text") <= SAMPLE_CHARS) & F.col("quality").isin(0, 1) & (draw < share)) \
+    drawn = F.broadcast(marks.where(draw < share).select("doc_id", "quality"))
+    sample = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text").join(drawn, "doc_id") \
         .select("quality", "text", F.xxhash64(F.lit(9), "doc_id").alias("turn")).toPandas()
     sample = sample.sort_values(["turn", "text"])
     sample["raw"] = [t.encode() for t in sample.text]
@@ -103,10 +108,9 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(doc_id, text, quality)`` of the labelled documents a model may learn from."""
-    marks = labels.where(~held_out()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    return docs.select("doc_id", "text").join(marks, "doc_id")
+def usable_marks(labels: DataFrame) -> DataFrame:
+    """``(doc_id, quality)`` of the labelled documents a model may learn from."""
+    return labels.where(~held_out()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
 
 
 def score_column(model: Callable[[list[bytes]], np.ndarray]) -> Callable[[str], Column]:
@@ -120,12 +124,12 @@ def score_column(model: Callable[[list[bytes]], np.ndarray]) -> Callable[[str],
 
 def keep_good(docs: DataFrame, labels: DataFrame, accept: float = ACCEPT) -> DataFrame:
     """The rows of ``docs`` that score at least ``accept``, columns unchanged."""
-    return docs.where(score_column(fit(labelled(docs, labels)))("text") >= accept)
+    return docs.where(score_column(fit(docs, usable_marks(labels)))("text") >= accept)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(doc_id, held_out, score, predicted)``: how likely each landed document is a good one."""
     docs = read_table(spark, data_dir, "documents")
-    score = score_column(fit(labelled(docs, read_table(spark, data_dir, "labels"))))
+    score = score_column(fit(docs, usable_marks(read_table(spark, data_dir, "labels"))))
     return docs.select("doc_id", held_out().alias("held_out"), score("text").alias("score")) \
         .withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))

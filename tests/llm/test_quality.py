@@ -16,7 +16,7 @@ def test_held_out_accuracy(spark, mid_dir):
 def test_odd_rows_are_scored(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, 1), (2, 0), (2, 1), (3, 0), (4, 0), (6, 1), (7, 1), (None, 1), (8, None)],
                                    "doc_id long, quality int")
-    score = quality.score_column(quality.fit(quality.labelled(odd_docs, labels)))
+    score = quality.score_column(quality.fit(odd_docs, quality.usable_marks(labels)))
     got = odd_docs.select("text", score("text").alias("s")).toPandas()
     assert got.s.between(0, 1).all() and len(got) == odd_docs.count()
     assert got[got.text.isna()].s.iloc[0] == got[got.text == ""].s.iloc[0]
