@@ -1,11 +1,11 @@
-"""Connected components of an undirected graph, as iterated DataFrame joins.
-
-Every node starts labelled with itself.  Each round takes, per node, the
-smallest label among itself and its neighbours, then jumps each label to its
-own label (pointer jumping), which shortens chains quickly.  Rounds repeat
-until no label changes; each round's labels are checkpointed so lineage and
-recovery cost stay flat however many rounds run.  Labels are any orderable
-value (here structs), so the component id is the component's smallest node.
+"""Connected components of an undirected graph, by alternating star steps.
+
+A large-star step links every node's larger neighbours to the smallest node it
+knows; a small-star step does the same for the smaller ones.  Alternating, they
+turn each component into one star around its smallest node, in a number of
+steps that grows with the logarithm of a chain's length.  The steps repeat
+until no edge changes, however many that takes; each is checkpointed, so lineage
+and recovery cost stay flat.  Labels are any orderable value (structs too).
 """
 
 from __future__ import annotations
@@ -13,30 +13,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.where(F.col("b") > F.col("a")).join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """``edges`` point from the larger node ``a`` to the smaller ``b``."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.select("a", F.col("m").alias("b")))
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+    """``edges(a, b)`` (+ optional isolated ``nodes(node)``) -> ``(node, component)``.
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``edges(a, b)`` (+ optional isolated ``nodes(node)``) -> ``(node, component)``."""
-    pairs = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).where(F.col("a") != F.col("b"))
-    links = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct() \
-        .checkpoint()
-    all_nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node")))
+    ``component`` is the component's smallest node.
+    """
+    given = edges.select("a", "b")
+    stars = given.where(F.col("a") != F.col("b")) \
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    state = None
+    while True:
+        seen = tuple(stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+        if seen == state:
+            break
+        state = seen
+        stars = _small_star(_large_star(stars).distinct()).distinct().checkpoint()
+    known = given.select(F.col("a").alias("node")).unionByName(given.select(F.col("b").alias("node")))
     if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = all_nodes.distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        nb = links.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst") \
-            .groupBy("src").agg(F.min("nl").alias("nb_min"))
-        step = labels.join(nb, labels["node"] == nb["src"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nb_min"), F.col("label"))).alias("label"))
-        hop = step.select(F.col("node").alias("__n"), F.col("label").alias("__l"))
-        jumped = step.join(hop, step["label"] == hop["__n"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("__l"), F.col("label"))).alias("label")).checkpoint()
-        changed = jumped.join(labels.select("node", F.col("label").alias("__old")), "node") \
-            .where(F.col("label") != F.col("__old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        known = known.unionByName(nodes.select("node"))
+    return known.distinct().join(stars.select(F.col("a").alias("node"), F.col("b").alias("__root")), "node", "left") \
+        .select("node", F.coalesce("__root", "node").alias("component"))

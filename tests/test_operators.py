@@ -122,3 +122,10 @@ def test_contains_scan_matches_brute_force(spark):
     brute = {(i, n) for i, t in texts for n in needles if n in t}
     got = {(r.id, r.n) for r in contains_scan(tdf, "txt", ["id"], ndf, "n").collect()}
     assert got == brute
+
+
+def test_long_chain_is_one_component(spark):
+    chain = spark.range(2000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    shuffled = chain.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
+    assert [r.component for r in connected_components(chain).select("component").distinct().collect()] == [0]
+    assert connected_components(shuffled).select("component").distinct().count() == 1
