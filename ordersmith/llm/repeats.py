@@ -40,6 +40,8 @@ ANCHOR = 16
 WINDOWS = SPAN - ANCHOR + 1
 #: Text bytes behind one part of the anchor comparison, and of the suffix sorting.
 PART_BYTES = 24_000_000
+#: Stretches sorted at a time; those of one anchor stay together.
+SORT_ROWS = 10_000
 _PLACE = np.uint64((1 << 24) - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -213,15 +215,19 @@ _PIECES = "__id long, __hash long, begin long, end long, bytes binary, anchor lo
 
 
 def _sort_part(rows: pd.DataFrame) -> pd.DataFrame:
-    code, strings = pd.factorize(rows.bytes)
-    ids = rows["__id"].to_numpy()
-    owners = np.full(len(strings), np.iinfo(np.int64).max)
-    np.minimum.at(owners, code, ids)
-    low = smallest_owner(list(strings), owners)
+    """Covered ranges of the part's open stretches, a block of anchors at a time."""
+    rows = rows.sort_values("anchor", ignore_index=True)
+    first = np.searchsorted(rows.anchor.to_numpy(np.int64), rows.anchor.to_numpy(np.int64))
     out = []
-    for k, doc, text, begin in zip(code, ids, rows["__hash"], rows.begin, strict=True):
-        taken = np.flatnonzero(low[k] < doc) + begin
-        out += [(doc, text, b, e) for b, e in _ranges(taken, taken + SPAN)]
+    for _, block in rows.groupby(first // SORT_ROWS):
+        code, strings = pd.factorize(block.bytes)
+        ids = block["__id"].to_numpy()
+        owners = np.full(len(strings), np.iinfo(np.int64).max)
+        np.minimum.at(owners, code, ids)
+        low = smallest_owner(list(strings), owners)
+        for k, doc, text, begin in zip(code, ids, block["__hash"], block.begin, strict=True):
+            taken = np.flatnonzero(low[k] < doc) + begin
+            out += [(doc, text, b, e) for b, e in _ranges(taken, taken + SPAN)]
     return pd.DataFrame(out, columns=["__id", "__hash", "begin", "end"], dtype="int64")
 
 
