@@ -5,9 +5,9 @@ hash lowest; equal strings have equal anchors.  Neighbouring strings with one
 anchor form a stretch of at most ``SPAN + WINDOWS - 1`` bytes.  This splits all strings
 of the corpus into independent parts that Spark can shuffle:
 
-1. Anchors are compared by hash.  Those in one document only are done, and so
-   are those whose stretch is the same everywhere: the smallest document keeps it.
-2. The rest, where copies begin, end or differ, send their stretches.  For these a
+1. Anchors and their stretches are compared by hash.  An anchor in one document
+   only is done; of equal stretches the smallest document keeps its own.
+2. Where an anchor has different stretches, one of each is sent on.  For these a
    collection Burrows-Wheeler transform and its common prefixes are built column
    by column: each round inserts one symbol of every stretch, from the right.
    Runs with common prefixes of ``SPAN`` bytes or more are equal strings.
@@ -147,6 +147,11 @@ def smallest_owner(strings: list[bytes], owners: np.ndarray) -> list[np.ndarray]
     return np.split(joined, flat[1:-1])
 
 
+def _checks(raw: bytes, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return np.fromiter((zlib.crc32(raw[b:e]) for b, e in zip(begin.tolist(), end.tolist(), strict=True)), np.uint32,
+                       len(begin))
+
+
 def _anchor_parts(keyed: DataFrame, parts: int) -> DataFrame:
     """``(part, ids, anchors, checks)``: packed anchors of many documents at a time."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,8 +162,7 @@ def _anchor_parts(keyed: DataFrame, parts: int) -> DataFrame:
                 key, begin, end = stretches(raw)
                 ids.append(np.full(len(key), doc, np.int64))
                 anchors.append(key)
-                checks.append(np.fromiter((zlib.crc32(raw[b:e]) for b, e in zip(begin.tolist(), end.tolist(),
-                                                                                strict=True)), np.uint32, len(key)))
+                checks.append(_checks(raw, begin, end))
             ids, anchors, checks = map(np.concatenate, (ids, anchors, checks))
             part = (anchors % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
@@ -169,23 +173,35 @@ def _anchor_parts(keyed: DataFrame, parts: int) -> DataFrame:
     return keyed.select("__id", "text").mapInPandas(run, "part long, ids binary, anchors binary, checks binary")
 
 
+def _labels(anchors: np.ndarray, checks: np.ndarray) -> np.ndarray:
+    """One 64-bit name for each anchor and content of its stretch."""
+    return anchors ^ (checks.astype(np.uint64) * _MIX)
+
+
 def _compare_anchors(rows: pd.DataFrame) -> pd.DataFrame:
-    """Per document: ``copied`` anchors, whose stretch a smaller document has too, and ``open`` ones to look into."""
+    """Per document: ``copied`` stretches, which a smaller document has too, and ``open`` ones to look into.
+
+    Of equal stretches only the smallest document's can be open, so copies are never sorted.
+    """
     ids = np.frombuffer(b"".join(rows.ids), np.int64)
     anchors = np.frombuffer(b"".join(rows.anchors), np.uint64)
     checks = np.frombuffer(b"".join(rows.checks), np.uint32)
-    order = np.argsort(anchors)
+    order = np.lexsort((checks, anchors))
     ids, anchors, checks = ids[order], anchors[order], checks[order]
-    starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
-    sizes = np.diff(np.r_[starts, len(ids)])
-    low = np.repeat(np.minimum.reduceat(ids, starts), sizes)
-    several = np.repeat(np.maximum.reduceat(ids, starts), sizes) > low
-    alike = np.repeat(np.minimum.reduceat(checks, starts) == np.maximum.reduceat(checks, starts), sizes)
-    told = np.flatnonzero(several & ((ids > low) | ~alike))
+    anchor_starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
+    differs = np.r_[True, (anchors[1:] != anchors[:-1]) | (checks[1:] != checks[:-1])]
+    starts = np.flatnonzero(differs)
+    first = np.repeat(np.minimum.reduceat(ids, starts), np.diff(np.r_[starts, len(ids)]))
+    sizes = np.diff(np.r_[anchor_starts, len(ids)])
+    several = np.minimum.reduceat(ids, anchor_starts) < np.maximum.reduceat(ids, anchor_starts)
+    mixed = np.repeat(several & (np.add.reduceat(differs, anchor_starts, dtype=np.int64) > 1), sizes)
+    copied = ids > first
+    told = np.flatnonzero(copied | mixed)
     told = told[np.argsort(ids[told], kind="stable")]
-    cuts = np.flatnonzero(np.diff(ids[told])) + 1
-    out = [(int(ids[own[0]]), np.unique(anchors[own[alike[own]]]).tobytes(), np.unique(anchors[own[~alike[own]]]).tobytes())
-           for own in np.split(told, cuts) if len(own)]
+    ids, copied, labels = ids[told], copied[told], _labels(anchors[told], checks[told])
+    cuts = [0, *(np.flatnonzero(np.diff(ids)) + 1).tolist(), len(ids)]
+    out = [(int(ids[i]), labels[i:j][copied[i:j]].tobytes(), labels[i:j][~copied[i:j]].tobytes())
+           for i, j in zip(cuts, cuts[1:], strict=False) if i < j]
     return pd.DataFrame(out, columns=["__id", "copied", "open"])
 
 
@@ -204,9 +220,10 @@ def _look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for r in rows.to_dict("records"):
             raw = (r["text"] or "").encode()
             key, begin, end = stretches(raw)
-            copied = np.isin(key, np.frombuffer(b"".join(r["copied"]), np.uint64))
+            label = _labels(key, _checks(raw, begin, end))
+            copied = np.isin(label, np.frombuffer(b"".join(r["copied"]), np.uint64))
             out += [(r["__id"], r["__hash"], b, e, None, None) for b, e in _ranges(begin[copied], end[copied])]
-            for i in np.flatnonzero(np.isin(key, np.frombuffer(b"".join(r["open"]), np.uint64))):
+            for i in np.flatnonzero(np.isin(label, np.frombuffer(b"".join(r["open"]), np.uint64))):
                 out.append((r["__id"], r["__hash"], begin[i], end[i], raw[begin[i]:end[i]], key[i].view(np.int64)))
         yield pd.DataFrame(out, columns=["__id", "__hash", "begin", "end", "bytes", "anchor"]).astype({"anchor": "Int64"})
 
