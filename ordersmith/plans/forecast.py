@@ -1,7 +1,7 @@
 """Next week's ordered quantity per item and outlet from form history.
 
 The forecast is an exponentially weighted average of the last ``weeks``
-complete weeks before the target week, with weeks without orders counting as
+complete weeks up to the run date, with weeks without orders counting as
 zero.  Because an absent week contributes zero, the average is a single
 grouped sum of ``weight(age) x quantity`` over the weeks that did order,
 divided by the fixed sum of all weights, so no calendar of empty weeks is
@@ -32,13 +32,13 @@ def target_week(as_of) -> dt.date:
 def weekly_forecast(feeds: DataFrame, as_of, weeks: int = HISTORY_WEEKS, alpha: float = SMOOTHING) -> DataFrame:
     """Next week's quantity per item, outlet and unit: a smoothed average of recent weeks."""
     target = target_week(as_of)
-    start = target - dt.timedelta(days=7 * weeks)
+    next_day = dt.date.fromisoformat(str(as_of)) + dt.timedelta(days=1)
+    end = next_day - dt.timedelta(days=next_day.weekday())  # an unfinished week would pull the average down
+    start = end - dt.timedelta(days=7 * weeks)
     week = F.to_date(F.date_trunc("week", "day"))
-    recent = feeds.where(F.col("day").isNotNull() & (F.col("day") <= F.lit(as_of).cast("date"))) \
-        .withColumn("week_start", week) \
-        .where((F.col("week_start") >= F.lit(start)) & (F.col("week_start") < F.lit(target)))
+    recent = feeds.where((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(end))).withColumn("week_start", week)
     per_week = recent.groupBy(*KEYS, "week_start").agg(F.sum("quantity_required").cast("double").alias("__q"))
-    age = (F.datediff(F.lit(target), F.col("week_start")) / 7 - 1).cast("int")
+    age = (F.datediff(F.lit(end), F.col("week_start")) / 7 - 1).cast("int")
     weight = F.lit(alpha) * F.pow(F.lit(1 - alpha), age)
     norm = sum(alpha * (1 - alpha) ** k for k in range(weeks))
     return per_week.groupBy(*KEYS).agg(

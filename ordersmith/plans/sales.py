@@ -92,7 +92,8 @@ def month_bounds(as_of) -> tuple[F.Column, F.Column]:
 
 def in_month(col: str, month: str) -> F.Column:
     """``col`` (a timestamp) falls in calendar month ``yyyy-MM``."""
-    return F.date_format(col, "yyyy-MM") == F.lit(month)
+    start, end = month_bounds(f"{month}-01")
+    return (F.col(col) >= start) & (F.col(col) < end)
 
 
 def monthly_report(facts: DataFrame, as_of, prefix: str = REPORT_PREFIX) -> DataFrame:

@@ -100,4 +100,4 @@ def read_log_lines(logs: DataFrame) -> DataFrame:
     raw = F.encode(F.col("byte_line"), "ISO-8859-1").cast("string")
     return lines.where(F.is_valid_utf8(raw)).select(
         "path", (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace(raw, "\r$", "").alias("line"))
+        F.regexp_replace(raw, r"\r\z", "").alias("line"))
