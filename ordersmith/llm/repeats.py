@@ -36,12 +36,14 @@ from ..sources.tables import read_table
 from .common import materialize, with_key
 
 SPAN = 50
-ANCHOR = 16
+ANCHOR = 24
 WINDOWS = SPAN - ANCHOR + 1
 #: Text bytes behind one part of the anchor comparison, and of the suffix sorting.
 PART_BYTES = 24_000_000
 #: Stretches sorted at a time; those of one anchor stay together.
-SORT_ROWS = 10_000
+SORT_ROWS = 1000
+#: Strings of a text hashed at a time, so that a long text needs little more memory than itself.
+HASH_ROWS = 1 << 17
 _PLACE = np.uint64((1 << 24) - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,25 +52,28 @@ def stretches(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(anchor hash, begin, end)`` of a text's stretches, in order; ends include the last string's bytes."""
     if len(raw) < SPAN:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    joined = np.frombuffer(raw, np.uint8).astype(np.uint64)
-    for width in (1, 2, 4):
-        joined = joined[:-width] | joined[width:] << np.uint64(8 * width)
-    key = joined[:-8] * _MIX
-    key = (key ^ (key >> np.uint64(32)) ^ joined[8:]) * _MIX
-    key ^= key >> np.uint64(29)
-    found = []
-    for start in range(0, len(key) - WINDOWS + 1, 1 << 23):  # places fit their bits in blocks
-        block = key[start:start + (1 << 23) + WINDOWS - 1]
-        low = (block & ~_PLACE) | np.arange(len(block), dtype=np.uint64)
+    whole = np.frombuffer(raw, np.uint8)
+    places, keys = [], []
+    for start in range(0, len(raw) - SPAN + 1, HASH_ROWS):
+        joined = whole[start:start + HASH_ROWS + SPAN - 1].astype(np.uint64)
+        for width in (1, 2, 4):
+            joined = joined[:-width] | joined[width:] << np.uint64(8 * width)
+        key = np.zeros(len(joined) + 8 - ANCHOR, np.uint64)
+        for at in range(0, ANCHOR, 8):
+            key = (key ^ joined[at:at + len(key)]) * _MIX
+            key ^= key >> np.uint64(32)
+        low = (key & ~_PLACE) | np.arange(len(key), dtype=np.uint64)
         width = 1
         while width < WINDOWS:
             step = min(width, WINDOWS - width)
             low = np.minimum(low[:-step], low[step:])
             width += step
-        found.append((low & _PLACE).astype(np.int64) + start)
-    at = np.concatenate(found)
+        place = (low & _PLACE).astype(np.int64)
+        places.append(place + start)
+        keys.append(key[place])
+    at = np.concatenate(places)
     begin = np.r_[0, np.flatnonzero(np.diff(at)) + 1]
-    return key[at[begin]], begin, np.r_[begin[1:], len(at)] + SPAN - 1
+    return np.concatenate(keys)[begin], begin, np.r_[begin[1:], len(at)] + SPAN - 1
 
 
 def sort_columns(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,23 +86,24 @@ def sort_columns(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     n, longest = len(strings), max(map(len, strings))
     sizes = np.array([len(s) for s in strings])
     columns = np.frombuffer(b"".join(s.rjust(longest, b"\0") for s in strings), np.uint8).reshape(n, longest)
-    columns = np.where(np.arange(longest) >= (longest - sizes)[:, None], columns.astype(np.uint16) + 1, 0) \
-        .astype(np.uint16)[:, ::-1].T
-    columns = np.vstack([columns, np.zeros((1, n), np.uint16)])
-    symbols, owner = columns[0].copy(), np.arange(n, dtype=np.int32)
-    length, prefix = np.zeros(n, np.uint8), np.zeros(n, np.uint8)
-    at = np.flatnonzero(symbols)
+    symbol = np.uint8 if columns.max() < 255 else np.uint16
+    columns = np.where(np.arange(longest) >= (longest - sizes)[:, None], columns.astype(symbol) + symbol(1), symbol(0))
+    columns = np.vstack([columns[:, ::-1].T, np.zeros((1, n), symbol)])
+    symbols, prefix = columns[0].copy(), np.zeros(n, np.uint8)
+    who = np.flatnonzero(symbols)
+    at = who
     for j in range(1, longest + 1):
         if not len(at):
             break
         order = np.argsort(symbols, kind="stable")
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
-        table = [prefix]
-        while 2 ** len(table) <= len(prefix):
-            half = 2 ** (len(table) - 1)
-            table.append(np.r_[np.minimum(table[-1][:-half], table[-1][half:]), table[-1][-half:]])
-        table = np.stack(table)
+        table = np.empty((len(prefix).bit_length(), len(prefix)), np.uint8)  # smallest of 1, 2, 4, ... prefixes
+        table[0] = prefix
+        for level in range(1, len(table)):
+            half = 1 << (level - 1)
+            np.minimum(table[level - 1, :-half], table[level - 1, half:], out=table[level, :-half])
+            table[level, -half:] = table[level - 1, -half:]
 
         def shared(left: np.ndarray, right: np.ndarray, table: np.ndarray = table) -> np.ndarray:
             """One more than the smallest common prefix after ``left`` up to ``right``."""
@@ -105,8 +111,7 @@ def sort_columns(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
             low = np.minimum(table[level, left + 1], table[level, right - (1 << level) + 1])
             return np.minimum(low + 1, SPAN).astype(np.uint8)
 
-        ended = int((symbols == 0).sum())
-        place = n + rank[at] - ended
+        place = n + rank[at] - np.count_nonzero(symbols == 0)
         own = np.zeros(len(at), np.uint8)
         before = order[np.maximum(rank[at] - 1, 0)]
         same = (symbols[before] == symbols[at]) & (rank[at] > 0)
@@ -115,21 +120,25 @@ def sort_columns(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
         follows = (symbols[after] == symbols[at]) & (rank[at] + 1 < len(order))
         next_prefix = shared(at[follows], after[follows])
 
-        who = owner[at]
         old = np.ones(len(symbols) + len(at), bool)
         old[place] = False
-
-        def insert(column: np.ndarray, new: np.ndarray | int, old: np.ndarray = old,
-                   place: np.ndarray = place) -> np.ndarray:
-            grown = np.empty(len(old), column.dtype)
-            grown[old] = column
-            grown[place] = new
-            return grown
-
-        symbols, owner = insert(symbols, columns[j][who]), insert(owner, who)
-        length, prefix = insert(length, j), insert(prefix, own)
+        symbols, earlier = np.empty(len(old), symbols.dtype), symbols
+        symbols[old], symbols[place] = earlier, columns[j][who]
+        prefix, earlier = np.empty(len(old), np.uint8), prefix
+        prefix[old], prefix[place] = earlier, own
         prefix[place[follows] + 1] = next_prefix
-        at = place[symbols[place] > 0]
+        more = symbols[place] > 0
+        at, who = place[more], who[more]
+
+    # The finished transform tells whose suffix stands where: symbols lead from each suffix to the next longer one.
+    rank = np.empty(len(symbols), np.int64)
+    rank[np.argsort(symbols, kind="stable")] = np.arange(len(symbols))
+    owner, length = np.zeros(len(symbols), np.int32), np.zeros(len(symbols), np.uint8)
+    at = who = np.arange(n)
+    for j in range(longest + 1):
+        owner[at], length[at] = who, j
+        more = symbols[at] > 0
+        at, who = rank[at[more]], who[more]
     return owner, length, prefix
 
 
@@ -242,7 +251,9 @@ def _sort_part(rows: pd.DataFrame) -> pd.DataFrame:
         owners = np.full(len(strings), np.iinfo(np.int64).max)
         np.minimum.at(owners, code, ids)
         low = smallest_owner(list(strings), owners)
-        for k, doc, text, begin in zip(code, ids, block["__hash"], block.begin, strict=True):
+        loses = np.array([part.min() for part in low])[code] < ids
+        block = block[loses]
+        for k, doc, text, begin in zip(code[loses], ids[loses], block["__hash"], block.begin, strict=True):
             taken = np.flatnonzero(low[k] < doc) + begin
             out += [(doc, text, b, e) for b, e in _ranges(taken, taken + SPAN)]
     return pd.DataFrame(out, columns=["__id", "__hash", "begin", "end"], dtype="int64")
