@@ -188,7 +188,7 @@ def _labels(anchors: np.ndarray, checks: np.ndarray) -> np.ndarray:
 
 
 def _compare_anchors(rows: pd.DataFrame) -> pd.DataFrame:
-    """Per document: ``copied`` stretches, which a smaller document has too, and ``open`` ones to look into.
+    """Stretches that are ``copied``, as a smaller document has them too, and others to look into.
 
     Of equal stretches only the smallest document's can be open, so copies are never sorted.
     """
@@ -206,12 +206,8 @@ def _compare_anchors(rows: pd.DataFrame) -> pd.DataFrame:
     mixed = np.repeat(several & (np.add.reduceat(differs, anchor_starts, dtype=np.int64) > 1), sizes)
     copied = ids > first
     told = np.flatnonzero(copied | mixed)
-    told = told[np.argsort(ids[told], kind="stable")]
-    ids, copied, labels = ids[told], copied[told], _labels(anchors[told], checks[told])
-    cuts = [0, *(np.flatnonzero(np.diff(ids)) + 1).tolist(), len(ids)]
-    out = [(int(ids[i]), labels[i:j][copied[i:j]].tobytes(), labels[i:j][~copied[i:j]].tobytes())
-           for i, j in zip(cuts, cuts[1:], strict=False) if i < j]
-    return pd.DataFrame(out, columns=["__id", "copied", "open"])
+    labels = _labels(anchors[told], checks[told]).view(np.int64)
+    return pd.DataFrame({"__id": ids[told], "label": labels, "copied": copied[told]})
 
 
 def _ranges(begin: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -229,10 +225,10 @@ def _look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for r in rows.to_dict("records"):
             raw = (r["text"] or "").encode()
             key, begin, end = stretches(raw)
-            label = _labels(key, _checks(raw, begin, end))
-            copied = np.isin(label, np.frombuffer(b"".join(r["copied"]), np.uint64))
+            label = _labels(key, _checks(raw, begin, end)).view(np.int64)
+            copied = np.isin(label, np.asarray(r["copied"], np.int64))
             out += [(r["__id"], r["__hash"], b, e, None, None) for b, e in _ranges(begin[copied], end[copied])]
-            for i in np.flatnonzero(np.isin(label, np.frombuffer(b"".join(r["open"]), np.uint64))):
+            for i in np.flatnonzero(np.isin(label, np.asarray(r["open"], np.int64))):
                 out.append((r["__id"], r["__hash"], begin[i], end[i], raw[begin[i]:end[i]], key[i].view(np.int64)))
         yield pd.DataFrame(out, columns=["__id", "__hash", "begin", "end", "bytes", "anchor"]).astype({"anchor": "Int64"})
 
@@ -265,9 +261,10 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
     shared = _anchor_parts(keyed, parts).groupBy("part").applyInPandas(
-        _compare_anchors, "__id long, copied binary, open binary")
-    by_doc = materialize(shared, "anchors").groupBy("__id").agg(F.collect_list("copied").alias("copied"),
-                                                                F.collect_list("open").alias("open"))
+        _compare_anchors, "__id long, label long, copied boolean")
+    by_doc = materialize(shared, "anchors").groupBy("__id").agg(
+        F.collect_list(F.when(F.col("copied"), F.col("label"))).alias("copied"),
+        F.collect_list(F.when(~F.col("copied"), F.col("label"))).alias("open"))
     pieces = materialize(keyed.select("__id", "__hash", "text").join(by_doc, "__id").mapInPandas(_look_up, _PIECES),
                          "stretches")
     part = F.pmod(F.col("anchor"), F.lit(4 * parts))
