@@ -1,115 +1,53 @@
 """Joins on "text contains needle" (literal, case-sensitive substring).
 
 Spark has no index for substring predicates, so a plain join on
-``instr(text, needle) > 0`` is a nested loop over all pairs.  Two exact
-strategies are used instead:
-
-* few needles (count checked against ``broadcast_limit``): broadcast the
-  needles and test each text against each needle (broadcast nested loop,
-  linear in the texts);
-* otherwise: for every distinct needle length L, cut each text into its
-  substrings of length L and equi-join them with the needles.  This is an
-  ordinary hash shuffle join whose size is linear in total text length times
-  the (small) number of distinct needle lengths.
-
-For long texts (whole files) with many needles, :func:`contains_scan` ships
-the counted needle list to every task and finds all of them in one
-Aho-Corasick pass per text.
-
-All give every (text row, needle) pair where the needle occurs in the text,
-including overlapping and repeated matches counted once.
+``instr(text, needle) > 0`` compares all pairs.  Here every text is cut into its
+substrings of each length that a needle has, one row per position, and these are
+equi-joined with the needles.  The work is linear in the text volume times the
+number of distinct needle lengths, whatever the number of needles, and Spark
+picks the join by the needles' size in bytes.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# The scanning function below runs on executors; ship this module with it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DEFAULT_BROADCAST_LIMIT = 10_000
-#: Needle count up to which long texts are scanned with one multi-pattern
-#: automaton per task instead of being cut into fragments.
-AUTOMATON_LIMIT = 2_000_000
-
-
-def _cutter(text: F.Column, n: int):
-    return lambda start: F.substring(text, start, F.lit(n))
 
+from ..session import work_path
 
-def _substrings(text: F.Column, lengths: list[int]) -> F.Column:
-    pieces = []
-    for n in lengths:
-        starts = F.sequence(F.lit(1), F.length(text) - F.lit(n) + 1)
-        cut = F.transform(starts, _cutter(text, n))
-        pieces.append(F.when(F.length(text) >= n, cut).otherwise(F.array().cast("array<string>")))
-    return F.array_distinct(F.flatten(F.array(*pieces)))
-
-
-def _scanner(needles: list[str], key_cols: list[str], text_col: str, needle_col: str):
-    def run(batches):
-        import ahocorasick
-        automaton = ahocorasick.Automaton()
-        for n in needles:
-            automaton.add_word(n, n)
-        automaton.make_automaton()
-        for pdf in batches:
-            out = {c: [] for c in key_cols}
-            out[needle_col] = []
-            for row in pdf.itertuples(index=False):
-                text = getattr(row, text_col)
-                if text is None:
-                    continue
-                for needle in {v for _, v in automaton.iter(text)}:
-                    for c in key_cols:
-                        out[c].append(getattr(row, c))
-                    out[needle_col].append(needle)
-            yield pd.DataFrame(out)
-    return run
-
-
-def contains_scan(texts: DataFrame, text_col: str, key_cols: list[str], needles: DataFrame,
-                  needle_col: str, limit: int = AUTOMATON_LIMIT) -> DataFrame:
-    """(key columns, needle) for every needle occurring in each text, in one pass per text.
-
-    The distinct needles (counted against ``limit`` first) are shipped to every
-    task, which builds an Aho-Corasick automaton and scans its texts once,
-    whatever their length.  Meant for long texts such as whole log files.
-    """
-    distinct = needles.select(needle_col).where(F.col(needle_col) != "").distinct()
-    if distinct.limit(limit + 1).count() > limit:
-        raise ValueError(f"more than {limit} needles; use contains_join")
-    values = [r[0] for r in distinct.collect()]
-    schema = T.StructType([texts.schema[c] for c in key_cols] + [T.StructField(needle_col, T.StringType())])
-    if not values:
-        return texts.sparkSession.createDataFrame([], schema)
-    shipped = texts.sparkSession.sparkContext.broadcast(values)
-
-    def run(batches):
-        return _scanner(shipped.value, key_cols, text_col, needle_col)(batches)
-    return texts.select(*key_cols, text_col).mapInPandas(run, schema)
+#: Start positions taken from a text at a time: finding a position in a long text means reading up to it.
+PIECE = 1000
 
 
-def contains_join(texts: DataFrame, text_col: str, needles: DataFrame, needle_col: str,
-                  broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """Pairs of ``texts`` rows and ``needles`` rows whose needle occurs in the text.
+def contains_pairs(texts: DataFrame, text_col: str, key_cols: list[str], needles: DataFrame,
+                   needle_col: str) -> DataFrame:
+    """Distinct (key columns, needle) for every needle that occurs in a text; blank and null ones never do.
 
-    ``needles`` should hold distinct needle values.  The output has all columns
-    of both inputs (names must not clash).
+    The distinct needles are written once, as their lengths are needed before the join.
     """
-    n_needles = needles.count()
-    if n_needles == 0:
-        return texts.join(needles, F.lit(False), "inner")
-    if n_needles <= broadcast_limit:
-        cond = F.instr(F.col(text_col), F.col(needle_col)) > 0
-        return texts.join(F.broadcast(needles), cond, "inner")
-    lengths = sorted(r[0] for r in needles.select(F.length(needle_col).alias("n")).distinct().collect())
-    exploded = texts.withColumn("__sub", F.explode(_substrings(F.col(text_col), lengths)))
-    joined = exploded.join(needles, exploded["__sub"] == needles[needle_col], "inner")
-    return joined.drop("__sub")
+    spark = texts.sparkSession
+    path = work_path(spark, "needles")
+    needles.select(F.col(needle_col).alias("__needle")).where(F.col(needle_col) != "").distinct().write.parquet(path)
+    needles = spark.read.parquet(path)
+    lengths = sorted(r[0] for r in needles.select(F.length("__needle")).distinct().collect())
+    if not lengths:
+        return texts.select(*key_cols, F.col(text_col).alias("__needle")).limit(0) \
+            .withColumnRenamed("__needle", needle_col)
+    keys = [F.col(c).alias(f"__key{i}") for i, c in enumerate(key_cols)]
+    names = [f"__key{i}" for i in range(len(key_cols))]
+    text = texts.select(*keys, F.col(text_col).alias("__text")).where(F.length("__text") >= lengths[0])
+    pieces = text.select(*names, "__text", F.explode(F.sequence(F.lit(1), F.length("__text"), F.lit(PIECE))).alias("__at")) \
+        .select(*names, F.substring("__text", F.col("__at"), F.lit(PIECE + lengths[-1] - 1)).alias("__piece"))
+    sized = pieces.select(*names, "__piece", F.explode(F.array(*map(F.lit, lengths))).alias("__n")) \
+        .where(F.length("__piece") >= F.col("__n"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("__piece") - F.col("__n") + 1, F.lit(1)))
+    cut = sized.select(*names, "__piece", "__n", F.explode(starts).alias("__at")) \
+        .select(*names, F.substring("__piece", F.col("__at"), F.col("__n")).alias("__needle"))
+    return cut.join(needles, "__needle").select(
+        *[F.col(n).alias(c) for n, c in zip(names, key_cols, strict=True)], F.col("__needle").alias(needle_col)).distinct()
+
+
+def contains_join(texts: DataFrame, text_col: str, needles: DataFrame, needle_col: str) -> DataFrame:
+    """Rows of ``texts`` with each distinct needle their text contains, as one more column."""
+    pairs = contains_pairs(texts.select(text_col).distinct(), text_col, [text_col], needles, needle_col)
+    return texts.join(pairs, text_col).select(*texts.columns, needle_col)

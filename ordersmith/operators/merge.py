@@ -1,10 +1,12 @@
 """Keyed upsert into a Parquet table kept as numbered versions.
 
-Plain Parquet has no MERGE, so a table is a set of ``version=N`` partitions.
+Plain Parquet has no MERGE, so a table is a set of ``version=N`` folders.
 A merge reads the newest version, replaces rows whose key appears in the
-updates, adds new keys and appends the result as the next version, only when
-something changed.  Readers take the newest version; older ones are history.
-A rerun of the same merge therefore leaves the table as it was.
+updates, adds new keys and writes the result as the next version, only when
+something changed.  A version counts once its number is listed beside the table,
+which happens after its write has finished: a write that broke off is never
+read, and the next merge replaces it.  A rerun of the same merge leaves the
+table as it was.
 """
 
 from __future__ import annotations
@@ -15,16 +17,22 @@ from pyspark.sql import functions as F
 from ..session import is_missing_path
 
 
+def _published(table_path: str) -> str:
+    """Where the numbers of finished versions are listed."""
+    return f"{table_path.rstrip('/')}-published"
+
+
 def latest_version(spark: SparkSession, table_path: str) -> tuple[DataFrame | None, int | None]:
-    """(rows of the newest version, its number), or (None, None) for a table not written yet."""
+    """(rows of the newest finished version, its number), or (None, None) for a table not written yet."""
     try:
-        table = spark.read.parquet(table_path)
+        version = spark.read.schema("version int").parquet(_published(table_path)).agg(F.max("version")).first()[0]
     except Exception as err:
         if is_missing_path(err):
             return None, None
         raise
-    version = table.agg(F.max("version")).first()[0]
-    return table.where(F.col("version") == version).drop("version"), version
+    if version is None:
+        return None, None
+    return spark.read.parquet(f"{table_path}/version={version}"), version
 
 
 def read_latest(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
@@ -57,6 +65,6 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, table_path: str, keys:
         changed = not updates.exceptAll(current).isEmpty()
     if changed:
         version = 1 if version is None else version + 1
-        merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version") \
-            .parquet(table_path)
-    return spark.read.parquet(table_path).where(F.col("version") == version).select(*columns)
+        merged.write.mode("overwrite").parquet(f"{table_path}/version={version}")
+        spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(_published(table_path))
+    return spark.read.parquet(f"{table_path}/version={version}").select(*columns)

@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 from ..functions.logs import (ORDER_MARKER, decode_text, error_log_path, extract_order_no, first_path_part,
                               is_success_log, success_log_date)
 from ..functions.text import strip
-from ..operators.containment import contains_join, contains_scan
+from ..operators.containment import contains_pairs
 from ..session import work_path
 from ..sources import logs as log_sources
 from ..sources.tables import read_table
 
-#: Needle count above which the bulk search scans each file once with an automaton.
-SCAN_FROM = 64
-
 # ---------------------------------------------------------------------------
 # DataFrame builders
 
@@ -82,18 +79,10 @@ def find_in_logs(logs: DataFrame, needles: DataFrame) -> DataFrame:
 
     ``needles`` has one column ``needle``; each distinct value gives one row.
     Blank needles match nothing.  ``hits`` is the sorted, comma-joined path
-    list or ``Not found.``.  A handful of needles are tested against each file
-    directly; longer lists are matched with one automaton pass per file, so
-    the work stays linear in the log volume.
+    list or ``Not found.``.
     """
     distinct = needles.select("needle").distinct().withColumn("__probe", strip("needle"))
-    probes = distinct.where(F.col("__probe") != "").select("__probe").distinct()
-    files = success_logs(logs).select("path", "text")
-    if probes.limit(SCAN_FROM + 1).count() > SCAN_FROM:
-        matched = contains_scan(files, "text", ["path"], probes, "__probe")
-    else:
-        matched = contains_join(files, "text", probes, "__probe").select("__probe", "path")
-    matched = matched.select("__probe", "path").distinct()
+    matched = contains_pairs(success_logs(logs), "text", ["path"], distinct, "__probe")
     hits = matched.groupBy("__probe").agg(
         F.array_join(F.array_sort(F.collect_list("path")), ", ").alias("hits"),
         F.count("*").cast("int").alias("n_files"))
@@ -108,7 +97,8 @@ def classify_batches(runs: DataFrame, logs: DataFrame) -> DataFrame:
     ``consumed`` is taken as given; null counts as not consumed, so an unknown
     check never reads as success.
     """
-    errors = logs.select(F.col("path").alias("__err_path"), decode_text("content").alias("__err_text"))
+    error_logs = logs.where(F.col("path").contains("/log/ErrorLogCS"))
+    errors = error_logs.select(F.col("path").alias("__err_path"), decode_text("content").alias("__err_text"))
     keyed = runs.withColumn("__err_path", error_log_path("host", "run_date"))
     joined = keyed.join(errors, "__err_path", "left")
     consumed = F.coalesce(F.col("consumed"), F.lit(False))

@@ -43,12 +43,10 @@ def read_or_empty(spark: SparkSession, path: str, written: bool, schema: T.Struc
 
 
 def archive_batch(df: DataFrame, path: str, run_date) -> None:
-    """Store a batch under its run date, replacing only that date's partition."""
-    (df.withColumn("run_date", F.lit(run_date).cast("date"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(path))
+    """Store a batch under its run date, replacing only that date's folder; an empty batch empties it."""
+    df.write.mode("overwrite").parquet(f"{path}/run_date={run_date}")
 
 
 def read_batch(spark: SparkSession, path: str, run_date) -> DataFrame:
-    """Read one run date back; the filter prunes every other date's folder."""
-    return spark.read.parquet(path).where(F.col("run_date") == F.lit(run_date).cast("date"))
+    """Read one run date back, without listing any other date's folder."""
+    return spark.read.parquet(f"{path}/run_date={run_date}").withColumn("run_date", F.lit(run_date).cast("date"))

@@ -7,8 +7,8 @@ import statistics
 from pyspark.sql import functions as F
 
 from ordersmith.operators.components import connected_components
-from ordersmith.operators.containment import contains_join, contains_scan
-from ordersmith.operators.merge import merge_by_key
+from ordersmith.operators.containment import contains_join, contains_pairs
+from ordersmith.operators.merge import merge_by_key, read_latest
 from ordersmith.operators.ordering import global_row_number
 from ordersmith.operators.quantiles import exact_median
 from ordersmith.operators.sampling import sample_keys
@@ -76,15 +76,15 @@ def test_sample_keys_exact_size_and_reproducible(spark):
     assert sorted(sample_keys(df, "s", "k", 0.01, 12).collect()) != sorted(one)
 
 
-def test_contains_join_both_strategies(spark):
+def test_contains_join_takes_needles_literally(spark):
     texts = spark.createDataFrame([(1, "PO 2101-F rev"), (2, "101-F / cafe"), (3, "none here"), (4, "a%b_c")],
                                   "id int, txt string")
     needles = spark.createDataFrame([("101-F",), ("2101-F",), ("%b_",), ("zzz",)], "n string")
     brute = {(i, n) for i, t in [(1, "PO 2101-F rev"), (2, "101-F / cafe"), (3, "none here"), (4, "a%b_c")]
              for n in ["101-F", "2101-F", "%b_", "zzz"] if n in t}
-    small = {(r.id, r.n) for r in contains_join(texts, "txt", needles, "n").collect()}
-    large = {(r.id, r.n) for r in contains_join(texts, "txt", needles, "n", broadcast_limit=0).collect()}
-    assert small == brute == large
+    got = [(r.id, r.n) for r in contains_join(texts.unionAll(texts), "txt", needles, "n").collect()]
+    assert sorted(got) == sorted([*brute, *brute])
+    assert contains_join(texts, "txt", needles.where("n = ''"), "n").count() == 0
 
 
 def test_merge_by_key_upserts_and_is_idempotent(spark):
@@ -100,6 +100,16 @@ def test_merge_by_key_upserts_and_is_idempotent(spark):
     assert spark.read.parquet(path).where(F.col("version") == versions).count() == 3
 
 
+def test_merge_by_key_ignores_unfinished_versions_and_takes_empty_updates(spark):
+    path = work_path(spark, "test-merge-broken")
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
+    assert merge_by_key(spark, rows.limit(0), path, ["k"]).count() == 0
+    merge_by_key(spark, rows, path, ["k"])
+    rows.limit(1).write.parquet(f"{path}/version=3")  # as a write that broke off leaves it
+    assert read_latest(spark, path).count() == 3
+    assert merge_by_key(spark, rows.selectExpr("k", "v + 1 AS v"), path, ["k"]).agg(F.sum("v")).first()[0] == 9
+
+
 def test_sample_keys_takes_the_smallest_ranks(spark):
     rows = [("s", f"k{i}") for i in range(3000)]
     df = spark.createDataFrame(rows, "s string, k string")
@@ -112,15 +122,16 @@ def test_sample_keys_takes_the_smallest_ranks(spark):
     assert sorted(got_tight) == sorted(want)
 
 
-def test_contains_scan_matches_brute_force(spark):
+def test_contains_pairs_match_brute_force(spark):
     rng = random.Random(9)
     alphabet = "ab-12F"
     texts = [(i, "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 60)))) for i in range(80)]
+    texts += [(80, "x" * 998 + "ab-1" + "y" * 2500 + "2F"), (81, None)]
     needles = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(1, 4))) for _ in range(120)})
     tdf = spark.createDataFrame(texts, "id int, txt string")
     ndf = spark.createDataFrame([(n,) for n in needles], "n string")
-    brute = {(i, n) for i, t in texts for n in needles if n in t}
-    got = {(r.id, r.n) for r in contains_scan(tdf, "txt", ["id"], ndf, "n").collect()}
+    brute = {(i, n) for i, t in texts for n in needles if t and n in t}
+    got = {(r.id, r.n) for r in contains_pairs(tdf, "txt", ["id"], ndf, "n").collect()}
     assert got == brute
 
 
