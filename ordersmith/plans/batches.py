@@ -22,6 +22,8 @@ from .intake import (DEFAULT_RUN_DATE, DEFAULT_SUPPLIER, _ledger, first_sheet, g
 EXPORT_COLUMNS = ["po_no", "line_no", "seq", "delivery_date_required", "order_date", "purchase_order_date",
                   "delivery_date_supplier", "quantity_required", "unit_price", "amount_required", "business_outlet",
                   "bill_to"]
+#: The importer's 21 columns, in its order.
+FILE_COLUMNS = [c for c in PO_LINE_COLUMNS if c != "line_no"]
 
 # ---------------------------------------------------------------------------
 # Rendering
@@ -29,9 +31,8 @@ EXPORT_COLUMNS = ["po_no", "line_no", "seq", "delivery_date_required", "order_da
 
 def render_number(c) -> F.Column:
     """Plain decimal text: no exponent, no thousands separator, trailing zeros removed; null -> ''."""
-    text = F.col(c).cast("string") if isinstance(c, str) else c.cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(text, "0+$", ""), "\\.$", "")
-    return F.coalesce(F.when(text.contains("."), trimmed).otherwise(text), F.lit(""))
+    number = F.col(c) if isinstance(c, str) else c
+    return F.coalesce(F.call_function("format_number", number, F.lit("#0.##################")), F.lit(""))
 
 
 def render_date(c, fmt: str = "dd/MM/yyyy") -> F.Column:
@@ -40,14 +41,11 @@ def render_date(c, fmt: str = "dd/MM/yyyy") -> F.Column:
 
 
 def export_rows(lines: DataFrame) -> DataFrame:
-    """PO lines (with ``sheet_index``) -> the importer's text rows with a global sequence number."""
+    """PO lines (with ``sheet_index``) -> the importer's text columns, ``line_no`` and a global sequence number."""
     seq = global_row_number(lines, ["sheet_index", "po_no", "line_no"])
-    return seq.select(
-        "po_no", "line_no", "seq",
-        *[render_date(c).alias(c) for c in ["delivery_date_required", "order_date", "purchase_order_date",
-                                            "delivery_date_supplier"]],
-        *[render_number(c).alias(c) for c in ["quantity_required", "unit_price", "amount_required",
-                                              "business_outlet", "bill_to"]])
+    render = {"string": lambda c: F.coalesce(c, F.lit("")), "date": render_date}
+    types = dict(seq.dtypes)
+    return seq.select("line_no", "seq", *[render.get(types[c], render_number)(c).alias(c) for c in FILE_COLUMNS])
 
 
 # ---------------------------------------------------------------------------
@@ -84,10 +82,6 @@ def multi_feed_lines(packed_forms: DataFrame, grid_forms: DataFrame, ledger: Dat
 # ---------------------------------------------------------------------------
 # Prototype feed
 
-PROTOTYPE_COLUMNS = ["po_no", "delivery_date_required", "business_outlet", "bill_to", "item_name",
-                     "supplier_item_code", "unit_price", "quantity_required", "uom", "amount_required",
-                     "buyer_code", "supplier", "order_date", "quantity_supplier", "weight", "amount_supplier",
-                     "delivery_date_supplier", "specific_request", "purchase_order_date", "remark", "type"]
 #: Delivery date formats the early intake accepted, day first.
 PROTOTYPE_DATE_FORMATS = ("d-M-yyyy", "yyyy-MM-dd", "d-M-yyyy HH:mm:ss", "yyyy-MM-dd HH:mm:ss", "d/M/yyyy")
 
@@ -132,14 +126,17 @@ def prototype_lines(forms: DataFrame, sheet: str, run_date, supplier: str) -> Da
 
 def export_po_batch(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
                     supplier: str = DEFAULT_SUPPLIER, out_dir: str | None = None) -> DataFrame:
-    """Render new packed PO lines as the importer's flat file (one CSV, none when empty)."""
+    """Render new packed PO lines as the importer's flat file (one CSV of all its columns, none when empty).
+
+    Returns the keys, dates, quantities and amounts as written, with each line's place in the file.
+    """
     out_dir = out_dir or work_path(spark, "export")
     ledger = _ledger(spark, data_dir)
     lines = packed_line_detail(read_table(spark, data_dir, "po_forms"), ledger, run_date=run_date,
                                supplier=supplier)
     rows = export_rows(lines)
-    write_flat_file(rows.orderBy("seq"), f"{out_dir}/po_batch")
-    return rows
+    write_flat_file(rows.orderBy("seq").select(*FILE_COLUMNS), f"{out_dir}/po_batch")
+    return rows.select(*EXPORT_COLUMNS)
 
 
 def archive_po_batch(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,

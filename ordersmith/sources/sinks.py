@@ -26,11 +26,15 @@ def write_batch(df: DataFrame, path: str, fmt: str = "parquet", skip_empty: bool
 
 
 def write_flat_file(df: DataFrame, path: str) -> bool:
-    """One CSV file with a header row and no index column, replacing the last; nothing when empty."""
+    """One CSV file with a header row and no index column, replacing the last; nothing when empty.
+
+    Text is written as it is: outer blanks stay, and line breaks and quotes are quoted the usual way.
+    """
     if df.isEmpty():
         return False
     (df.coalesce(1).write.mode("overwrite").option("header", "true")
-     .option("emptyValue", "").option("nullValue", "").csv(path))
+     .option("emptyValue", "").option("nullValue", "").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     return True
 
 

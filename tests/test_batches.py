@@ -4,8 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ordersmith.plans import batches, interface
+from ordersmith.plans import batches, intake, interface
+from ordersmith.plans.ledger import build_ledger
 from ordersmith.session import work_path
+from ordersmith.sources.sinks import archive_batch, read_batch, write_flat_file
+from ordersmith.sources.tables import read_table
 
 
 def test_archive_rerun_replaces_only_its_date(spark, small_dir):
@@ -29,3 +32,32 @@ def test_status_upsert_rerun_changes_nothing(spark, small_dir):
     assert second.count() == n == second.select("po_no").distinct().count()
     assert spark.read.parquet(path).select("version").distinct().count() == versions
     assert second.where(F.col("status").isNull()).count() == 0
+
+
+def test_archive_takes_empty_batches(spark):
+    path = work_path(spark, "test-empty-archive")
+    rows = spark.createDataFrame([("p1", 1)], "po_no string, line_no int")
+    archive_batch(rows.limit(0), path, dt.date(2025, 7, 1))
+    assert read_batch(spark, path, dt.date(2025, 7, 1)).count() == 0
+    archive_batch(rows, path, dt.date(2025, 7, 1))
+    assert read_batch(spark, path, dt.date(2025, 7, 1)).count() == 1
+    archive_batch(rows.limit(0), path, dt.date(2025, 7, 1))
+    assert read_batch(spark, path, dt.date(2025, 7, 1)).count() == 0
+
+
+def test_import_file_has_every_column_and_whole_remarks(spark, small_dir):
+    path = work_path(spark, "test-export")
+    result = batches.export_po_batch(spark, small_dir, out_dir=path)
+    assert result.columns == batches.EXPORT_COLUMNS
+    read = (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+    written = read.csv(f"{path}/po_batch")
+    assert written.columns == batches.FILE_COLUMNS and len(written.columns) == 21
+    lines = intake.packed_line_detail(read_table(spark, small_dir, "po_forms"),
+                                      build_ledger(read_table(spark, small_dir, "import_logs")))
+    rows = batches.export_rows(lines).orderBy("seq").select(*batches.FILE_COLUMNS).collect()
+    assert [tuple(r) for r in written.collect()] == [tuple(v or None for v in r) for r in rows]
+    assert not any("E" in r.amount_required for r in rows)
+    remark = ' made-up "remark"\nof two lines, with a comma '
+    write_flat_file(spark.createDataFrame([(remark,)], "remark string"), f"{path}/one")
+    assert [r.remark for r in read.csv(f"{path}/one").collect()] == [remark]
