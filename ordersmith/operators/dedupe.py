@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 
 def _one_per_key(df: DataFrame, key: str, order: str, pick) -> DataFrame:
+    """Picks column by column, so that columns nobody uses later are neither read nor shuffled.
+
+    All picks see the same rows in the same order, so they agree on the row even among ties.
+    """
     others = [c for c in df.columns if c != key]
-    row = F.struct(*[F.col(c) for c in others])
-    picked = df.groupBy(key).agg(pick(row, F.col(order)).alias("__row"))
-    return picked.select(key, *[F.col(f"__row.{c}").alias(c) for c in others]).select(*df.columns)
+    return df.groupBy(key).agg(*[pick(F.col(c), F.col(order)).alias(c) for c in others]).select(*df.columns)
 
 
 def latest_per_key(df: DataFrame, key: str = "submission_id", order: str = "landed_at") -> DataFrame:

@@ -40,9 +40,6 @@ def test_monthly_report_reads_the_month_only(spark, small_dir):
 
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
-#: Jobs whose substring match may run as a broadcast nested loop over a counted, small needle set.
-SUBSTRING_JOBS = {"find_pos_in_logs", "reconcile_exported_pos", "exported_pos_missing_in_erp",
-                  "interface_duplicate_pos", "reconcile_line_counts", "po_lead_time"}
 
 
 def _jobs():
@@ -67,5 +64,10 @@ def _jobs():
 def test_relational_jobs_stay_in_the_jvm(spark, small_dir, name):
     plan = plan_of(_jobs()[name](spark, small_dir))
     assert not any(node in plan for node in PYTHON_NODES)
-    if name not in SUBSTRING_JOBS:
-        assert "NestedLoop" not in plan
+    assert "NestedLoop" not in plan
+
+
+def test_form_reports_read_only_their_columns(spark, small_dir):
+    from ordersmith.plans import form_reports
+    plan = plan_of(form_reports.po_totals_job(spark, small_dir))
+    assert "submission_id" in plan and "remark" not in plan and "source_file" not in plan
