@@ -161,8 +161,21 @@ def _checks(raw: bytes, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
                        len(begin))
 
 
+def _first_owners(ids: np.ndarray, anchors: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order by anchor, content and document, and the smallest document with each row's anchor and content."""
+    order = np.lexsort((ids, checks, anchors))
+    anchors, checks = anchors[order], checks[order]
+    starts = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (checks[1:] != checks[:-1])][:len(order)])
+    return order, np.repeat(ids[order][starts], np.diff(np.r_[starts, len(order)]))
+
+
 def _anchor_parts(keyed: DataFrame, parts: int) -> DataFrame:
-    """``(part, ids, anchors, checks)``: packed anchors of many documents at a time."""
+    """``(part, settled, ids, anchors, checks)``: packed anchors of many documents at a time.
+
+    Of equal stretches in one batch only the smallest document's is compared with other
+    batches, so a passage in most documents costs its part one row a batch.  The others
+    are ``settled`` as copies, and spread over the parts by document.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             ids, anchors, checks = [], [], []
@@ -173,13 +186,18 @@ def _anchor_parts(keyed: DataFrame, parts: int) -> DataFrame:
                 anchors.append(key)
                 checks.append(_checks(raw, begin, end))
             ids, anchors, checks = map(np.concatenate, (ids, anchors, checks))
-            part = (anchors % np.uint64(parts)).astype(np.int64)
+            order, first = _first_owners(ids, anchors, checks)
+            ids, anchors, checks = ids[order], anchors[order], checks[order]
+            settled = ids > first
+            part = (np.where(settled, ids.view(np.uint64), anchors) % np.uint64(parts)).astype(np.int64) * 2 + settled
             order = np.argsort(part, kind="stable")
             cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
             for own in np.split(order, cuts[1:]) if len(order) else []:
-                yield pd.DataFrame({"part": [part[own[0]]], "ids": [ids[own].tobytes()],
-                                    "anchors": [anchors[own].tobytes()], "checks": [checks[own].tobytes()]})
-    return keyed.select("__id", "text").mapInPandas(run, "part long, ids binary, anchors binary, checks binary")
+                yield pd.DataFrame({"part": [part[own[0]] // 2], "settled": [settled[own[0]]],
+                                    "ids": [ids[own].tobytes()], "anchors": [anchors[own].tobytes()],
+                                    "checks": [checks[own].tobytes()]})
+    return keyed.select("__id", "text").mapInPandas(
+        run, "part long, settled boolean, ids binary, anchors binary, checks binary")
 
 
 def _labels(anchors: np.ndarray, checks: np.ndarray) -> np.ndarray:
@@ -192,22 +210,27 @@ def _compare_anchors(rows: pd.DataFrame) -> pd.DataFrame:
 
     Of equal stretches only the smallest document's can be open, so copies are never sorted.
     """
-    ids = np.frombuffer(b"".join(rows.ids), np.int64)
-    anchors = np.frombuffer(b"".join(rows.anchors), np.uint64)
-    checks = np.frombuffer(b"".join(rows.checks), np.uint32)
-    order = np.lexsort((checks, anchors))
+    def unpack(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return (np.frombuffer(b"".join(rows.ids), np.int64), np.frombuffer(b"".join(rows.anchors), np.uint64),
+                np.frombuffer(b"".join(rows.checks), np.uint32))
+
+    copies, copy_anchors, copy_checks = unpack(rows[rows.settled])
+    ids, anchors, checks = unpack(rows[~rows.settled])
+    order, first = _first_owners(ids, anchors, checks)
     ids, anchors, checks = ids[order], anchors[order], checks[order]
-    anchor_starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
-    differs = np.r_[True, (anchors[1:] != anchors[:-1]) | (checks[1:] != checks[:-1])]
-    starts = np.flatnonzero(differs)
-    first = np.repeat(np.minimum.reduceat(ids, starts), np.diff(np.r_[starts, len(ids)]))
-    sizes = np.diff(np.r_[anchor_starts, len(ids)])
-    several = np.minimum.reduceat(ids, anchor_starts) < np.maximum.reduceat(ids, anchor_starts)
-    mixed = np.repeat(several & (np.add.reduceat(differs, anchor_starts, dtype=np.int64) > 1), sizes)
     copied = ids > first
+    mixed = np.zeros(len(ids), bool)
+    if len(ids):
+        new_anchor = np.r_[True, anchors[1:] != anchors[:-1]]
+        starts = np.flatnonzero(new_anchor)
+        differs = new_anchor | np.r_[True, checks[1:] != checks[:-1]]
+        several = np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
+        mixed = np.repeat(several & (np.add.reduceat(differs, starts, dtype=np.int64) > 1),
+                          np.diff(np.r_[starts, len(ids)]))
     told = np.flatnonzero(copied | mixed)
-    labels = _labels(anchors[told], checks[told]).view(np.int64)
-    return pd.DataFrame({"__id": ids[told], "label": labels, "copied": copied[told]})
+    labels = np.r_[_labels(copy_anchors, copy_checks), _labels(anchors[told], checks[told])].view(np.int64)
+    return pd.DataFrame({"__id": np.r_[copies, ids[told]], "label": labels,
+                         "copied": np.r_[np.ones(len(copies), bool), copied[told]]})
 
 
 def _ranges(begin: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, int]]:
