@@ -4,7 +4,9 @@ and the early single-sheet intake.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import profiles as P
@@ -12,12 +14,15 @@ from ..functions.forms import packed_fragment
 from ..functions.text import part, split_literal
 from ..operators.dedupe import latest_per_key
 from ..operators.ordering import global_row_number
-from ..schemas import AMOUNT, DRY_TYPE, FROZEN_TYPE, MONEY, PO_LINE_COLUMNS
+from ..schemas import AMOUNT, DRY_TYPE, FROZEN_TYPE, MONEY, PO_LINE_COLUMNS, PO_LINE_SCHEMA
 from ..session import work_path
-from ..sources.sinks import archive_batch, read_batch, read_or_empty, write_batch, write_flat_file
+from ..sources.sinks import (archive_batch, archive_range, read_batch, read_or_empty, read_range, write_batch,
+                             write_flat_file)
 from ..sources.tables import read_table
-from .intake import (DEFAULT_RUN_DATE, DEFAULT_SUPPLIER, _ledger, first_sheet, grid_line_detail,
-                     grid_lines_sql, packed_line_detail, packed_lines_sql, profile_table, to_layout)
+from .intake import (DEFAULT_RUN_DATE, DEFAULT_SUPPLIER, GRID_CELL_REJECTS_SQL, PACKED_PO_REJECTS_SQL, _ledger, first_sheet,
+                     grid_cell_rejects, grid_line_detail, grid_lines_sql, packed_line_detail, packed_lines, packed_lines_sql,
+                     packed_po_rejects, packed_submissions, parse_packed, profile_table, to_layout, with_profile)
+from .ledger import first_loaded
 
 EXPORT_COLUMNS = ["po_no", "line_no", "seq", "delivery_date_required", "order_date", "purchase_order_date",
                   "delivery_date_supplier", "quantity_required", "unit_price", "amount_required", "business_outlet",
@@ -79,6 +84,45 @@ def multi_feed_lines(packed_forms: DataFrame, grid_forms: DataFrame, ledger: Dat
     return p.unionByName(g)
 
 
+def feed_rejects(packed_forms: DataFrame, grid_forms: DataFrame, profiles_by_sheet: DataFrame) -> DataFrame:
+    """What the multi-feed batch leaves out as unreadable: whole packed submissions and single grid cells."""
+    parsed = parse_packed(with_profile(latest_per_key(packed_forms), profiles_by_sheet=profiles_by_sheet))
+    packed = packed_submissions(parsed).where(F.col("reason").isNotNull()).select(
+        F.col("__profile").alias("feed"), "submission_id", "sheet", F.lit(None).cast("string").alias("source_header"),
+        F.lit(None).cast("string").alias("value"), "reason")
+    return packed.unionByName(grid_cell_rejects(grid_forms).select(
+        F.lit("grid").alias("feed"), "submission_id", "sheet", F.col("header").alias("source_header"), "value", "reason"))
+
+
+# ---------------------------------------------------------------------------
+# Past batches
+
+
+def past_batches(forms: DataFrame, logs: DataFrame, first: dt.date, last: dt.date,
+                 supplier: str) -> tuple[DataFrame, DataFrame]:
+    """``(lines, rejects)`` of the daily packed intake for every ``run_date`` from ``first`` to ``last``.
+
+    A landing is current on the days after it up to the day the submission lands
+    again, and a PO is due until the day its first success log appears.  So each
+    landing is parsed once, and its lines are repeated for the days they were due.
+    """
+    following = F.lead("landed_at").over(Window.partitionBy("submission_id").orderBy("landed_at"))
+    current = forms.dropDuplicates(["submission_id", "landed_at"]).withColumn("__until", F.least(
+        F.lit(last), F.to_date(following))).withColumn("__from", F.greatest(
+            F.lit(first), F.date_add(F.to_date("landed_at"), 1))).where("__from <= __until")
+    parsed = parse_packed(with_profile(current), ["submission_id", "landed_at"])
+
+    def daily(rows: DataFrame) -> DataFrame:
+        return rows.where("__from <= __until").withColumn("run_date", F.explode(F.sequence("__from", "__until")))
+
+    lines = packed_lines(parsed, None, None, supplier, ["__from", "__until"]).join(first_loaded(logs), "po_no", "left")
+    lines = daily(lines.withColumn("__until", F.least("__until", F.to_date("loaded_at"))))
+    lines = lines.withColumns({"order_date": F.col("run_date"), "purchase_order_date": F.col("run_date")})
+    rejects = daily(packed_submissions(parsed).where(F.col("reason").isNotNull()))
+    return (lines.select(*PO_LINE_COLUMNS, "run_date"),
+            rejects.select("submission_id", "sheet", "landed_at", "reason", "run_date"))
+
+
 # ---------------------------------------------------------------------------
 # Prototype feed
 
@@ -135,38 +179,73 @@ def export_po_batch(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DAT
     lines = packed_line_detail(read_table(spark, data_dir, "po_forms"), ledger, run_date=run_date,
                                supplier=supplier)
     rows = export_rows(lines)
+    write_batch(packed_po_rejects(spark, data_dir), f"{out_dir}/rejects", skip_empty=False)
     write_flat_file(rows.orderBy("seq").select(*FILE_COLUMNS), f"{out_dir}/po_batch")
     return rows.select(*EXPORT_COLUMNS)
 
 
 def archive_po_batch(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
                      supplier: str = DEFAULT_SUPPLIER, archive_path: str | None = None) -> DataFrame:
-    """Store today's packed PO lines under their run date and read that date back."""
+    """Store today's packed PO lines under their run date and read that date back.
+
+    Rejected submissions go to the same date of ``<archive_path>-rejects``.
+    """
     archive_path = archive_path or work_path(spark, "archive")
     ledger = _ledger(spark, data_dir)
     lines = to_layout(packed_line_detail(read_table(spark, data_dir, "po_forms"), ledger, run_date=run_date,
                                          supplier=supplier))
+    archive_batch(packed_po_rejects(spark, data_dir), f"{archive_path}-rejects", run_date)
     archive_batch(lines, archive_path, run_date)
     return read_batch(spark, archive_path, run_date)
 
 
+def backfill_po_archive(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2025, 6, 1),
+                        last: dt.date = dt.date(2025, 6, 30), supplier: str = DEFAULT_SUPPLIER,
+                        archive_path: str | None = None) -> DataFrame:
+    """Rebuild the archive for past run dates, each as that morning's run would have made it.
+
+    Rejected submissions go to ``<archive_path>-rejects``.  Returns the archived POs with their line counts and amounts.
+    """
+    archive_path = archive_path or work_path(spark, "archive")
+    tables = past_batches(read_table(spark, data_dir, "po_forms"), read_table(spark, data_dir, "import_logs"),
+                          first, last, supplier)
+    for rows, path in zip(tables, (archive_path, f"{archive_path}-rejects"), strict=True):
+        rows = rows.persist()
+        archive_range(rows, path, first, last)
+        rows.unpersist()
+    return read_range(spark, archive_path, PO_LINE_SCHEMA, first, last).groupBy("run_date", "po_no").agg(
+        F.count("*").alias("n_lines"), F.sum("amount_required").cast("double").alias("amount"))
+
+
 def multi_feed_po_lines(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
                         supplier: str = DEFAULT_SUPPLIER, sheet_profiles: dict[str, str] | None = None,
                         out_dir: str | None = None) -> DataFrame:
-    """One batch over every feed: packed sheets under their profiles plus the grid feed."""
+    """One batch over every feed: packed sheets under their profiles plus the grid feed.
+
+    What it leaves out as unreadable is written to ``<out_dir>/rejects``.
+    """
     out_dir = out_dir or work_path(spark, "multi_feed")
     packed_forms = read_table(spark, data_dir, "po_forms")
     if sheet_profiles is None:
         sheet_profiles = default_sheet_profiles(packed_forms)
     ledger = _ledger(spark, data_dir)
-    lines = multi_feed_lines(packed_forms, read_table(spark, data_dir, "grid_forms"), ledger,
-                             profile_table(spark, sheet_profiles), run_date, supplier).persist()
+    grid_forms, profiles = read_table(spark, data_dir, "grid_forms"), profile_table(spark, sheet_profiles)
+    write_batch(feed_rejects(packed_forms, grid_forms, profiles), f"{out_dir}/rejects", skip_empty=False)
+    lines = multi_feed_lines(packed_forms, grid_forms, ledger, profiles, run_date, supplier).persist()
     written = write_batch(lines, f"{out_dir}/lines")
     schema = lines.schema
     lines.unpersist()
     return read_or_empty(spark, f"{out_dir}/lines", written, schema)
 
 
+def multi_feed_rejects(spark: SparkSession, data_dir: str, sheet_profiles: dict[str, str] | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """The quarantine written beside the multi-feed batch; without a map every sheet is standard."""
+    out_dir = out_dir or work_path(spark, "multi_feed")
+    multi_feed_po_lines(spark, data_dir, sheet_profiles=sheet_profiles or {}, out_dir=out_dir)
+    return spark.read.parquet(f"{out_dir}/rejects")
+
+
 def prototype_po_lines(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
                        supplier: str = DEFAULT_SUPPLIER, sheet: str | None = None) -> DataFrame:
     """The early intake on one sheet (default: :func:`first_sheet`)."""
@@ -225,3 +304,8 @@ def _multi_feed_sql() -> str:
 
 
 MULTI_FEED_PO_LINES_SQL = _multi_feed_sql()
+
+MULTI_FEED_REJECTS_SQL = f"""
+SELECT 'standard' AS feed, submission_id, sheet, NULL AS source_header, NULL AS value, reason FROM ({PACKED_PO_REJECTS_SQL})
+UNION ALL
+SELECT 'grid' AS feed, submission_id, sheet, header AS source_header, value, reason FROM ({GRID_CELL_REJECTS_SQL})"""

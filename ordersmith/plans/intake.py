@@ -15,6 +15,7 @@ large side is not shuffled again.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -105,9 +106,11 @@ def loaded_by_submission(ledger: DataFrame | None) -> DataFrame | None:
 # Packed forms
 
 
-def parse_packed(forms: DataFrame) -> DataFrame:
+def parse_packed(forms: DataFrame, key: Sequence[str] = ("submission_id",)) -> DataFrame:
     """Parse packed rows into one row per product fragment, with outlet ids and the reject reason.
 
+    ``key`` names a form row: add ``landed_at`` to parse several landings of a submission.
+
     Expects profile columns (see :func:`with_profile`).  Fragments are exploded
     first and parsed with plain column expressions, so parsing runs inside
     whole-stage code generation.  The reject flags are maxima over each
@@ -123,7 +126,7 @@ def parse_packed(forms: DataFrame) -> DataFrame:
                          F.posexplode_outer(split_literal("products", ")")).alias("__pos", "__frag"))
     parsed = frags.withColumn("it", packed_fragment(F.col("__frag"), F.coalesce("__pos", F.lit(0)))) \
         .drop("__frag")
-    per_sub = Window.partitionBy("submission_id")
+    per_sub = Window.partitionBy(*key)
     bad_price = F.max(F.coalesce(F.col("it.has_quantity") & F.col("it.price").isNull(), F.lit(False))).over(per_sub)
     bad_qty = F.max(F.coalesce(F.col("it.has_quantity") & F.col("it.quantity").isNull(), F.lit(False))).over(per_sub)
     priced = F.col("__fixed_price").isNull()
@@ -145,8 +148,9 @@ def packed_rejects(parsed: DataFrame) -> DataFrame:
         .select("submission_id", "sheet", "landed_at", "reason")
 
 
-def packed_lines(parsed: DataFrame, loaded: DataFrame | None, run_date, supplier: str) -> DataFrame:
-    """Good parsed fragments -> PO lines (layout + context columns), ledger POs removed."""
+def packed_lines(parsed: DataFrame, loaded: DataFrame | None, run_date, supplier: str,
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """Good parsed fragments -> PO lines (layout + context columns and ``keep``), ledger POs removed."""
     lines = parsed.where(F.col("reason").isNull() & F.col("it.has_quantity"))
     if loaded is not None:
         lines = lines.join(loaded, "submission_id", "left")
@@ -193,6 +197,7 @@ def packed_lines(parsed: DataFrame, loaded: DataFrame | None, run_date, supplier
         F.col("bill_to").cast("bigint"),
         "type",
         *CONTEXT_COLUMNS,
+        *keep,
         F.col("__profile").alias("profile"),
     )
 

@@ -9,7 +9,7 @@ batches by what the importer left behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.logs import (ORDER_MARKER, decode_text, error_log_path, extract_order_no, first_path_part,
@@ -49,6 +49,11 @@ def build_ledger(logs: DataFrame) -> DataFrame:
     return ledger_mentions(logs).select("po_no").distinct()
 
 
+def first_loaded(logs: DataFrame) -> DataFrame:
+    """``(po_no, loaded_at)``: when a success log first recorded each PO."""
+    return ledger_mentions(logs).groupBy("po_no").agg(F.min("modified_at").alias("loaded_at"))
+
+
 def log_po_index(logs: DataFrame) -> DataFrame:
     """Inverted index (po_no, path) -> first line and number of lines mentioning it."""
     return (ledger_mentions(logs).groupBy("po_no", "path")
@@ -118,6 +123,33 @@ def outcome_summary(outcomes: DataFrame) -> DataFrame:
                  F.sum("row_count").cast("bigint").alias("n_lines")))
 
 
+def batch_import_completeness(runs: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per staged batch: which of its POs the success logs record, and which are missing.
+
+    A log record belongs to the batch with its PO that was staged last on that host
+    before the log was written, found by one ordered pass over each PO's batches and records.
+    """
+    staged = runs.select("host", F.explode(F.array_distinct("po_nos")).alias("po_no"), F.col("staged_at").alias("at"),
+                         F.lit(False).alias("recorded"), F.struct("staged_at", "batch_id").alias("batch"))
+    staged = staged.where(F.col("po_no").isNotNull())
+    records = ledger_mentions(logs).select(first_path_part("path").alias("host"), "po_no",
+                                           F.col("modified_at").alias("at"), F.lit(True).alias("recorded")).distinct()
+    so_far = Window.partitionBy("host", "po_no").orderBy("at", "recorded").rowsBetween(Window.unboundedPreceding, 0)
+    owned = staged.unionByName(records, allowMissingColumns=True).withColumn("batch", F.max("batch").over(so_far))
+    per_po = owned.where(F.col("batch").isNotNull()).groupBy("batch.batch_id", "po_no").agg(
+        F.min(F.when(F.col("recorded"), F.col("at"))).alias("loaded_at"))
+    per_batch = per_po.groupBy("batch_id").agg(
+        F.count("*").alias("n_pos"), F.count("loaded_at").alias("n_loaded"), F.min("loaded_at").alias("first_loaded_at"),
+        F.array_sort(F.collect_list(F.when(F.col("loaded_at").isNull(), F.col("po_no")))).alias("missing_pos"))
+    found = runs.select("batch_id", "host", "run_date", "consumed").join(per_batch, "batch_id", "left").withColumns({
+        "n_pos": F.coalesce("n_pos", F.lit(0)), "n_loaded": F.coalesce("n_loaded", F.lit(0)),
+        "missing_pos": F.coalesce("missing_pos", F.array().cast("array<string>"))})
+    status = (F.when(F.col("n_pos") == 0, "empty").when(F.size("missing_pos") == 0, "complete")
+              .when(F.col("n_loaded") == 0, "none").otherwise("partial"))
+    return found.select("batch_id", "host", "run_date", "consumed", "n_pos", "n_loaded", "first_loaded_at",
+                        "missing_pos", status.alias("status"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs
 
@@ -167,6 +199,12 @@ def import_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_batches(runs, logs).select("batch_id", "host", "run_date", "feed", "outcome", "error_text")
 
 
+def batch_import_completeness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged batches that were imported only in part, and the POs they lack."""
+    return batch_import_completeness(read_table(spark, data_dir, "import_runs"),
+                                     read_table(spark, data_dir, "import_logs"))
+
+
 def import_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches, POs and lines per month, feed and outcome."""
     runs = read_table(spark, data_dir, "import_runs")
@@ -305,3 +343,29 @@ LIST_LOG_FILES_SQL = """
 SELECT path, regexp_extract(path, '[^/]*$') AS file_name, modified_at, octet_length(content)::BIGINT AS size
 FROM import_logs
 WHERE ends_with(regexp_extract(path, '[^/]*$'), '.txt') AND NOT starts_with(regexp_extract(path, '[^/]*$'), '~')"""
+
+BATCH_IMPORT_COMPLETENESS_SQL = "WITH " + LEDGER_MENTIONS_CTE + """,
+batch_pos AS (
+  SELECT DISTINCT batch_id, host, staged_at, po_no FROM (SELECT *, unnest(po_nos) AS po_no FROM import_runs)
+  WHERE po_no IS NOT NULL
+),
+owned AS (
+  SELECT b.batch_id, b.po_no, m.modified_at
+  FROM (SELECT DISTINCT po_no, path, modified_at FROM ledger_mentions) m
+  JOIN batch_pos b ON b.po_no = m.po_no AND b.host = split_part(m.path, '/', 1) AND b.staged_at <= m.modified_at
+  QUALIFY row_number() OVER (PARTITION BY m.po_no, m.path ORDER BY b.staged_at DESC, b.batch_id DESC) = 1
+),
+per_po AS (
+  SELECT b.batch_id, b.po_no, min(o.modified_at) AS loaded_at
+  FROM batch_pos b LEFT JOIN owned o USING (batch_id, po_no) GROUP BY ALL
+),
+per_batch AS (
+  SELECT batch_id, count(*) AS n_pos, count(loaded_at) AS n_loaded, min(loaded_at) AS first_loaded_at,
+         list_sort(coalesce(list(po_no) FILTER (loaded_at IS NULL), [])) AS missing_pos
+  FROM per_po GROUP BY batch_id
+)
+SELECT batch_id, host, run_date, consumed, coalesce(n_pos, 0) AS n_pos, coalesce(n_loaded, 0) AS n_loaded,
+       first_loaded_at, coalesce(missing_pos, []) AS missing_pos,
+       CASE WHEN n_pos IS NULL THEN 'empty' WHEN n_loaded = n_pos THEN 'complete' WHEN n_loaded = 0 THEN 'none'
+            ELSE 'partial' END AS status
+FROM import_runs LEFT JOIN per_batch USING (batch_id)"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +53,25 @@ def archive_batch(df: DataFrame, path: str, run_date) -> None:
     df.write.mode("overwrite").parquet(f"{path}/run_date={run_date}")
 
 
+def archive_range(df: DataFrame, path: str, first: dt.date, last: dt.date) -> None:
+    """Store rows under their ``run_date``, replacing every date from ``first`` to ``last`` and no other.
+
+    Dates without rows end up empty.  ``df`` is evaluated twice, so it should be persisted.
+    """
+    (df.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(path))
+    filled = {r[0] for r in df.select("run_date").distinct().collect()}
+    for day in (first + dt.timedelta(n) for n in range((last - first).days + 1)):
+        if day not in filled:
+            archive_batch(df.sparkSession.createDataFrame([], df.drop("run_date").schema), path, day)
+
+
+def read_range(spark: SparkSession, path: str, schema: T.StructType, first: dt.date, last: dt.date) -> DataFrame:
+    """Read the archived run dates from ``first`` to ``last``, with their ``run_date``."""
+    dated = T.StructType([*schema.fields, T.StructField("run_date", T.DateType())])
+    return spark.read.schema(dated).parquet(path).where(F.col("run_date").between(F.lit(first), F.lit(last)))
+
+
 def read_batch(spark: SparkSession, path: str, run_date) -> DataFrame:
     """Read one run date back, without listing any other date's folder."""
     return spark.read.parquet(f"{path}/run_date={run_date}").withColumn("run_date", F.lit(run_date).cast("date"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ordersmith.plans import batches, form_reports, intake, interface, ledger, sales, sketches
+from ordersmith.plans import batches, form_reports, fulfilment, intake, interface, ledger, sales, sketches
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -63,6 +63,12 @@ CASES = {
     "export_po_batch": (batches.export_po_batch, batches.EXPORT_PO_BATCH_SQL),
     "archive_po_batch": (batches.archive_po_batch, batches.ARCHIVE_PO_BATCH_SQL),
     "multi_feed_po_lines": (batches.multi_feed_po_lines, batches.MULTI_FEED_PO_LINES_SQL),
+    "multi_feed_rejects": (batches.multi_feed_rejects, batches.MULTI_FEED_REJECTS_SQL),
+    "batch_import_completeness": (ledger.batch_import_completeness_job, ledger.BATCH_IMPORT_COMPLETENESS_SQL),
+    "delivery_pick_list": (fulfilment.delivery_pick_list_job, fulfilment.DELIVERY_PICK_LIST_SQL),
+    "item_master_check": (fulfilment.item_master_check_job, fulfilment.ITEM_MASTER_CHECK_SQL),
+    "invoice_fill_rate": (fulfilment.invoice_fill_rate_job, fulfilment.INVOICE_FILL_RATE_SQL),
+    "overcharged_invoice_lines": (fulfilment.overcharged_invoice_lines_job, fulfilment.OVERCHARGED_INVOICE_LINES_SQL),
     "approx_frequent_items": (sketches.approx_frequent_items, sketches.APPROX_FREQUENT_ITEMS_SQL),
     "reject_reason_trend": (form_reports.reject_reason_trend_job, form_reports.REJECT_REASON_TREND_SQL),
     "po_lead_time": (interface.po_lead_time_job, interface.PO_LEAD_TIME_SQL),
@@ -81,7 +87,9 @@ def test_matches_reference_sql(spark, small_dir, small_con, name):
 
 
 ODD_CASES = ["packed_po_lines", "packed_po_rejects", "grid_po_lines", "processed_ledger", "sales_fact_table",
-             "monthly_sales_report", "duplicate_submissions", "form_quality_report", "reconcile_exported_pos"]
+             "monthly_sales_report", "duplicate_submissions", "form_quality_report", "reconcile_exported_pos",
+             "multi_feed_rejects", "batch_import_completeness", "delivery_pick_list", "item_master_check",
+             "invoice_fill_rate", "overcharged_invoice_lines"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
