@@ -169,13 +169,14 @@ def prototype_lines(forms: DataFrame, sheet: str, run_date, supplier: str) -> Da
 
 
 def export_po_batch(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
-                    supplier: str = DEFAULT_SUPPLIER, out_dir: str | None = None) -> DataFrame:
+                    supplier: str = DEFAULT_SUPPLIER, out_dir: str | None = None,
+                    ledger_path: str | None = None) -> DataFrame:
     """Render new packed PO lines as the importer's flat file (one CSV of all its columns, none when empty).
 
     Returns the keys, dates, quantities and amounts as written, with each line's place in the file.
     """
     out_dir = out_dir or work_path(spark, "export")
-    ledger = _ledger(spark, data_dir)
+    ledger = _ledger(spark, data_dir, ledger_path)
     lines = packed_line_detail(read_table(spark, data_dir, "po_forms"), ledger, run_date=run_date,
                                supplier=supplier)
     rows = export_rows(lines)
@@ -185,13 +186,14 @@ def export_po_batch(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DAT
 
 
 def archive_po_batch(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
-                     supplier: str = DEFAULT_SUPPLIER, archive_path: str | None = None) -> DataFrame:
+                     supplier: str = DEFAULT_SUPPLIER, archive_path: str | None = None,
+                    ledger_path: str | None = None) -> DataFrame:
     """Store today's packed PO lines under their run date and read that date back.
 
     Rejected submissions go to the same date of ``<archive_path>-rejects``.
     """
     archive_path = archive_path or work_path(spark, "archive")
-    ledger = _ledger(spark, data_dir)
+    ledger = _ledger(spark, data_dir, ledger_path)
     lines = to_layout(packed_line_detail(read_table(spark, data_dir, "po_forms"), ledger, run_date=run_date,
                                          supplier=supplier))
     archive_batch(packed_po_rejects(spark, data_dir), f"{archive_path}-rejects", run_date)
@@ -219,7 +221,8 @@ def backfill_po_archive(spark: SparkSession, data_dir: str, first: dt.date = dt.
 
 def multi_feed_po_lines(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
                         supplier: str = DEFAULT_SUPPLIER, sheet_profiles: dict[str, str] | None = None,
-                        out_dir: str | None = None) -> DataFrame:
+                        out_dir: str | None = None,
+                    ledger_path: str | None = None) -> DataFrame:
     """One batch over every feed: packed sheets under their profiles plus the grid feed.
 
     What it leaves out as unreadable is written to ``<out_dir>/rejects``.
@@ -228,7 +231,7 @@ def multi_feed_po_lines(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN
     packed_forms = read_table(spark, data_dir, "po_forms")
     if sheet_profiles is None:
         sheet_profiles = default_sheet_profiles(packed_forms)
-    ledger = _ledger(spark, data_dir)
+    ledger = _ledger(spark, data_dir, ledger_path)
     grid_forms, profiles = read_table(spark, data_dir, "grid_forms"), profile_table(spark, sheet_profiles)
     write_batch(feed_rejects(packed_forms, grid_forms, profiles), f"{out_dir}/rejects", skip_empty=False)
     lines = multi_feed_lines(packed_forms, grid_forms, ledger, profiles, run_date, supplier).persist()

@@ -336,19 +336,23 @@ def _forms(spark, data_dir, name="po_forms"):
 
 
 def _ledger(spark, data_dir, ledger_path=None):
-    return persist_ledger(spark, build_ledger(read_table(spark, data_dir, "import_logs")), ledger_path)
+    """The ledger kept at ``ledger_path``, or one built from all logs for this run."""
+    if ledger_path:
+        return spark.read.parquet(ledger_path)
+    return persist_ledger(spark, build_ledger(read_table(spark, data_dir, "import_logs")))
 
 
 def run_packed_intake(spark: SparkSession, data_dir: str, profile: P.FeedProfile | None = None,
                       run_date=DEFAULT_RUN_DATE, supplier: str = DEFAULT_SUPPLIER,
-                      out_dir: str | None = None, profiles_by_sheet: DataFrame | None = None) -> DataFrame:
+                      out_dir: str | None = None, profiles_by_sheet: DataFrame | None = None,
+                      ledger_path: str | None = None) -> DataFrame:
     """Packed intake with side outputs: writes ``<out>/rejects`` and ``<out>/lines``.
 
     The lines replace the previous batch only when some line remains; the
     result is the batch as written (or an empty frame).
     """
     out_dir = out_dir or work_path(spark, f"packed-{(profile or P.STANDARD).name}")
-    ledger = _ledger(spark, data_dir)
+    ledger = _ledger(spark, data_dir, ledger_path)
     latest = latest_per_key(_forms(spark, data_dir))
     parsed = parse_packed(with_profile(latest, profile, profiles_by_sheet)).persist()
     try:
@@ -362,9 +366,13 @@ def run_packed_intake(spark: SparkSession, data_dir: str, profile: P.FeedProfile
 
 
 def packed_po_lines(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
-                    supplier: str = DEFAULT_SUPPLIER, out_dir: str | None = None) -> DataFrame:
-    """New PO lines from packed forms under the standard rules."""
-    return run_packed_intake(spark, data_dir, P.STANDARD, run_date, supplier, out_dir)
+                    supplier: str = DEFAULT_SUPPLIER, out_dir: str | None = None,
+                    ledger_path: str | None = None) -> DataFrame:
+    """New PO lines from packed forms under the standard rules.
+
+    Order jobs take the ledger that ``processed_ledger`` keeps at ``ledger_path``, so only one job reads the logs.
+    """
+    return run_packed_intake(spark, data_dir, P.STANDARD, run_date, supplier, out_dir, ledger_path=ledger_path)
 
 
 def narrow_po_lines(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
@@ -410,10 +418,10 @@ def packed_po_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_po_lines(spark: SparkSession, data_dir: str, supplier: str = DEFAULT_SUPPLIER,
-                  out_dir: str | None = None) -> DataFrame:
+                  out_dir: str | None = None, ledger_path: str | None = None) -> DataFrame:
     """New PO lines from grid forms; writes ``<out>/rejects`` (bad cells) and ``<out>/lines``."""
     out_dir = out_dir or work_path(spark, "grid")
-    ledger = _ledger(spark, data_dir)
+    ledger = _ledger(spark, data_dir, ledger_path)
     forms = _forms(spark, data_dir, "grid_forms")
     write_batch(grid_cell_rejects(forms), f"{out_dir}/rejects", skip_empty=False)
     lines = grid_line_detail(forms, ledger, supplier).select(*GRID_LINE_COLUMNS).persist()

@@ -8,8 +8,7 @@ facts.
 Join plan: the three large tables (invoice lines, order lines, invoices and
 order headers) join on their own keys and shuffle as AQE decides.  The two
 reference tables (ship-to sites and the product master) stop growing at a
-fixed size, so they are broadcast explicitly; a size check guards that
-assumption and falls back to a shuffle join when it does not hold.
+fixed size; Spark broadcasts them while their bytes are few.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strip, trim_to_null
-from ..operators.sizing import broadcast_if_small
 from ..schemas import AMOUNT
 from ..session import work_path
 from ..sources.sinks import write_flat_file
@@ -75,11 +73,11 @@ def sales_facts(tables: dict[str, DataFrame]) -> DataFrame:
                           as_number("order_ref").alias("__order_ref"))
     facts = facts.join(invoices, (facts["invoice_id"] == invoices["invoice_id"])
                        & (facts["__order_no"] == invoices["__order_ref"])).drop(invoices["invoice_id"])
-    facts = facts.join(broadcast_if_small(products.select(
-        "item_id", "item_code", "description", "brand", "primary_uom", "conversion_rates")), "item_id")
-    facts = facts.join(broadcast_if_small(sites.select(
+    facts = facts.join(products.select(
+        "item_id", "item_code", "description", "brand", "primary_uom", "conversion_rates"), "item_id")
+    facts = facts.join(sites.select(
         "site_use_id", "account_id", "party_name", "customer_class", "party_category", "postal_code",
-        "attribute1", "attribute2", "address")), "site_use_id")
+        "attribute1", "attribute2", "address"), "site_use_id")
     return facts.withColumn("amount", (F.col("invoiced_quantity") * F.col("unit_price")).cast(AMOUNT)) \
         .select(*FACT_COLUMNS)
 
@@ -284,18 +282,18 @@ def sales_fact_table(spark: SparkSession, data_dir: str, path: str | None = None
     """Materialise the facts partitioned by invoice month and return the written table."""
     path = path or work_path(spark, "sales_facts")
     (facts_of(spark, data_dir).withColumn("invoice_month", F.date_format("invoice_date", "yyyy-MM"))
-     .write.mode("overwrite").partitionBy("invoice_month").parquet(path))
+     .hint("rebalance", "invoice_month").write.mode("overwrite").partitionBy("invoice_month").parquet(path))
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
 def monthly_sales_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                          out_dir: str | None = None) -> DataFrame:
-    """The monthly report; also written as one CSV stamped with the run date (none when empty)."""
+    """The monthly report, written as a table and as one CSV stamped with the run date (none when empty)."""
     out_dir = out_dir or work_path(spark, "sales_report")
-    report = monthly_report(facts_of(spark, data_dir), as_of).persist()
+    monthly_report(facts_of(spark, data_dir), as_of).write.mode("overwrite").parquet(f"{out_dir}/report")
+    report = spark.read.parquet(f"{out_dir}/report")
     run_day = dt.date.fromisoformat(str(as_of))
     write_flat_file(sort_report(report), f"{out_dir}/sales_report_{run_day:%Y%m%d}")
-    report.unpersist()
     return report
 
 

@@ -53,3 +53,14 @@ def test_dates_without_orders_are_emptied(spark, small_dir, tmp_path):
     spark.range(1).write.parquet(f"{archive}/run_date={day}")
     assert batches.backfill_po_archive(spark, small_dir, day, day, archive_path=archive).count() == 0
     assert spark.read.parquet(f"{archive}/run_date={day}").count() == 0
+
+
+def test_order_jobs_share_a_kept_ledger(spark, small_dir, tmp_path):
+    path = str(tmp_path / "ledger")
+    new = intake.packed_po_lines(spark, small_dir)
+    done = new.select("po_no").orderBy("po_no").first()[0]
+    ledger.processed_ledger(spark, small_dir, path)
+    assert intake.packed_po_lines(spark, small_dir, ledger_path=path).count() == new.count()
+    spark.createDataFrame([(done,)], "po_no string").write.mode("append").parquet(path)
+    left = intake.packed_po_lines(spark, small_dir, ledger_path=path)
+    assert left.count() == new.where(F.col("po_no") != done).count()

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ordersmith.plans import ledger
 from ordersmith.session import work_path
 from ordersmith.sources.logs import list_log_files, read_log_folder, stream_log_folder
-from ordersmith.sources.workbooks import local_dir
 from ordersmith.streaming import streams as S
 
 FIRST = {"h1/output_ws/Oracle010302025_07_00.txt": b"OrderNo : 101-F loaded\r\nOrderNo : 102-D\n",
@@ -22,7 +21,7 @@ SECOND = {"h2/output_ws/Oracle020302025_07_00.txt": "caf\xe9 OrderNo : 103-F\n".
 
 def write_files(root, files):
     for rel, content in files.items():
-        full = os.path.join(local_dir(root), rel)
+        full = os.path.join(root.removeprefix("file:"), rel)
         os.makedirs(os.path.dirname(full), exist_ok=True)
         with open(full, "wb") as fh:
             fh.write(content)
