@@ -23,8 +23,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut lines that ten or more documents share out of every text."""
-    return line_dedup.drop_common_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Cut lines that ten or more documents share out of every text but the first, so one copy reaches the packing."""
+    return line_dedup.drop_common_lines(docs, keep_first=True).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """The stages in order: documents in, documents out, every decision in effect."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ordersmith.llm import line_dedup, near_dedup
 from ordersmith.llm.common import materialize
+from ordersmith.sources.tables import read_table
 
 
 def test_stages(spark, mid_dir, odd_docs):
-    from ordersmith.sources.tables import read_table
     docs = read_table(spark, mid_dir, "documents")
     columns, seen = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
@@ -21,3 +23,14 @@ def test_stages(spark, mid_dir, odd_docs):
     assert left.select("component_id").distinct().count() == left.count()
     assert seen["packing"].groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").isEmpty()
     assert seen["packing"].where("start = 0").count() == seen["mixing"].count()
+
+
+def test_a_text_with_many_copies_comes_through_once(spark, mid_dir):
+    text = "\n".join(f"made-up line {i} about parcel {i * i} and shelf {i % 7}" for i in range(20))
+    columns = read_table(spark, mid_dir, "documents").limit(1)
+    docs = columns.crossJoin(spark.range(12)).withColumn("doc_id", F.col("id")).withColumn("text", F.lit(text)) \
+        .select(columns.columns)
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("lines", "near_duplicates"):
+        docs = materialize(stages[name](spark, docs, mid_dir), name)
+    assert [r.text for r in docs.where("text != ''").collect()] == [text]
