@@ -11,7 +11,10 @@ Equal sets are one node, whatever the number of copies.  A group is searched fro
 its best connected node outwards, and nodes reached need no further links, so a
 group of thousands of near copies takes about as many comparisons as it has
 nodes.  Groups above ``SLICE_SHINGLES`` are cut into slices that share the
-best connected node; what it leaves apart meets every slice in a second pass.
+best connected node.  What this leaves apart is compared by registers inside single
+bands, in pairs of blocks of bounded size, and only nodes that may have a similar
+one in another slice are verified with that slice.  One node of each component
+goes first, so families that were cut apart are joined before all others meet.
 
 A document of fewer words than a shingle is one shingle.  Documents without a word
 (null, empty, blank) are linked with nothing.  Repeated ids are legal; a null id
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -40,6 +43,10 @@ MANTISSA_BITS = 10
 #: How far the estimate may fall short of the threshold before a pair is left unverified (about five deviations).
 MARGIN = 0.17
 SLICE_SHINGLES = 1_000_000
+#: What a node counts for at least when slices are cut, so that short texts do not crowd one.
+LEAST_SHINGLES = 100
+#: Nodes of one band whose registers are compared with those of another block in one task.
+BLOCK_NODES = 8000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(5).integers(1, 2 ** 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -157,16 +164,92 @@ def candidates(sketched: DataFrame) -> DataFrame:
     groups = connected_components(shared.select(F.col("node").alias("a"), F.col("low").alias("b")))
     degrees = shared.groupBy("node").agg(F.sum("n").alias("degree"), F.first("size").alias("size"))
     members = degrees.join(groups.withColumnRenamed("component", "group"), "node")
-    weight = members.groupBy("group").agg(F.ceil(F.sum("size") / SLICE_SHINGLES).cast("int").alias("slices"),
+    counted = F.greatest("size", F.lit(LEAST_SHINGLES))
+    weight = members.groupBy("group").agg(F.ceil(F.sum(counted) / SLICE_SHINGLES).cast("int").alias("slices"),
                                           F.max_by("node", "degree").alias("hub"))
     return members.join(weight, "group").select("node", "group", "degree", "slices", "hub")
 
 
-def _sliced(texts: DataFrame, everywhere: str) -> DataFrame:
-    """One row per slice a node belongs to: its own, or all where ``everywhere`` holds."""
-    own = F.array(F.pmod(F.xxhash64("node"), F.col("slices")).cast("int"))
-    return texts.withColumn("slice", F.explode(F.when(F.expr(everywhere), F.sequence(F.lit(0), F.col("slices") - 1))
-                                               .otherwise(own)))
+def _own_slice() -> Column:
+    return F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")
+
+
+def _sliced(texts: DataFrame) -> DataFrame:
+    """One row per slice a node belongs to: its own, or all for the hub."""
+    return texts.withColumn("slice", F.explode(F.when(F.expr("node = hub"), F.sequence(F.lit(0), F.col("slices") - 1))
+                                               .otherwise(F.array(_own_slice()))))
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """``(band, low, high, block, node)``: the pairs of blocks in which a band's nodes meet.
+
+    ``members(node, bands, component, main)``.  Nodes of the ``main`` component are linked
+    already, so their blocks meet only those of the others.
+    """
+    banded = members.select("node", "component", F.expr("component != main").alias("loose"),
+                            F.explode("bands").alias("band"))
+    sizes = banded.groupBy("band").agg(
+        F.ceil(F.count_if("loose") / BLOCK_NODES).cast("int").alias("loose_blocks"),
+        F.ceil(F.count_if(~F.col("loose")) / BLOCK_NODES).cast("int").alias("main_blocks"),
+        F.min("component").alias("first"), F.max("component").alias("last")).where("first != last")
+    place = F.xxhash64(F.lit(1), "node")
+    block = F.when(F.col("loose"), F.pmod(place, F.col("loose_blocks"))) \
+        .otherwise(F.col("loose_blocks") + F.pmod(place, F.greatest("main_blocks", F.lit(1)))).cast("int")
+    last = F.when(F.col("loose"), F.col("loose_blocks") + F.col("main_blocks")).otherwise(F.col("loose_blocks")) - 1
+    return banded.join(sizes, "band").withColumn("block", block) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), last))) \
+        .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
+                "node")
+
+
+def _meetings(members: DataFrame, similarity: int) -> DataFrame:
+    """``(node, slice)``: pairs of slices, as one number, where a node may be similar to one not linked with it.
+
+    ``members(node, size, registers, bands, slices, component, main)``.
+    """
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        regs = np.frombuffer(b"".join(rows.registers), np.uint16).reshape(-1, REGISTERS)
+        sizes, component, own = (rows[c].to_numpy() for c in ("size", "component", "slice"))
+        here = (rows.block == rows.low).to_numpy()
+        others = np.flatnonzero((rows.block == rows.high).to_numpy())
+        slices = int(rows.slices.iloc[0])
+        met = np.zeros((len(rows), slices), bool)
+        for i in np.flatnonzero(here):
+            low, high = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
+            among = others[(component[others] != component[i]) & (100 * low >= similarity * high)]
+            near = among[estimate(regs[i], regs[among]) >= similarity / 100 - MARGIN]
+            met[i, own[near]] = True
+            met[near, own[i]] = True
+        i, other = np.nonzero(met)
+        pair = np.minimum(own[i], other).astype(np.int64) * slices + np.maximum(own[i], other)
+        return pd.DataFrame({"node": rows.node.to_numpy()[i], "slice": pair})
+
+    kept = members.select("node", "size", "registers", "slices", "component", _own_slice().alias("slice"))
+    return _blocks(members).join(kept, "node").groupBy("band", "low", "high") \
+        .applyInPandas(meet, "node long, slice long").distinct()
+
+
+def _across_slices(texts: DataFrame, sketched: DataFrame, links: DataFrame, words: int, similarity: int) -> DataFrame:
+    """``links`` and those between nodes in different slices of a group."""
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        return pd.Series([registers(shingles(t, words)).tobytes() for t in texts])
+
+    bands = sketched.groupBy("node").agg(F.first("bands").alias("bands"), F.first("n_shingles").alias("size"))
+    cut = materialize(texts.select("node", "degree", "slices", "hub", packed("text").alias("registers"))
+                      .join(bands, "node"), "cut")
+    for heads_only in (True, False):
+        roots = connected_components(links)
+        hubs = roots.select(F.col("node").alias("hub"), F.col("component").alias("main"))
+        members = cut.join(roots, "node", "left").join(hubs, "hub", "left") \
+            .withColumn("component", F.coalesce("component", "node")).withColumn("main", F.coalesce("main", "hub"))
+        if heads_only:
+            members = members.join(members.groupBy("component").agg(F.max_by("node", "degree").alias("node")),
+                                   ["component", "node"])
+        met = materialize(_meetings(materialize(members, "members"), similarity), "meetings")
+        more = _verified(texts.join(met, "node"), words, similarity)
+        links = links.unionByName(materialize(more, "links"))
+    return links
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -180,13 +263,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int = SIMIL
     chosen = sketched.groupBy("node").agg(F.min(F.struct("__id", "__hash")).alias("d")).join(found, "node") \
         .select("d.*", "node", "group", "degree", "slices", "hub")
     texts = with_key(docs.select("doc_id", "text")).join(chosen, ["__id", "__hash"])
-    links = materialize(_verified(_sliced(texts, "node = hub"), words, similarity), "links")
-    roots = connected_components(links)
+    links = materialize(_verified(_sliced(texts), words, similarity), "links")
     if not found.where("slices > 1").isEmpty():
-        hubs = roots.select(F.col("node").alias("hub"), F.col("component").alias("main"))
-        loose = texts.where("slices > 1").join(roots, "node", "left").join(hubs, "hub", "left")
-        more = _verified(_sliced(loose, "component is null or main is null or component != main"), words, similarity)
-        roots = connected_components(links.unionByName(materialize(more, "links")))
+        links = _across_slices(texts.where("slices > 1"), sketched, links, words, similarity)
+    roots = connected_components(links)
     named = sketched.drop("bands").join(roots, "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

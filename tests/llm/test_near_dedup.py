@@ -63,6 +63,25 @@ def test_components_match_all_pairs(spark, monkeypatch, slice_shingles):
     assert found(spark.createDataFrame(docs, "doc_id long, text string"), 3, 85) == components(docs, 3, 85)
 
 
+def test_a_family_without_links_is_verified_in_small_parts(spark, monkeypatch):
+    """Made-up pages of one template: half the words in common, so many candidates and next to no links."""
+    rng = np.random.default_rng(6)
+    frame = " ".join(f"frame{i}" for i in range(60))
+    docs = [(i, frame + " " + " ".join(f"x{k}" for k in rng.integers(0, 10 ** 6, 30))) for i in range(200)]
+    docs += [(200 + i, docs[i][1] + " more") for i in range(0, 200, 20)]
+    monkeypatch.setattr(nd, "SLICE_SHINGLES", 2000)
+    monkeypatch.setattr(nd, "BLOCK_NODES", 15, raising=False)
+    verified, parts = nd._verified, []
+
+    def watched(texts, words, similarity):
+        parts.extend(r["count"] for r in texts.groupBy("group", "slice").count().collect())
+        return verified(texts, words, similarity)
+
+    monkeypatch.setattr(nd, "_verified", watched)
+    assert found(spark.createDataFrame(docs, "doc_id long, text string"), 3, 85) == components(docs, 3, 85)
+    assert len(parts) > 5 and max(parts) < 70
+
+
 def test_landed_documents(landed):
     docs = [(r.doc_id, r.text) for r in landed.collect()]
     assert found(landed, 3, 85) == components(docs, 3, 85)
