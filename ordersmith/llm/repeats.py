@@ -24,11 +24,11 @@ null id counts as smaller than all others.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,8 +157,14 @@ def smallest_owner(strings: list[bytes], owners: np.ndarray) -> list[np.ndarray]
 
 
 def _checks(raw: bytes, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    return np.fromiter((zlib.crc32(raw[b:e]) for b, e in zip(begin.tolist(), end.tolist(), strict=True)), np.uint32,
-                       len(begin))
+    """One 64-bit name for the content of each stretch, and so for its anchor too."""
+    return np.fromiter((xxhash.xxh3_64_intdigest(raw[b:e]) for b, e in zip(begin.tolist(), end.tolist(), strict=True)),
+                       np.uint64, len(begin))
+
+
+def _short(anchors: np.ndarray) -> np.ndarray:
+    """Anchors in 32 bits; where two clash, their stretches are sorted together, which changes no result."""
+    return (anchors * _MIX >> np.uint64(32)).astype(np.uint32)
 
 
 def _first_owners(ids: np.ndarray, anchors: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -194,27 +200,22 @@ def _anchor_parts(keyed: DataFrame, parts: int) -> DataFrame:
             cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
             for own in np.split(order, cuts[1:]) if len(order) else []:
                 yield pd.DataFrame({"part": [part[own[0]] // 2], "settled": [settled[own[0]]],
-                                    "ids": [ids[own].tobytes()], "anchors": [anchors[own].tobytes()],
+                                    "ids": [ids[own].tobytes()], "anchors": [_short(anchors[own]).tobytes()],
                                     "checks": [checks[own].tobytes()]})
     return keyed.select("__id", "text").mapInPandas(
         run, "part long, settled boolean, ids binary, anchors binary, checks binary")
 
 
-def _labels(anchors: np.ndarray, checks: np.ndarray) -> np.ndarray:
-    """One 64-bit name for each anchor and content of its stretch."""
-    return anchors ^ (checks.astype(np.uint64) * _MIX)
-
-
 def _compare_anchors(rows: pd.DataFrame) -> pd.DataFrame:
     """Stretches that are ``copied``, as a smaller document has them too, and others to look into.
 
     Of equal stretches only the smallest document's can be open, so copies are never sorted.
     """
     def unpack(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return (np.frombuffer(b"".join(rows.ids), np.int64), np.frombuffer(b"".join(rows.anchors), np.uint64),
-                np.frombuffer(b"".join(rows.checks), np.uint32))
+        return (np.frombuffer(b"".join(rows.ids), np.int64), np.frombuffer(b"".join(rows.anchors), np.uint32),
+                np.frombuffer(b"".join(rows.checks), np.uint64))
 
-    copies, copy_anchors, copy_checks = unpack(rows[rows.settled])
+    copies, _, copy_checks = unpack(rows[rows.settled])
     ids, anchors, checks = unpack(rows[~rows.settled])
     order, first = _first_owners(ids, anchors, checks)
     ids, anchors, checks = ids[order], anchors[order], checks[order]
@@ -228,7 +229,7 @@ def _compare_anchors(rows: pd.DataFrame) -> pd.DataFrame:
         mixed = np.repeat(several & (np.add.reduceat(differs, starts, dtype=np.int64) > 1),
                           np.diff(np.r_[starts, len(ids)]))
     told = np.flatnonzero(copied | mixed)
-    labels = np.r_[_labels(copy_anchors, copy_checks), _labels(anchors[told], checks[told])].view(np.int64)
+    labels = np.r_[copy_checks, checks[told]].view(np.int64)
     return pd.DataFrame({"__id": np.r_[copies, ids[told]], "label": labels,
                          "copied": np.r_[np.ones(len(copies), bool), copied[told]]})
 
@@ -248,7 +249,7 @@ def _look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for r in rows.to_dict("records"):
             raw = (r["text"] or "").encode()
             key, begin, end = stretches(raw)
-            label = _labels(key, _checks(raw, begin, end)).view(np.int64)
+            label = _checks(raw, begin, end).view(np.int64)
             copied = np.isin(label, np.asarray(r["copied"], np.int64))
             out += [(r["__id"], r["__hash"], b, e, None, None) for b, e in _ranges(begin[copied], end[copied])]
             for i in np.flatnonzero(np.isin(label, np.asarray(r["open"], np.int64))):

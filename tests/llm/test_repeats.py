@@ -1,6 +1,7 @@
 """Suffix order against sorting; removed bytes against a dictionary of all strings."""
 
 import random
+import zlib
 
 from ordersmith.llm import repeats
 from tests.llm import brute
@@ -52,6 +53,18 @@ def test_same_as_a_dictionary_of_strings(spark, landed, monkeypatch):
     assert found(landed) == removed(docs)
 
 
+def test_stretches_with_equal_checksums_are_not_copies(spark):
+    """Made-up texts that share a passage and go on with different letters of one CRC32."""
+    rng, seen, docs = random.Random(7), {}, []
+    while len(docs) < 60:
+        tail = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8))
+        other = seen.setdefault(zlib.crc32(tail.encode()), tail)
+        if other != tail:
+            passage = "".join(rng.choices("ABCDEFGH ", k=60))
+            docs += [(len(docs), passage + other + "." * 9), (len(docs) + 1, passage + tail + "." * 9)]
+    assert found(spark.createDataFrame(docs, "doc_id long, text string")) == removed(docs)
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert repeats.repeats_digest(odd_docs).count() == odd_docs.count()
     assert repeats.repeats_digest(no_docs).count() == 0
