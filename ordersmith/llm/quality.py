@@ -6,7 +6,8 @@ a fresh dictionary; the difference of the two sizes, relative to the text, says
 which kind it resembles.  A logistic curve fitted on other labelled texts turns
 the difference, and how far the text compresses at all, into a probability.
 
-Fitting uses a bounded hash sample of labelled rows; every text is scored whole.
+Fitting uses a bounded hash sample of labelled rows of any length.  The curve's texts
+are measured whole where they lie, and every text is scored whole.
 Null and empty texts compress to nothing and get the score of an empty text.  A
 document labelled twice counts as good if any label says so.  Where labels name
 only one class every score is that class, and 1 where there are no labels.
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 
-#: Texts per class behind the dictionaries, and texts per class the curve is fitted on; longer texts are not sampled.
-DICTIONARY_TEXTS, CURVE_TEXTS, SAMPLE_CHARS = 2000, 3000, 20_000
+#: Texts per class behind the dictionaries, and texts per class the curve is fitted on.
+DICTIONARY_TEXTS, CURVE_TEXTS = 2000, 3000
+#: A dictionary holds far less than a long text, so it learns from one passage of each.
+PASSAGE_CHARS = 20_000
 DICTIONARY_BYTES = 112_640
 PIECE_BYTES = 16_384
 LEVEL = 3
@@ -79,23 +82,31 @@ def fit(docs: DataFrame, marks: DataFrame) -> Callable[[list[bytes]], np.ndarray
     wanted = DICTIONARY_TEXTS + CURVE_TEXTS
     draw = F.pmod(F.xxhash64(F.lit(8), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.when(F.col("quality") == 1, wanted / counts[1]).otherwise(wanted / counts[0])
-    drawn = F.broadcast(marks.where(draw < share).select("doc_id", "quality"))
-    sample = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text").join(drawn, "doc_id") \
-        .select("quality", "text", F.xxhash64(F.lit(9), "doc_id").alias("turn")).toPandas()
-    sample = sample.sort_values(["turn", "text"])
-    sample["raw"] = [t.encode() for t in sample.text]
-    known, curve = {}, []
-    for label, rows in sample.groupby("quality"):
-        n = min(DICTIONARY_TEXTS, (len(rows) + 1) // 2)
-        known[label] = _dictionary(list(rows.raw[:n]))
-        rest = rows[n:] if len(rows) > n else rows
-        curve.append(rest.assign(weight=counts[label] / len(rest)))
-    if len(known) < 2:
+    drawn = F.broadcast(marks.where(draw < share).select("doc_id", "quality",
+                                                         F.xxhash64(F.lit(9), "doc_id").alias("turn")))
+    sample = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(drawn, "doc_id").drop("doc_id")
+    turns = {k: np.sort(own) for k, own in sample.select("quality", "turn").toPandas().groupby("quality").turn}
+    if len(turns) < 2:
         return lambda batch: np.full(len(batch), counts[1] / (counts[0] + counts[1]))
-    curve = pd.concat(curve)
-    mean, scale, w = _fit_curve(measures(list(curve.raw), known[1], known[0]), curve.quality.to_numpy(float),
-                                curve.weight.to_numpy(float))
-    good, bad = (known[k].as_bytes() for k in (1, 0))
+    last = {k: int(own[min(DICTIONARY_TEXTS, (len(own) + 1) // 2) - 1]) for k, own in turns.items()}
+    first = F.col("turn") <= F.when(F.col("quality") == 1, last[1]).otherwise(last[0])
+    start = F.pmod("turn", F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    passages = sample.where(first).select("quality", "turn", F.substr("text", start, F.lit(PASSAGE_CHARS)).alias("text"))
+    known = {k: _dictionary([t.encode() for t in rows.text]).as_bytes()
+             for k, rows in passages.toPandas().sort_values(["turn", "text"]).groupby("quality")}
+    good, bad = known[1], known[0]
+
+    @F.pandas_udf("array<double>")
+    def measured(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(list(measures([t.encode() for t in texts], zstd.ZstdCompressionDict(good),
+                                          zstd.ZstdCompressionDict(bad))), dtype=object)
+
+    whole = [k for k, own in turns.items() if own[-1] <= last[k]]  # classes too small to set texts aside
+    curve = sample.where(~first | F.col("quality").isin(whole)).select("quality", "turn", measured("text").alias("x")) \
+        .toPandas().sort_values("turn")
+    weight = curve.quality.map(counts) / curve.groupby("quality").quality.transform("size")
+    mean, scale, w = _fit_curve(np.array(curve.x.tolist()), curve.quality.to_numpy(float), weight.to_numpy(float))
 
     def score(batch: list[bytes]) -> np.ndarray:
         x = measures(batch, zstd.ZstdCompressionDict(good), zstd.ZstdCompressionDict(bad))

@@ -24,3 +24,14 @@ def test_odd_rows_are_scored(spark, odd_docs, no_docs):
     kept = quality.keep_good(odd_docs, labels.where("quality = 1"))
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
     assert quality.keep_good(odd_docs, labels.limit(0)).count() == odd_docs.count()
+
+
+def test_long_texts_are_learned_from(spark):
+    """Made-up texts: the good ones are all long."""
+    docs = spark.createDataFrame(
+        [(i, " ".join(f"fine{(i * k) % 97} prose" for k in range(3000))) for i in range(1, 13)]
+        + [(i, " ".join(f"buy{(i * k) % 89} now!!" for k in range(50))) for i in range(13, 40)],
+        "doc_id long, text string")
+    marks = docs.select("doc_id", (docs.doc_id < 13).cast("int").alias("quality"))
+    got = docs.select("doc_id", quality.score_column(quality.fit(docs, marks))("text").alias("s")).toPandas()
+    assert got[got.doc_id < 13].s.min() > 0.5 > got[got.doc_id >= 13].s.max()
