@@ -7,7 +7,8 @@ forward pass over its characters gives in one sweep; a text's is the product
 over its words.  Words are runs of letters in lower case; a run of more than
 ``MAX_RUN`` letters is scored in parts of that length.
 
-Fitting uses a bounded hash sample per language; every text is scored whole.
+Fitting uses a bounded hash sample of texts per language, whatever their length, whose
+words are counted where they lie; every text is scored whole.
 A null text, or one without a letter, is ``und`` with score 0, as is every text
 when nothing can be learned.
 """
@@ -28,8 +29,8 @@ from ..sources.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
 MAX_RUN, MAX_PIECE = 24, 8
-#: Texts per language the probabilities are fitted on; longer texts are not sampled.
-SAMPLE_TEXTS, SAMPLE_CHARS = 800, 20_000
+#: Texts per language the probabilities are fitted on.
+SAMPLE_TEXTS = 800
 EM_ROUNDS = 4
 SMOOTHING = 0.05
 #: Probability of a letter the vocabulary lacks.
@@ -121,6 +122,14 @@ def runs(text: str | None) -> list[str]:
     return _RUN.findall(text.lower()) if text else []
 
 
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``(lang, word, n)`` of each batch of ``(lang, text)``."""
+    for rows in batches:
+        for lang, texts in rows.groupby("lang").text:
+            if found := Counter(word for text in texts for word in runs(text)):
+                yield pd.DataFrame({"lang": lang, "word": list(found), "n": list(found.values())})
+
+
 def fit_language(lattice: Lattice, counts: Counter) -> np.ndarray:
     """Piece probabilities (entry 0: no piece, last: unknown letter) from word counts."""
     size = len(lattice.keys)
@@ -195,11 +204,11 @@ def fit(docs: DataFrame, vocabulary: str) -> Identifier:
     share = F.element_at(F.create_map(*[F.lit(x) for k in languages for x in (k, SAMPLE_TEXTS / counts[k])]),
                          F.col("lang"))
     draw = F.pmod(F.xxhash64(F.lit(6), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = known.where((draw < share) & (F.length("text") <= SAMPLE_CHARS)).select("lang", "text").toPandas()
-    words = {k: Counter() for k in languages}
-    for lang, text in zip(sample.lang, sample.text, strict=True):
-        words[lang].update(runs(text))
-    languages = [k for k in languages if words[k]]
+    counted = known.where(draw < share).select("lang", "text") \
+        .mapInPandas(_count_words, "lang string, word string, n long") \
+        .groupBy("lang", "word").agg(F.sum("n").alias("n")).toPandas().sort_values(["lang", "word"])
+    words = {k: Counter(dict(zip(rows.word, rows.n, strict=True))) for k, rows in counted.groupby("lang")}
+    languages = [k for k in languages if k in words]
     if not languages:
         return Identifier(pieces, [], np.zeros((len(pieces) + 2, 0)), np.zeros(0))
     lattice = Lattice(pieces)

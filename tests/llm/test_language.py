@@ -65,3 +65,12 @@ def test_odd_rows(odd_docs, no_docs):
     assert (out[out.doc_id == 7].lang_pred == "de").all()
     nothing = language.identify(odd_docs, language.fit(no_docs, path)).toPandas()
     assert set(nothing.lang_pred) == {"und"}
+
+
+def test_a_language_of_long_texts_only_is_learned(spark):
+    """Made-up texts: French occurs in one long text only."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], language.VOCABULARY)
+    docs = spark.createDataFrame([(1, "the house and the garden", "en"), (2, "la maison et le jardin " * 1000, "fr")],
+                                 "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language.identify(docs, language.fit(docs, path)).collect()}
+    assert got == {1: "en", 2: "fr"}
