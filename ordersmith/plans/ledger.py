@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.logs import (ORDER_MARKER, decode_text, error_log_path, extract_order_no, first_path_part,
                               is_success_log, success_log_date)
 from ..functions.text import strip
-from ..operators.containment import contains_pairs
+from ..operators.containment import search_texts
 from ..session import work_path
 from ..sources import logs as log_sources
 from ..sources.tables import read_table
@@ -87,7 +87,7 @@ def find_in_logs(logs: DataFrame, needles: DataFrame) -> DataFrame:
     list or ``Not found.``.
     """
     distinct = needles.select("needle").distinct().withColumn("__probe", strip("needle"))
-    matched = contains_pairs(success_logs(logs), "text", ["path"], distinct, "__probe")
+    matched = search_texts(success_logs(logs), "text", ["path"], distinct, "__probe")
     hits = matched.groupBy("__probe").agg(
         F.array_join(F.array_sort(F.collect_list("path")), ", ").alias("hits"),
         F.count("*").cast("int").alias("n_files"))

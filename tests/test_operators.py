@@ -7,7 +7,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from ordersmith.operators.components import connected_components
-from ordersmith.operators.containment import contains_join, contains_pairs
+from ordersmith.operators.containment import contains_join, contains_pairs, search_texts
 from ordersmith.operators.merge import merge_by_key, read_latest
 from ordersmith.operators.ordering import global_row_number
 from ordersmith.operators.quantiles import exact_median
@@ -133,6 +133,10 @@ def test_contains_pairs_match_brute_force(spark):
     brute = {(i, n) for i, t in texts for n in needles if t and n in t}
     got = {(r.id, r.n) for r in contains_pairs(tdf, "txt", ["id"], ndf, "n").collect()}
     assert got == brute
+    for block in (10, 1_000_000):
+        found = [(r.id, r.n) for r in search_texts(tdf, "txt", ["id"], ndf, "n", block_chars=block).collect()]
+        assert sorted(found) == sorted(brute)
+    assert search_texts(tdf, "txt", ["id"], ndf.limit(0), "n").count() == 0
 
 
 def test_long_chain_is_one_component(spark):
