@@ -16,12 +16,12 @@ from ..operators.dedupe import latest_per_key
 from ..operators.ordering import global_row_number
 from ..schemas import AMOUNT, DRY_TYPE, FROZEN_TYPE, MONEY, PO_LINE_COLUMNS, PO_LINE_SCHEMA
 from ..session import work_path
-from ..sources.sinks import (archive_batch, archive_range, read_batch, read_or_empty, read_range, write_batch,
-                             write_flat_file)
+from ..sources.sinks import archive_batch, archive_range, read_batch, read_range, write_flat_file, write_outcomes
 from ..sources.tables import read_table
 from .intake import (DEFAULT_RUN_DATE, DEFAULT_SUPPLIER, GRID_CELL_REJECTS_SQL, PACKED_PO_REJECTS_SQL, _ledger, first_sheet,
-                     grid_cell_rejects, grid_line_detail, grid_lines_sql, packed_line_detail, packed_lines, packed_lines_sql,
-                     packed_po_rejects, packed_submissions, parse_packed, profile_table, to_layout, with_profile)
+                     grid_cell_rejects, grid_cells, grid_lines, grid_lines_sql, loaded_by_submission, packed_line_detail,
+                     packed_lines, packed_lines_sql, packed_po_rejects, packed_submissions, parse_packed, profile_table,
+                     to_layout, with_profile)
 from .ledger import first_loaded
 
 EXPORT_COLUMNS = ["po_no", "line_no", "seq", "delivery_date_required", "order_date", "purchase_order_date",
@@ -57,31 +57,23 @@ def export_rows(lines: DataFrame) -> DataFrame:
 # Multi-feed
 
 
-#: Profiles assigned, in sheet-name order, to the first sheets when no map is given.
-DEFAULT_PROFILE_ORDER = ("narrow", "by_name", "legacy", "fixed_price")
+#: The batch over all feeds: ``line_ref`` is the line number of a packed line, the header of a grid cell.
+MULTI_FEED_COLUMNS = [*[c for c in PO_LINE_COLUMNS if c != "line_no"], "feed", "line_ref"]
+FEED_REJECT_COLUMNS = ["feed", "submission_id", "sheet", "source_header", "value", "reason"]
 
 
-def default_sheet_profiles(forms: DataFrame) -> dict[str, str]:
-    """Sheet -> profile: the first sheets by name get the non-standard profiles in turn.
-
-    Only the distinct sheet names reach the driver: a catalog with one entry
-    per customer form.
-    """
-    names = sorted(r[0] for r in forms.select("sheet").distinct().collect())
-    return {n: p for n, p in zip(names, DEFAULT_PROFILE_ORDER)}
-
-
-def multi_feed_lines(packed_forms: DataFrame, grid_forms: DataFrame, ledger: DataFrame | None,
-                     profiles_by_sheet: DataFrame, run_date, supplier: str) -> DataFrame:
-    """Every packed sheet under its own profile plus the grid feed, as one batch."""
-    packed = packed_line_detail(packed_forms, ledger, run_date=run_date, supplier=supplier,
-                                profiles_by_sheet=profiles_by_sheet)
-    p = packed.select(*[c for c in PO_LINE_COLUMNS if c != "line_no"], F.col("profile").alias("feed"),
-                      F.col("line_no").cast("string").alias("line_ref"))
-    g = grid_line_detail(grid_forms, ledger, supplier).select(
-        *[c for c in PO_LINE_COLUMNS if c not in ("line_no", "type")], F.col("order_type").alias("type"),
-        F.lit("grid").alias("feed"), F.col("source_header").alias("line_ref"))
-    return p.unionByName(g)
+def multi_feed_rows(packed_forms: DataFrame, grid_forms: DataFrame, ledger: DataFrame | None,
+                    profiles_by_sheet: DataFrame, run_date, supplier: str) -> DataFrame:
+    """Every packed sheet under its own profile plus the grid feed: lines and rejects, told apart by ``outcome``."""
+    loaded = loaded_by_submission(ledger)
+    parsed = parse_packed(with_profile(latest_per_key(packed_forms), profiles_by_sheet=profiles_by_sheet))
+    packed = packed_lines(parsed, loaded, run_date, supplier, with_rejects=True).withColumns({
+        "feed": F.col("profile"), "line_ref": F.col("line_no").cast("string"),
+        "source_header": F.lit(None).cast("string"), "value": F.lit(None).cast("string")})
+    grid = grid_lines(grid_cells(latest_per_key(grid_forms)), loaded, supplier, with_rejects=True).withColumns({
+        "feed": F.lit("grid"), "line_ref": F.col("source_header"), "type": F.col("order_type")})
+    columns = [*dict.fromkeys([*MULTI_FEED_COLUMNS, *FEED_REJECT_COLUMNS]), "outcome"]
+    return packed.select(*columns).unionByName(grid.select(*columns))
 
 
 def feed_rejects(packed_forms: DataFrame, grid_forms: DataFrame, profiles_by_sheet: DataFrame) -> DataFrame:
@@ -177,10 +169,10 @@ def export_po_batch(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DAT
     """
     out_dir = out_dir or work_path(spark, "export")
     ledger = _ledger(spark, data_dir, ledger_path)
-    lines = packed_line_detail(read_table(spark, data_dir, "po_forms"), ledger, run_date=run_date,
-                               supplier=supplier)
+    parsed = parse_packed(with_profile(latest_per_key(read_table(spark, data_dir, "po_forms")), P.STANDARD))
+    lines = write_outcomes(packed_lines(parsed, loaded_by_submission(ledger), run_date, supplier, with_rejects=True),
+                           f"{out_dir}/parsed")
     rows = export_rows(lines)
-    write_batch(packed_po_rejects(spark, data_dir), f"{out_dir}/rejects", skip_empty=False)
     write_flat_file(rows.orderBy("seq").select(*FILE_COLUMNS), f"{out_dir}/po_batch")
     return rows.select(*EXPORT_COLUMNS)
 
@@ -225,28 +217,22 @@ def multi_feed_po_lines(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN
                         ledger_path: str | None = None) -> DataFrame:
     """One batch over every feed: packed sheets under their profiles plus the grid feed.
 
-    What it leaves out as unreadable is written to ``<out_dir>/rejects``.
+    ``sheet_profiles`` maps sheet names to profile names; other sheets are standard.  What the batch leaves out as
+    unreadable is quarantined under ``out_dir``; :func:`multi_feed_rejects` gives the same rows.
     """
-    out_dir = out_dir or work_path(spark, "multi_feed")
-    packed_forms = read_table(spark, data_dir, "po_forms")
-    if sheet_profiles is None:
-        sheet_profiles = default_sheet_profiles(packed_forms)
-    ledger = _ledger(spark, data_dir, ledger_path)
-    grid_forms, profiles = read_table(spark, data_dir, "grid_forms"), profile_table(spark, sheet_profiles)
-    write_batch(feed_rejects(packed_forms, grid_forms, profiles), f"{out_dir}/rejects", skip_empty=False)
-    lines = multi_feed_lines(packed_forms, grid_forms, ledger, profiles, run_date, supplier).persist()
-    written = write_batch(lines, f"{out_dir}/lines")
-    schema = lines.schema
-    lines.unpersist()
-    return read_or_empty(spark, f"{out_dir}/lines", written, schema)
+    rows = multi_feed_rows(read_table(spark, data_dir, "po_forms"), read_table(spark, data_dir, "grid_forms"),
+                           _ledger(spark, data_dir, ledger_path), profile_table(spark, sheet_profiles or {}),
+                           run_date, supplier)
+    return write_outcomes(rows, out_dir or work_path(spark, "multi_feed")).select(*MULTI_FEED_COLUMNS)
 
 
 def multi_feed_rejects(spark: SparkSession, data_dir: str, sheet_profiles: dict[str, str] | None = None,
                        out_dir: str | None = None) -> DataFrame:
-    """The quarantine written beside the multi-feed batch; without a map every sheet is standard."""
-    out_dir = out_dir or work_path(spark, "multi_feed")
-    multi_feed_po_lines(spark, data_dir, sheet_profiles=sheet_profiles or {}, out_dir=out_dir)
-    return spark.read.parquet(f"{out_dir}/rejects")
+    """What the batch over every feed leaves out as unreadable, written under ``out_dir``."""
+    out_dir = out_dir or work_path(spark, "multi_feed_rejects")
+    feed_rejects(read_table(spark, data_dir, "po_forms"), read_table(spark, data_dir, "grid_forms"),
+                 profile_table(spark, sheet_profiles or {})).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def prototype_po_lines(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
@@ -284,21 +270,17 @@ ARCHIVE_PO_BATCH_SQL = ("WITH pl AS (" + packed_lines_sql() + ")\n"
                         + f"SELECT *, DATE '{DEFAULT_RUN_DATE}' AS run_date FROM pl")
 
 
-def _sheet_at(k: int) -> str:
-    return f"(SELECT sheet FROM (SELECT DISTINCT sheet FROM po_forms) ORDER BY sheet LIMIT 1 OFFSET {k})"
-
-
-def _multi_feed_sql() -> str:
-    mapped = {name: _sheet_at(i) for i, name in enumerate(DEFAULT_PROFILE_ORDER)}
-    all_mapped = "(" + " UNION ALL ".join(f"SELECT {v} AS s" for v in mapped.values()) + ")"
+def multi_feed_sql(sheet_profiles: dict[str, str]) -> str:
+    """The batch over every feed for a map from sheet to profile name."""
+    named = ", ".join("'" + sheet.replace("'", "''") + "'" for sheet in sheet_profiles)
     cols = ", ".join(c for c in PO_LINE_COLUMNS if c != "line_no")
-    parts = [f"SELECT {cols}, 'standard' AS feed, line_no::VARCHAR AS line_ref FROM ("
-             + packed_lines_sql(sheet_filter=f"j.sheet NOT IN (SELECT s FROM {all_mapped} WHERE s IS NOT NULL)")
-             + ")"]
-    for name, sheet in mapped.items():
+    others = packed_lines_sql(sheet_filter=f"j.sheet NOT IN ({named})" if named else "TRUE")
+    parts = [f"SELECT {cols}, 'standard' AS feed, line_no::VARCHAR AS line_ref FROM ({others})"]
+    for sheet, name in sheet_profiles.items():
         p = P.PROFILES[name]
+        quoted = sheet.replace("'", "''")
         sql = packed_lines_sql(prefixes=p.prefixes, test_on=p.test_on, code_mode=p.code_mode,
-                               fixed_price=p.fixed_price, sheet_filter=f"j.sheet = {sheet}")
+                               fixed_price=p.fixed_price, sheet_filter=f"j.sheet = '{quoted}'")
         parts.append(f"SELECT {cols}, '{name}' AS feed, line_no::VARCHAR AS line_ref FROM ({sql})")
     grid_cols = ", ".join(c for c in PO_LINE_COLUMNS if c not in ("line_no", "type"))
     parts.append(f"SELECT {grid_cols}, order_type AS type, 'grid' AS feed, source_header AS line_ref FROM ("
@@ -306,7 +288,7 @@ def _multi_feed_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-MULTI_FEED_PO_LINES_SQL = _multi_feed_sql()
+MULTI_FEED_PO_LINES_SQL = multi_feed_sql({})
 
 MULTI_FEED_REJECTS_SQL = f"""
 SELECT 'standard' AS feed, submission_id, sheet, NULL AS source_header, NULL AS value, reason FROM ({PACKED_PO_REJECTS_SQL})

@@ -25,10 +25,9 @@ from ..functions.forms import (merge_outlet_cells, packed_fragment, parse_grid_h
                                parse_outlet_lenient, resolve_price, resolve_uom)
 from ..functions.text import is_number, parse_date, parse_day, split_literal, starts_with_any, strip
 from ..operators.dedupe import earliest_per_key, latest_per_key
-from ..schemas import (AMOUNT, DRY_TYPE, FROZEN_TYPE, GRID_LINE_COLUMNS, GRID_LINE_SCHEMA, MONEY,
-                       PO_LINE_COLUMNS, PO_LINE_SCHEMA)
+from ..schemas import (AMOUNT, DRY_TYPE, FROZEN_TYPE, GRID_LINE_COLUMNS, MONEY, PO_LINE_COLUMNS)
 from ..session import work_path
-from ..sources.sinks import read_or_empty, write_batch
+from ..sources.sinks import LINES, REJECTS, write_outcomes
 from ..sources.tables import read_table
 from .ledger import LEDGER_MENTIONS_CTE, SQL_WS, build_ledger, persist_ledger
 
@@ -149,9 +148,18 @@ def packed_rejects(parsed: DataFrame) -> DataFrame:
 
 
 def packed_lines(parsed: DataFrame, loaded: DataFrame | None, run_date, supplier: str,
-                 keep: Sequence[str] = ()) -> DataFrame:
-    """Good parsed fragments -> PO lines (layout + context columns and ``keep``), ledger POs removed."""
-    lines = parsed.where(F.col("reason").isNull() & F.col("it.has_quantity"))
+                 keep: Sequence[str] = (), with_rejects: bool = False) -> DataFrame:
+    """Good parsed fragments -> PO lines (layout + context columns and ``keep``), ledger POs removed.
+
+    ``with_rejects`` adds one row per rejected submission, so that one write serves both;
+    ``outcome`` and ``reason`` tell them apart.
+    """
+    rejected = F.col("reason").isNotNull()
+    wanted = ~rejected & F.col("it.has_quantity")
+    if with_rejects:
+        parsed = parsed.withColumn("outcome", F.when(rejected, REJECTS).otherwise(LINES))
+        wanted, keep = wanted | (rejected & F.col("__first")), [*keep, "outcome", "reason"]
+    lines = parsed.where(wanted)
     if loaded is not None:
         lines = lines.join(loaded, "submission_id", "left")
     else:
@@ -171,7 +179,7 @@ def packed_lines(parsed: DataFrame, loaded: DataFrame | None, run_date, supplier
         "__price": price.cast(MONEY),
         "__qty": quantity.cast(MONEY),
     })
-    lines = lines.where(~F.coalesce(F.array_contains("__loaded", F.col("po_no")), F.lit(False)))
+    lines = lines.where(rejected | ~F.coalesce(F.array_contains("__loaded", F.col("po_no")), F.lit(False)))
     amount = (F.col("__price") * F.col("__qty")).cast(AMOUNT)
     return lines.select(
         "po_no",
@@ -242,9 +250,17 @@ def grid_cells(forms: DataFrame) -> DataFrame:
     return cells.withColumn("__is_number", is_number("cell.value"))
 
 
-def grid_lines(cells: DataFrame, loaded: DataFrame | None, supplier: str) -> DataFrame:
-    """Numeric product cells -> grid PO lines (layout + context columns), ledger POs removed."""
-    good = cells.where(F.col("__is_number"))
+def grid_lines(cells: DataFrame, loaded: DataFrame | None, supplier: str, with_rejects: bool = False) -> DataFrame:
+    """Numeric product cells -> grid PO lines (layout + context columns), ledger POs removed.
+
+    ``with_rejects`` adds the other cells, told apart by ``outcome``, with their ``value`` and ``reason``.
+    """
+    rejected = ~F.col("__is_number")
+    keep = []
+    if with_rejects:
+        keep = [F.when(rejected, REJECTS).otherwise(LINES).alias("outcome"), F.col("cell.value").alias("value"),
+                F.when(rejected, "bad_quantity").alias("reason")]
+    good = cells if with_rejects else cells.where(F.col("__is_number"))
     if loaded is not None:
         good = good.join(loaded, "submission_id", "left")
     else:
@@ -254,7 +270,7 @@ def grid_lines(cells: DataFrame, loaded: DataFrame | None, supplier: str) -> Dat
     uom = resolve_uom("h.variant", "h.unit")
     good = good.withColumn("uom", uom)
     price = resolve_price("uom", "h.each_price", "h.carton_price")
-    raw_qty = strip("cell.value").cast(MONEY)
+    raw_qty = F.when(F.col("__is_number"), strip("cell.value").cast(MONEY))
     frozen = starts_with_any("h.code", P.GRID_PREFIXES)
     good = good.withColumns({
         "po_no": F.concat("submission_id", F.when(frozen, F.lit("-F")).otherwise(F.lit("-D"))),
@@ -262,7 +278,7 @@ def grid_lines(cells: DataFrame, loaded: DataFrame | None, supplier: str) -> Dat
         "__price": price,
         "__raw_qty": raw_qty,
     })
-    good = good.where(~F.coalesce(F.array_contains("__loaded", F.col("po_no")), F.lit(False)))
+    good = good.where(rejected | ~F.coalesce(F.array_contains("__loaded", F.col("po_no")), F.lit(False)))
     qty = F.col("__raw_qty").cast("bigint").cast(MONEY)
     amount = (F.col("__price") * F.col("__raw_qty")).cast(AMOUNT)
     order_day = parse_day("submission_date", GRID_SUBMISSION_FORMATS)
@@ -291,6 +307,7 @@ def grid_lines(cells: DataFrame, loaded: DataFrame | None, supplier: str) -> Dat
         F.col("bill_to").cast("bigint"),
         "order_type",
         "submission_id", "sheet", "landed_at", "submission_date",
+        *keep,
     )
 
 
@@ -346,7 +363,7 @@ def run_packed_intake(spark: SparkSession, data_dir: str, profile: P.FeedProfile
                       run_date=DEFAULT_RUN_DATE, supplier: str = DEFAULT_SUPPLIER,
                       out_dir: str | None = None, profiles_by_sheet: DataFrame | None = None,
                       ledger_path: str | None = None) -> DataFrame:
-    """Packed intake with side outputs: writes ``<out>/rejects`` and ``<out>/lines``.
+    """Packed intake: writes the lines and the quarantined submissions under ``out_dir``, each form parsed once.
 
     The lines replace the previous batch only when some line remains; the
     result is the batch as written (or an empty frame).
@@ -354,15 +371,9 @@ def run_packed_intake(spark: SparkSession, data_dir: str, profile: P.FeedProfile
     out_dir = out_dir or work_path(spark, f"packed-{(profile or P.STANDARD).name}")
     ledger = _ledger(spark, data_dir, ledger_path)
     latest = latest_per_key(_forms(spark, data_dir))
-    parsed = parse_packed(with_profile(latest, profile, profiles_by_sheet)).persist()
-    try:
-        write_batch(packed_rejects(parsed), f"{out_dir}/rejects", skip_empty=False)
-        lines = to_layout(packed_lines(parsed, loaded_by_submission(ledger), run_date, supplier)).persist()
-        written = write_batch(lines, f"{out_dir}/lines")
-        lines.unpersist()
-    finally:
-        parsed.unpersist()
-    return read_or_empty(spark, f"{out_dir}/lines", written, PO_LINE_SCHEMA)
+    parsed = parse_packed(with_profile(latest, profile, profiles_by_sheet))
+    rows = packed_lines(parsed, loaded_by_submission(ledger), run_date, supplier, with_rejects=True)
+    return to_layout(write_outcomes(rows, out_dir))
 
 
 def packed_po_lines(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
@@ -419,15 +430,12 @@ def packed_po_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_po_lines(spark: SparkSession, data_dir: str, supplier: str = DEFAULT_SUPPLIER,
                   out_dir: str | None = None, ledger_path: str | None = None) -> DataFrame:
-    """New PO lines from grid forms; writes ``<out>/rejects`` (bad cells) and ``<out>/lines``."""
+    """New PO lines from grid forms; writes them and the quarantined cells under ``out_dir``."""
     out_dir = out_dir or work_path(spark, "grid")
     ledger = _ledger(spark, data_dir, ledger_path)
     forms = _forms(spark, data_dir, "grid_forms")
-    write_batch(grid_cell_rejects(forms), f"{out_dir}/rejects", skip_empty=False)
-    lines = grid_line_detail(forms, ledger, supplier).select(*GRID_LINE_COLUMNS).persist()
-    written = write_batch(lines, f"{out_dir}/lines")
-    lines.unpersist()
-    return read_or_empty(spark, f"{out_dir}/lines", written, GRID_LINE_SCHEMA)
+    rows = grid_lines(grid_cells(latest_per_key(forms)), loaded_by_submission(ledger), supplier, with_rejects=True)
+    return write_outcomes(rows, out_dir).select(*GRID_LINE_COLUMNS)
 
 
 def grid_cell_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:

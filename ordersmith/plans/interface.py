@@ -3,9 +3,8 @@
 An interface document carries the customer's PO as free text (``PO <po>``,
 ``<po> / <label>``...), so a PO matches every document whose text contains it
 literally.  :func:`ordersmith.operators.containment.contains_join` turns that
-substring predicate into a broadcast test for small PO sets and into an
-equi-join on text fragments for large ones, never a nested loop over all
-pairs of large tables.
+substring predicate into an equi-join on text fragments, never a nested loop
+over all pairs of large tables.
 """
 
 from __future__ import annotations
@@ -77,9 +76,9 @@ def reconcile(runs: DataFrame, docs: DataFrame, messages: DataFrame, run_date) -
 
 def missing_in_erp(runs: DataFrame, docs: DataFrame) -> DataFrame:
     """POs the importer consumed that no interface document mentions."""
-    consumed = exported_pos(runs, consumed_only=True)
+    consumed = exported_pos(runs, consumed_only=True).where(F.col("po_no").isNotNull())
     per = consumed.groupBy("po_no").agg(F.min("run_date").alias("first_run_date"),
-                                         F.count("*").alias("n_batches"))
+                                         F.countDistinct("batch_id").alias("n_batches"))
     found = match_documents(per.select("po_no"), docs.select("doc_ref", "customer_po")).select("po_no")
     return per.join(found.distinct(), "po_no", "left_anti")
 
@@ -268,8 +267,9 @@ recon AS (
 RECONCILE_EXPORTED_POS_SQL = "WITH " + RECONCILE_CTE + "\nSELECT * FROM recon"
 
 EXPORTED_POS_MISSING_IN_ERP_SQL = """
-WITH c AS (SELECT unnest(po_nos) AS po_no, run_date FROM import_runs WHERE consumed),
-per AS (SELECT po_no, min(run_date) AS first_run_date, count(*) AS n_batches FROM c GROUP BY po_no)
+WITH c AS (SELECT unnest(po_nos) AS po_no, run_date, batch_id FROM import_runs WHERE consumed),
+per AS (SELECT po_no, min(run_date) AS first_run_date, count(DISTINCT batch_id) AS n_batches
+        FROM c WHERE po_no IS NOT NULL GROUP BY po_no)
 SELECT * FROM per p WHERE NOT EXISTS (SELECT 1 FROM iface_docs d WHERE contains(d.customer_po, p.po_no))"""
 
 INTERFACE_MESSAGE_SUMMARY_SQL = """

@@ -134,7 +134,8 @@ def batch_import_completeness(runs: DataFrame, logs: DataFrame) -> DataFrame:
     staged = staged.where(F.col("po_no").isNotNull())
     records = ledger_mentions(logs).select(first_path_part("path").alias("host"), "po_no",
                                            F.col("modified_at").alias("at"), F.lit(True).alias("recorded")).distinct()
-    so_far = Window.partitionBy("host", "po_no").orderBy("at", "recorded").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("host", "po_no") \
+        .orderBy("at", "recorded", "batch.batch_id").rowsBetween(Window.unboundedPreceding, 0)
     owned = staged.unionByName(records, allowMissingColumns=True).withColumn("batch", F.max("batch").over(so_far))
     per_po = owned.where(F.col("batch").isNotNull()).groupBy("batch.batch_id", "po_no").agg(
         F.min(F.when(F.col("recorded"), F.col("at"))).alias("loaded_at"))

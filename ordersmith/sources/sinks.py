@@ -4,27 +4,38 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_batch(df: DataFrame, path: str, fmt: str = "parquet", skip_empty: bool = True,
-                **options) -> bool:
-    """Write ``df`` as the current batch at ``path``, replacing the previous batch.
+#: What became of a form row: lines for the importer, or the quarantine.
+LINES, REJECTS = "lines", "rejects"
 
-    With ``skip_empty`` nothing is written when ``df`` has no rows, so an empty
-    run never replaces a good batch.  Returns whether a batch was written.
-    Callers should pass a persisted or checkpointed ``df`` so the emptiness
-    check does not recompute it.
+
+def write_outcomes(df: DataFrame, path: str) -> DataFrame:
+    """Write good and rejected rows in one job and return the lines as written, or none.
+
+    ``outcome`` deals the rows to ``<path>/outcome=lines`` and ``<path>/outcome=rejects``.  A run without lines leaves
+    the last batch in place; the quarantine is always this run's.  Rows are counted while they are written, so
+    ``df`` is evaluated once.
     """
-    if skip_empty and df.isEmpty():
-        return False
-    writer = df.write.mode("overwrite").format(fmt)
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.save(path)
-    return True
+    spark = df.sparkSession
+    counts = Observation()
+    (df.observe(counts, *[F.count_if(F.col("outcome") == o).alias(o) for o in (LINES, REJECTS)])
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("outcome").parquet(path))
+    schema = df.drop("outcome").schema
+    if not counts.get.get(REJECTS):
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/outcome={REJECTS}")
+    if not counts.get.get(LINES):
+        return spark.createDataFrame([], schema)
+    return read_outcome(spark, path, LINES, schema)
+
+
+def read_outcome(spark: SparkSession, path: str, outcome: str, schema: T.StructType | None = None) -> DataFrame:
+    """Rows that :func:`write_outcomes` wrote under one outcome."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{path}/outcome={outcome}")
 
 
 def write_flat_file(df: DataFrame, path: str) -> bool:
@@ -40,14 +51,6 @@ def write_flat_file(df: DataFrame, path: str) -> bool:
     return True
 
 
-def read_or_empty(spark: SparkSession, path: str, written: bool, schema: T.StructType,
-                  fmt: str = "parquet") -> DataFrame:
-    """Read back a written batch, or an empty frame with ``schema`` when nothing was written."""
-    if written:
-        return spark.read.format(fmt).load(path)
-    return spark.createDataFrame([], schema)
-
-
 def archive_batch(df: DataFrame, path: str, run_date) -> None:
     """Store a batch under its run date, replacing only that date's folder; an empty batch empties it."""
     df.write.mode("overwrite").parquet(f"{path}/run_date={run_date}")
