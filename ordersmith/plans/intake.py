@@ -29,7 +29,7 @@ from ..schemas import (AMOUNT, DRY_TYPE, FROZEN_TYPE, GRID_LINE_COLUMNS, MONEY,
 from ..session import work_path
 from ..sources.sinks import LINES, REJECTS, write_outcomes
 from ..sources.tables import read_table
-from .ledger import LEDGER_MENTIONS_CTE, SQL_WS, build_ledger, persist_ledger
+from .ledger import LEDGER_MENTIONS_CTE, SQL_WS, processed_ledger
 
 #: Run date and supplier used when a job is started without them.
 DEFAULT_RUN_DATE = dt.date(2025, 7, 1)
@@ -353,10 +353,8 @@ def _forms(spark, data_dir, name="po_forms"):
 
 
 def _ledger(spark, data_dir, ledger_path=None):
-    """The ledger kept at ``ledger_path``, or one built from all logs for this run."""
-    if ledger_path:
-        return spark.read.parquet(ledger_path)
-    return persist_ledger(spark, build_ledger(read_table(spark, data_dir, "import_logs")))
+    """The ledger kept at ``ledger_path`` with all newer logs added, or one built from all logs for this run."""
+    return processed_ledger(spark, data_dir, ledger_path)
 
 
 def run_packed_intake(spark: SparkSession, data_dir: str, profile: P.FeedProfile | None = None,
@@ -381,7 +379,7 @@ def packed_po_lines(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DAT
                     ledger_path: str | None = None) -> DataFrame:
     """New PO lines from packed forms under the standard rules.
 
-    Order jobs take the ledger that ``processed_ledger`` keeps at ``ledger_path``, so only one job reads the logs.
+    Order jobs that share a ``ledger_path`` keep one ledger there, to which each adds the logs that are new since.
     """
     return run_packed_intake(spark, data_dir, P.STANDARD, run_date, supplier, out_dir, ledger_path=ledger_path)
 

@@ -9,6 +9,8 @@ batches by what the importer left behind.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ..functions.logs import (ORDER_MARKER, decode_text, error_log_path, extract
                               is_success_log, success_log_date)
 from ..functions.text import strip
 from ..operators.containment import search_texts
-from ..session import work_path
+from ..session import is_missing_path, work_path
 from ..sources import logs as log_sources
 from ..sources.tables import read_table
 
@@ -49,6 +51,40 @@ def build_ledger(logs: DataFrame) -> DataFrame:
     return ledger_mentions(logs).select("po_no").distinct()
 
 
+#: How long after a newer log an older one may still arrive and be taken in.
+LATE_LOGS = dt.timedelta(days=7)
+
+
+def _taken_logs(spark: SparkSession, path: str) -> DataFrame | None:
+    """The logs a kept ledger has read: ``(path, modified_at, po_nos)``; None before the first."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if is_missing_path(err):
+            return None
+        raise
+
+
+def grow_ledger(spark: SparkSession, logs: DataFrame, path: str, late: dt.timedelta = LATE_LOGS) -> DataFrame:
+    """Take new success logs into the ledger kept at ``path`` and return its distinct PO numbers.
+
+    The kept table has one row per log that was read, with the POs it records.  Only logs from ``late`` before the
+    newest of them are looked at, and of these only the ones not read yet (a log that was written again counts as
+    new), so the cost of a run doesn't grow with the history.  A run that breaks off loses nothing: what it didn't
+    store is read by the next.
+    """
+    new, taken = logs.where(is_success_log("path")), _taken_logs(spark, path)
+    newest = None if taken is None else taken.agg(F.max("modified_at")).first()[0]
+    if newest is not None:
+        recent = F.col("modified_at") >= F.lit(newest - late).cast("timestamp_ntz")
+        new = new.where(recent).join(taken.where(recent).select("path", "modified_at"), ["path", "modified_at"], "left_anti")
+    pos = ledger_mentions(new).select("path", "modified_at", "po_no").unionByName(
+        new.select("path", "modified_at", F.lit(None).cast("string").alias("po_no")))
+    (pos.groupBy("path", "modified_at").agg(F.collect_set("po_no").alias("po_nos"))
+     .write.mode("append").parquet(path))
+    return _taken_logs(spark, path).select(F.explode("po_nos").alias("po_no")).distinct()
+
+
 def first_loaded(logs: DataFrame) -> DataFrame:
     """``(po_no, loaded_at)``: when a success log first recorded each PO."""
     return ledger_mentions(logs).groupBy("po_no").agg(F.min("modified_at").alias("loaded_at"))
@@ -161,20 +197,12 @@ DEFAULT_NEEDLES = ("OrderNo", " 5800000031000000000-F ", "-F", "   ", "Total ord
                    "no-such-po", "status=OK")
 
 
-def persist_ledger(spark: SparkSession, ledger: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the ledger as a table and read it back, so order jobs share one copy."""
-    path = path or work_path(spark, "ledger")
-    ledger.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def processed_ledger(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Ledger of loaded POs from every success log, persisted for the order jobs.
+    """Ledger of loaded POs from every success log, kept at ``path`` for the order jobs, which add newer logs to it.
 
     An unreadable log table raises; an empty ledger is never substituted.
     """
-    logs = read_table(spark, data_dir, "import_logs")
-    return persist_ledger(spark, build_ledger(logs), path)
+    return grow_ledger(spark, read_table(spark, data_dir, "import_logs"), path or work_path(spark, "ledger"))
 
 
 def log_po_index_job(spark: SparkSession, data_dir: str) -> DataFrame:

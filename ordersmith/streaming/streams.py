@@ -5,8 +5,8 @@ Every stream uses ``foreachBatch`` with two rules that make restarts safe:
 * each micro-batch writes its own slice ``<table>/micro_batch=<n>`` with
   overwrite, so a batch replayed after a failure replaces what it wrote
   before instead of adding to it;
-* a batch reads earlier state only from slices with a smaller batch id, so a
-  replay sees exactly what the first attempt saw.
+* a batch reads earlier state only from Spark's state store or from slices with
+  a smaller batch id, so a replay sees exactly what the first attempt saw.
 
 Aggregates that must be exact across increments (distinct counts) keep their
 per-batch contributions and recompute only the keys a batch touched, then
@@ -16,18 +16,17 @@ rows always count and state never expires, as the reports require.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from .. import profiles as P
-from ..operators.dedupe import earliest_per_key
 from ..operators.merge import merge_by_key, read_latest
-from ..plans.intake import (grid_cells, grid_lines, loaded_by_submission, packed_lines, packed_rejects,
-                            parse_packed, to_layout, with_profile)
+from ..plans.intake import grid_cells, grid_lines, loaded_by_submission, packed_lines, parse_packed, with_profile
 from ..plans.ledger import classify_batches, ledger_mentions
 from ..plans.sales import sales_facts
 from ..session import is_missing_path
@@ -37,6 +36,13 @@ STREAM_GRID_COLUMNS = ["po_no", "source_header", "business_outlet", "bill_to", "
                        "delivery_date_required", "order_type"]
 
 
+#: Keeps stream state on the executors' disks, so that it may outgrow their memory; map states need it.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+#: Hashed groups in which an increment's submissions are looked up among those seen.
+SEEN_GROUPS = 256
+
+
 class BatchStore:
     """Per-micro-batch slices of named tables under one folder."""
 
@@ -50,9 +56,8 @@ class BatchStore:
     def put(self, name: str, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/micro_batch={batch_id}")
 
-    def read(self, name: str, schema: T.StructType, before: int | None = None,
-             upto: int | None = None) -> DataFrame:
-        """All slices of ``name`` (optionally only those before / up to a micro-batch id), without the slice id."""
+    def read(self, name: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+        """All slices of ``name`` (optionally only those up to a micro-batch id), without the slice id."""
         full = T.StructType(schema.fields + [T.StructField("micro_batch", T.LongType())])
         try:
             df = self.spark.read.schema(full).option("basePath", self.path(name)).parquet(self.path(name))
@@ -61,8 +66,6 @@ class BatchStore:
             if is_missing_path(err):
                 return self.spark.createDataFrame([], schema)
             raise
-        if before is not None:
-            df = df.where(F.col("micro_batch") < before)
         if upto is not None:
             df = df.where(F.col("micro_batch") <= upto)
         return df.select(*schema.fieldNames())
@@ -74,53 +77,72 @@ def _start(stream: DataFrame, process, checkpoint: str, available_now: bool = Tr
     return writer.start()
 
 
-SEEN_SCHEMA = T.StructType([T.StructField("submission_id", T.StringType())])
-
 # ---------------------------------------------------------------------------
 # Intake
 
 
+class _FirstLandings(StatefulProcessor):
+    """Passes on the earliest row of each submission not seen in an earlier increment."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getMapState("seen", "submission_id string", "seen boolean")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        first = pd.concat(rows).sort_values("landed_at", kind="stable").drop_duplicates("submission_id")
+        new = first[[not self.seen.containsKey((i,)) for i in first["submission_id"]]]
+        for i in new["submission_id"]:
+            self.seen.updateValue((i,), (True,))
+        yield new
+
+    def close(self) -> None:
+        pass
+
+
+def first_landings(forms: DataFrame) -> DataFrame:
+    """Each submission's earliest row of the increment it first lands in; later landings are dropped.
+
+    The ids seen so far, and nothing else, live in Spark's state store, so an increment reads no earlier one.
+    Submissions are handled in hashed groups, since a call into Python for each would take most of the time.
+    """
+    forms.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    grouped = forms.withColumn("__group", F.pmod(F.xxhash64("submission_id"), F.lit(SEEN_GROUPS))).groupBy("__group")
+    return grouped.transformWithStateInPandas(_FirstLandings(), forms.schema, "append", "none")
+
+
+def _put_orders(rows: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write an increment's lines and quarantine in one job, replacing what an earlier attempt wrote."""
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/orders/micro_batch={batch_id}")
+
+
+def read_orders(spark: SparkSession, out_dir: str, outcome: str, schema: T.StructType) -> DataFrame:
+    """The ``lines`` or the ``rejects`` that an intake stream wrote so far."""
+    dealt = T.StructType([*schema.fields, T.StructField("outcome", T.StringType())])
+    return BatchStore(spark, out_dir).read("orders", dealt).where(F.col("outcome") == outcome).drop("outcome")
+
+
 def start_packed_intake(spark: SparkSession, forms: DataFrame, ledger: Callable[[], DataFrame], out_dir: str,
                         checkpoint: str, run_date, supplier: str, available_now: bool = True) -> StreamingQuery:
     """Emit PO lines for submissions at their first landing; later landings are ignored.
 
     ``ledger`` is called for every increment, so POs loaded meanwhile are
-    excluded.  Lines go to ``<out>/lines``, rejected submissions to
-    ``<out>/rejects``.
+    excluded.  :func:`read_orders` gives the lines and the rejected submissions.
     """
-    store = BatchStore(spark, out_dir)
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        first = earliest_per_key(batch)
-        new = first.join(store.read("seen", SEEN_SCHEMA, before=batch_id), "submission_id", "left_anti")
-        parsed = parse_packed(with_profile(new, P.STANDARD)).persist()
-        store.put("rejects", packed_rejects(parsed), batch_id)
-        lines = to_layout(packed_lines(parsed, loaded_by_submission(ledger()), run_date, supplier))
-        store.put("lines", lines, batch_id)
-        store.put("seen", new.select("submission_id"), batch_id)
-        parsed.unpersist()
+        parsed = parse_packed(with_profile(batch, P.STANDARD))
+        _put_orders(packed_lines(parsed, loaded_by_submission(ledger()), run_date, supplier, with_rejects=True),
+                    out_dir, batch_id)
 
-    return _start(forms, process, checkpoint, available_now)
+    return _start(first_landings(forms), process, checkpoint, available_now)
 
 
 def start_grid_intake(spark: SparkSession, forms: DataFrame, ledger: Callable[[], DataFrame], out_dir: str,
                       checkpoint: str, supplier: str, available_now: bool = True) -> StreamingQuery:
     """Grid lines for submissions at their first landing, ledger re-read per increment."""
-    store = BatchStore(spark, out_dir)
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        first = earliest_per_key(batch)
-        new = first.join(store.read("seen", SEEN_SCHEMA, before=batch_id), "submission_id", "left_anti")
-        lines = grid_lines(grid_cells(new), loaded_by_submission(ledger()), supplier)
-        store.put("lines", lines.select(*STREAM_GRID_COLUMNS), batch_id)
-        store.put("seen", new.select("submission_id"), batch_id)
-
-    return _start(forms, process, checkpoint, available_now)
-
+        _put_orders(grid_lines(grid_cells(batch), loaded_by_submission(ledger()), supplier, with_rejects=True),
+                    out_dir, batch_id)
 
-def read_slices(spark: SparkSession, out_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    """All slices a stream wrote under ``out_dir`` for one table name."""
-    return BatchStore(spark, out_dir).read(name, schema)
+    return _start(first_landings(forms), process, checkpoint, available_now)
 
 
 # ---------------------------------------------------------------------------

@@ -48,14 +48,14 @@ def test_packed_stream_restart_equals_batch(spark):
     run()
     run()  # nothing new: emits nothing twice
     got = sorted((r.po_no, r.line_no, str(r.amount_required))
-                 for r in S.read_slices(spark, f"{root}/out", "lines", PO_LINE_SCHEMA).collect())
+                 for r in S.read_orders(spark, f"{root}/out", "lines", PO_LINE_SCHEMA).collect())
     allforms = spark.createDataFrame([r for c in CHUNKS for r in c], PO_FORMS_SCHEMA)
     batch = intake.packed_line_detail(allforms, ledger.build_ledger(logs), run_date=RUN, supplier="S",
                                       first_landing=True)
     want = sorted((r.po_no, r.line_no, str(r.amount_required)) for r in batch.collect())
     assert got == want
     assert ("301-F", 1, "2.00000000") in got and ("302-D", 1, "2.00000000") not in got
-    rejects = S.read_slices(spark, f"{root}/out", "rejects", REJECT_SCHEMA).collect()
+    rejects = S.read_orders(spark, f"{root}/out", "rejects", REJECT_SCHEMA).collect()
     assert [(r.submission_id, r.reason) for r in rejects] == [("303", "bad_outlet")]
 
 
@@ -87,3 +87,38 @@ def test_outcome_updates_when_the_error_log_arrives_later(spark):
     run()
     final = {r.batch_id: (r.outcome, r.error_text) for r in S.read_outcomes(spark, f"{root}/out").collect()}
     assert final == {"b1": ("failed", "row 2 rejected"), "b2": ("imported", None)}
+
+
+def test_kept_ledger_reads_each_log_once(spark):
+    path = work_path(spark, "test-ledger")
+
+    def logs(*rows):  # made-up importer logs
+        return spark.createDataFrame([(f"h/output_ws/{name}.txt", dt.datetime(2025, 3, day), text)
+                                      for name, day, text in rows], "path string, modified_at timestamp_ntz, content binary")
+
+    def kept(table):
+        return sorted(r.po_no for r in ledger.grow_ledger(spark, table, path).collect())
+
+    assert kept(logs(("a", 1, b"OrderNo : 1-F"), ("b", 20, b"OrderNo : 2-D\nOrderNo : 3-F"), ("none", 20, b""))) \
+        == ["1-F", "2-D", "3-F"]
+    # old logs with other content show that they aren't read again; c is new, b was written again, d comes late
+    grown = logs(("a", 1, b"OrderNo : 8-F"), ("b", 20, b"OrderNo : 9-F"), ("none", 20, b"OrderNo : 9-D"),
+                 ("c", 21, b"OrderNo : 4-D"), ("b", 22, b"OrderNo : 5-D"), ("d", 15, b"OrderNo : 6-D"))
+    assert kept(grown) == kept(grown) == ["1-F", "2-D", "3-F", "4-D", "5-D", "6-D"]
+
+
+def test_increments_read_no_earlier_submissions(spark):
+    root = work_path(spark, "test-increments")
+    product = "A - FR01 (Amount: 1.00 SGD, Quantity: 2, : CTN)"
+    n_read = []
+    for i in range(8):
+        rows = [form(f"{i}{n:02d}", 1 + i, product) for n in range(5)] + [form("000", 20, product)]
+        spark.createDataFrame(rows, PO_FORMS_SCHEMA).coalesce(1).write.parquet(f"{root}/landing/c{i}")
+        source = spark.readStream.schema(PO_FORMS_SCHEMA).parquet(f"{root}/landing/*/*.parquet")
+        query = S.start_packed_intake(spark, source, lambda: spark.createDataFrame([], "po_no string"), f"{root}/out",
+                                      f"{root}/ckpt", RUN, "S")
+        query.awaitTermination()
+        n_read += [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+    assert n_read == [6] * 8
+    lines = S.read_orders(spark, f"{root}/out", "lines", PO_LINE_SCHEMA)
+    assert lines.count() == lines.select("po_no").distinct().count() == 40
