@@ -35,7 +35,7 @@ TOP = 2000
 ABSORBED = 80
 
 #: Windows a task counts before it spills its subtrees; bounds the memory of a trie.
-FILL = 1_000_000
+FILL = 500_000
 #: Entries at which a container bursts.
 BURST = 4096
 #: Bits of a word id within one fill.
@@ -82,7 +82,7 @@ class HatTrie:
             deep = path >> BITS  # the first word, where the path holds two
             first = np.full(len(keys), deep or path)
             second = np.full(len(keys), path & mask) if deep else keys >> 2 * BITS
-            columns.append(np.stack([first, second, keys >> BITS & mask, keys & mask]))
+            columns.append(np.stack([first, second, keys >> BITS & mask, keys & mask]).astype(np.int32))
             counts.append(np.fromiter(container.values(), np.int64, len(container)))
         return np.concatenate(columns, axis=1), np.concatenate(counts)
 
@@ -113,19 +113,21 @@ class _Fill:
         pack = zstandard.ZstdCompressor(level=1).compress
         for lang, trie in self.tries.items():
             grams, counts = trie.windows()
-            a, b, c, _ = grams
+            trie.containers.clear()
+            a, b, c = grams[:3].astype(np.int64)
             ones, n_ones = _sum_equal(a, counts)
             held = np.flatnonzero(b)
             twos, n_twos = _sum_equal(a[held] << BITS | b[held], counts[held])
             more = np.flatnonzero(c)
-            single, pairs = np.zeros((4, len(ones)), np.int64), np.zeros((4, len(twos)), np.int64)
+            single, pairs = np.zeros((4, len(ones)), np.int32), np.zeros((4, len(twos)), np.int32)
             single[0], pairs[:2] = a[ones], grams[:2, held[twos]]
             grams = np.concatenate([single, pairs, grams[:, more]], axis=1)
             counts = np.concatenate([n_ones, n_twos, counts[more]])
             factor = np.uint64(0x9E3779B97F4A7C15)
             mixed = ((hashes[grams[0]] * factor + hashes[grams[1]]) * factor + hashes[grams[2]]) * factor
             part = ((mixed >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort((grams[0] << BITS | grams[1]) << BITS | grams[2], kind="stable")
+            a, b, c = grams[:3].astype(np.int64)
+            order = np.argsort((a << BITS | b) << BITS | c, kind="stable")
             order = order[np.argsort(part[order], kind="stable")]
             for run in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
                 used, at = np.unique(grams[:, run], return_inverse=True)
