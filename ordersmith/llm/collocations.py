@@ -16,8 +16,10 @@ as often as they occur, and columns besides ``lang`` and ``text`` are ignored.
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from array import array
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -36,6 +38,8 @@ ABSORBED = 80
 
 #: Windows a task counts before it spills its subtrees; bounds the memory of a trie.
 FILL = 500_000
+#: Word ids that wait to be inserted together.
+WAITING = 100_000
 #: Entries at which a container bursts.
 BURST = 4096
 #: Bits of a word id within one fill.
@@ -49,24 +53,28 @@ _PIECES = bytes.maketrans(ENDS, b"\n" * len(ENDS))
 
 
 class HatTrie:
-    """Counts windows of four word ids; id 0 stands for no word."""
+    """Counts windows of four word ids; id 0 stands for no word.
+
+    A container is known by its path, one word id or two packed into a number, and counts what follows that path.
+    """
 
     def __init__(self, burst: int = BURST):
         self.limit, self.burst = burst, set()
-        self.containers: dict = defaultdict(lambda: defaultdict(int))
-
-    def add(self, ids: list[int], n: int) -> None:
-        """Count the windows that start at the first ``n`` of ``ids``."""
-        containers, burst = self.containers, self.burst
-        padded = [*ids, 0, 0, 0]
-        for a, b, c, d in zip(ids[:n], padded[1:], padded[2:], padded[3:], strict=False):
-            if a in burst:
-                containers[a << BITS | b][c << BITS | d] += 1
-            else:
-                container = containers[a]
-                container[(b << BITS | c) << BITS | d] += 1
-                if len(container) > self.limit:
-                    self._split(a)
+        self.containers: dict[int, Counter] = defaultdict(Counter)
+
+    def add(self, grams: np.ndarray) -> None:
+        """Count windows, given as four rows of ids; they go to each container together."""
+        a, b, c, d = grams
+        deep = np.isin(a, list(self.burst))
+        path = np.where(deep, a << BITS | b, a)
+        order = np.argsort(path, kind="stable")
+        path, rest = path[order], np.where(deep, c << BITS | d, (b << BITS | c) << BITS | d)[order].tolist()
+        starts = np.flatnonzero(np.diff(path, prepend=-1))
+        for at, lo, hi in zip(path[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(rest)], strict=True):
+            container = self.containers[at]
+            container.update(rest[lo:hi])
+            if len(container) > self.limit and not at >> BITS:
+                self._split(at)
 
     def _split(self, first: int) -> None:
         """Give a container that grew too large one container for each second word."""
@@ -76,15 +84,14 @@ class HatTrie:
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """All windows as four rows of word ids, and how often each occurs."""
-        mask, columns, counts = (1 << BITS) - 1, [], []
-        for path, container in self.containers.items():
-            keys = np.fromiter(container.keys(), np.int64, len(container))
-            deep = path >> BITS  # the first word, where the path holds two
-            first = np.full(len(keys), deep or path)
-            second = np.full(len(keys), path & mask) if deep else keys >> 2 * BITS
-            columns.append(np.stack([first, second, keys >> BITS & mask, keys & mask]).astype(np.int32))
-            counts.append(np.fromiter(container.values(), np.int64, len(container)))
-        return np.concatenate(columns, axis=1), np.concatenate(counts)
+        containers, mask = list(self.containers.values()), (1 << BITS) - 1
+        sizes = [len(c) for c in containers]
+        path = np.repeat(np.array(list(self.containers), dtype=np.int64), sizes)
+        keys = np.fromiter(chain.from_iterable(containers), np.int64, sum(sizes))
+        deep = path >> BITS  # the first word, where the path holds two
+        grams = np.stack([np.where(deep, deep, path), np.where(deep, path & mask, keys >> 2 * BITS), keys >> BITS & mask,
+                          keys & mask])
+        return grams, np.fromiter(chain.from_iterable(c.values() for c in containers), np.int64, sum(sizes))
 
 
 def _sum_equal(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,36 +106,50 @@ class _Fill:
 
     def __init__(self):
         self.size, self.tries = 0, defaultdict(HatTrie)
-        self.ids: dict[bytes, int] = {b"": 0}
-
-    def add(self, lang: str, words: list[bytes], n: int) -> None:
-        ids = self.ids
-        self.tries[lang].add([ids.setdefault(w, len(ids)) for w in words], n)
-        self.size += n
+        self.ids: dict[bytes, int] = defaultdict(count().__next__)
+        self.waiting: dict[str, array] = defaultdict(lambda: array("i"))
+        self.number = self.ids.__getitem__
+        self.number(b"")
+
+    def add(self, lang: str, words: list[bytes], context: list[bytes]) -> None:
+        """Take in words that follow each other; windows reach into the ``context`` but don't start there."""
+        waiting = self.waiting[lang]
+        waiting.extend(map(self.number, words))
+        waiting.extend([*(-self.number(w) for w in context), 0, 0, 0])
+        self.size += len(words)
+        if len(waiting) > WAITING:
+            self._insert(lang)
+
+    def _insert(self, lang: str) -> None:
+        ids = np.array(self.waiting.pop(lang, []), dtype=np.int64)
+        starts = np.flatnonzero(ids > 0)
+        self.tries[lang].add(np.abs(np.stack([ids[starts + i] for i in range(MAX_WORDS)])))
 
     def spill(self, parts: int) -> Iterator[tuple]:
         """Sorted runs ``(lang, part, words, grams, counts)`` of all subtrees."""
+        for lang in list(self.waiting):
+            self._insert(lang)
         words = np.array(list(self.ids), dtype=object)
         hashes = np.array([0, *(zlib.crc32(w) + 1 for w in words[1:])], dtype=np.uint64)
         pack = zstandard.ZstdCompressor(level=1).compress
         for lang, trie in self.tries.items():
             grams, counts = trie.windows()
             trie.containers.clear()
-            a, b, c = grams[:3].astype(np.int64)
-            ones, n_ones = _sum_equal(a, counts)
-            held = np.flatnonzero(b)
-            twos, n_twos = _sum_equal(a[held] << BITS | b[held], counts[held])
-            more = np.flatnonzero(c)
-            single, pairs = np.zeros((4, len(ones)), np.int32), np.zeros((4, len(twos)), np.int32)
-            single[0], pairs[:2] = a[ones], grams[:2, held[twos]]
-            grams = np.concatenate([single, pairs, grams[:, more]], axis=1)
-            counts = np.concatenate([n_ones, n_twos, counts[more]])
+            a, b, c, _ = grams
+            order = np.argsort((a << BITS | b) << BITS | c, kind="stable")
+            grams, counts = grams[:, order], counts[order]
+            a, b, c, _ = grams
+            ones = np.flatnonzero(np.diff(a, prepend=-1))
+            twos = np.flatnonzero(np.diff(a << BITS | b, prepend=-1))
+            single, pairs = np.zeros((4, len(ones)), np.int64), np.zeros((4, len(twos)), np.int64)
+            single[0], pairs[:2] = a[ones], grams[:2, twos]
+            held, more = pairs[1] > 0, c > 0
+            grams, counts = (np.concatenate([single, pairs[:, held], grams[:, more]], axis=1), np.concatenate(
+                [np.add.reduceat(counts, ones), np.add.reduceat(counts, twos)[held], counts[more]]))
             factor = np.uint64(0x9E3779B97F4A7C15)
             mixed = ((hashes[grams[0]] * factor + hashes[grams[1]]) * factor + hashes[grams[2]]) * factor
-            part = ((mixed >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-            a, b, c = grams[:3].astype(np.int64)
-            order = np.argsort((a << BITS | b) << BITS | c, kind="stable")
-            order = order[np.argsort(part[order], kind="stable")]
+            part = ((mixed >> np.uint64(32)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+            order = np.argsort(part, kind="stable")
             for run in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
                 used, at = np.unique(grams[:, run], return_inverse=True)
                 at = at.reshape(4, -1) + (used[0] != 0)  # 0 stays no word
@@ -140,14 +161,14 @@ def phrase_runs(docs: DataFrame, parts: int) -> DataFrame:
     """Spilled runs of the phrases in ``docs``, dealt to ``parts``."""
     columns = ["lang", "part", "words", "grams", "counts"]
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def spilled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fill = _Fill()
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
                 for piece in text.lower().translate(_PIECES).split(b"\n"):
                     words = piece.split()
                     for at in range(0, len(words), FILL):
-                        fill.add(lang, words[at:at + FILL + MAX_WORDS - 1], min(FILL, len(words) - at))
+                        fill.add(lang, words[at:at + FILL], words[at + FILL:at + FILL + MAX_WORDS - 1])
                         if fill.size >= FILL:
                             yield pd.DataFrame(fill.spill(parts), columns=columns)
                             fill = _Fill()
@@ -157,7 +178,7 @@ def phrase_runs(docs: DataFrame, parts: int) -> DataFrame:
     # lower() and split() of bytes know ASCII only, as wanted here
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return texts.mapInPandas(count, "lang string, part long, words binary, grams binary, counts binary")
+    return texts.mapInPandas(spilled, "lang string, part long, words binary, grams binary, counts binary")
 
 
 def _merge_runs(least: int):

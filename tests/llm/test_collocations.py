@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ordersmith.llm import collocations as C
@@ -54,12 +55,13 @@ def test_bursts_spills_and_parts_change_nothing(spark, monkeypatch):
     docs = spark.createDataFrame(texts, "lang string, text string").coalesce(2)
     want = brute(texts, 5, 2000)
     trie, ids = C.HatTrie(burst=1), [1, 2, 3, 1, 3, 2, 1, 1, 2, 3, 1, 0, 0, 0]
-    trie.add(ids[:11], 10)
+    trie.add(np.array([ids[i:i + 10] for i in range(4)]))
     grams, counts = trie.windows()
     assert trie.burst == {1, 2, 3}
     assert Counter(dict(zip(map(tuple, grams.T.tolist()), counts.tolist(), strict=True))) \
         == Counter(tuple(ids[i:i + 4]) for i in range(10))
     monkeypatch.setattr(C, "FILL", 7)
+    monkeypatch.setattr(C, "WAITING", 5)
     count = C.count_phrases
     monkeypatch.setattr(C, "count_phrases", lambda docs, least: count(docs, least, part_bytes=500))
     assert rows(C.collocations(docs, least=5)) == want
