@@ -24,6 +24,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from bisect import insort
 from collections import defaultdict
@@ -64,6 +65,25 @@ def load_encoder(path: str):
                              mergeable_ranks=ranks, special_tokens=special)
 
 
+#: White space as the split pattern knows it, in runs too long for the encoder's pattern matcher.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+def encode(encoder, text: str) -> np.ndarray:
+    """Token ids of a text of any shape.
+
+    A run of white space is one piece up to its last character, which belongs to the text after it; long ones
+    are encoded as that piece.
+    """
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids.append(encoder.encode_to_numpy(text[done:run.start()], allowed_special="all"))
+        ids.append(np.array(encoder._encode_single_piece(text[run.start():end]), dtype=np.uint32))
+        done = end
+    return np.concatenate([*ids, encoder.encode_to_numpy(text[done:], allowed_special="all")])
+
+
 def cut(length: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
     """``(start, length)`` of a document's pieces: all full but perhaps the first."""
     first = length % capacity or capacity
@@ -80,7 +100,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
         for texts in batches:
             out = []
             for text in texts:
-                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), END_TOKEN).astype("<u4")
+                ids = np.append(encode(encoder, text or ""), END_TOKEN).astype("<u4")
                 out.append([{"piece": i, "start": s, "length": n, "ids_crc32": zlib.crc32(ids[s:s + n].tobytes())}
                             for i, (s, n) in enumerate(cut(len(ids), capacity))])
             yield pd.Series(out)

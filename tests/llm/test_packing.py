@@ -70,3 +70,10 @@ def test_documents(odd_docs, landed, no_docs, spark):
     check(landed)
     check(spark.createDataFrame([(1, "a <|endoftext|> b"), (2, "x" * 30000)], "doc_id long, text string"))
     assert packing.pack_documents(no_docs, PATH).count() == 0
+
+
+def test_long_uniform_texts():
+    encoder, tokenizer = packing.load_encoder(PATH), Tokenizer.from_file(PATH)
+    for text in (" " * 2_000_000, "\n" * 2_000_000, "a" + " \n" * 20_000 + "b", " " * 10_000 + "b  c", "\n" * 10_001 + "\x1c",
+                 "x" + "\u3000" * 12_000 + "\nb" + "\t" * 12_000, "x" * 1_000_000):
+        assert packing.encode(encoder, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
