@@ -14,15 +14,16 @@ fixed size; Spark broadcasts them while their bytes are few.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strip, trim_to_null
+from ..operators.merge import refresh_copy
 from ..schemas import AMOUNT
 from ..session import work_path
 from ..sources.sinks import write_flat_file
-from ..sources.jdbc import full_reload, incremental_load
 from ..sources.tables import read_table
 from ..sources.workbooks import MANIFEST_SCHEMA, write_workbooks
 
@@ -374,47 +375,37 @@ def report_column_widths(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     return column_widths(monthly_report(facts_of(spark, data_dir), as_of))
 
 
-#: Key each operational table grows by; the reference tables are reloaded whole.
-ERP_INCREMENT_KEYS = {"so_headers": "header_id", "so_lines": "line_id", "invoices": "invoice_id",
-                      "invoice_lines": "invoice_line_id", "iface_messages": "transaction_id",
-                      "iface_docs": "doc_ref"}
-ERP_REFERENCE_TABLES = ("ship_sites", "erp_products")
+#: ERP tables of which copies are kept, and what names a row of each.
+ERP_KEYS = {"so_headers": ("header_id",), "so_lines": ("line_id",), "invoices": ("invoice_id",),
+            "invoice_lines": ("invoice_line_id",), "ship_sites": ("site_use_id",), "erp_products": ("org_id", "item_id"),
+            "iface_docs": ("doc_ref",), "iface_messages": ("transaction_id",)}
 
 
-def load_erp_snapshot(spark: SparkSession, sources: dict[str, DataFrame], target_dir: str, load: str) -> list[tuple]:
-    """Load every ERP table from ``sources`` into ``target_dir``; one manifest row per table."""
-    rows = []
-    for table, key in ERP_INCREMENT_KEYS.items():
-        r = incremental_load(spark, sources[table], f"{target_dir}/{table}", key)
-        rows.append((table, load, "incremental", r["rows_loaded"], r["high_key"]))
-    for table in ERP_REFERENCE_TABLES:
-        r = full_reload(spark, sources[table], f"{target_dir}/{table}")
-        rows.append((table, load, "full", r["rows_loaded"], r["high_key"]))
-    return rows
+def erp_row_key(table: str) -> Column:
+    """A row's key as text, its parts joined by ``-``."""
+    return F.concat_ws("-", *[F.col(c).cast("string") for c in ERP_KEYS[table]])
+
+
+def refresh_erp_copies(spark: SparkSession, sources: dict[str, DataFrame], target_dir: str) -> DataFrame:
+    """Bring the kept copies of ERP tables in line with ``sources``: ``(table_name, row_key, change)`` for each difference.
+
+    Changed, late and deleted rows are found wherever they are; see :func:`ordersmith.operators.merge.refresh_copy`.
+    """
+    changes = [refresh_copy(spark, df, f"{target_dir}/{table}", erp_row_key(table)).select(
+        F.lit(table).alias("table_name"), "row_key", "change") for table, df in sources.items()]
+    return reduce(DataFrame.unionByName, changes)
 
 
 def load_erp_tables(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Load the ERP tables twice: first as they stood with half of each table's keys, then catching up.
+    """Load the ERP tables into copies kept under ``target_dir``: how many rows of each were new, changed or gone.
 
-    The landed tables stand in for the operational database (the JDBC reader
-    :func:`ordersmith.sources.jdbc.read_jdbc` gives the same frames from a live
-    one).  The second load moves only rows above the first load's keys.
+    The landed tables stand in for the operational database; :func:`ordersmith.sources.jdbc.read_jdbc` gives the same
+    frames from a live one.  A later load moves only what differs by then.
     """
-    target_dir = target_dir or work_path(spark, "erp")
-    tables = {t: read_table(spark, data_dir, t) for t in [*ERP_INCREMENT_KEYS, *ERP_REFERENCE_TABLES]}
-    earlier = {}
-    for t, df in tables.items():
-        key = ERP_INCREMENT_KEYS.get(t)
-        if key is None:
-            earlier[t] = df
-            continue
-        cut = df.agg(F.percentile_approx(F.col(key), 0.5, 10000) if key != "doc_ref"
-                     else F.min(F.col(key))).first()[0]
-        earlier[t] = df.where(F.col(key) <= F.lit(cut)) if cut is not None else df.limit(0)
-    manifest = load_erp_snapshot(spark, earlier, target_dir, "first") + \
-        load_erp_snapshot(spark, tables, target_dir, "catch_up")
-    return spark.createDataFrame(manifest, "table string, load string, mode string, rows_loaded bigint, "
-                                           "high_key string")
+    sources = {t: read_table(spark, data_dir, t) for t in ERP_KEYS}
+    changes = refresh_erp_copies(spark, sources, target_dir or work_path(spark, "erp"))
+    return changes.groupBy("table_name").agg(*[
+        F.count_if(F.col("change") == c).alias(f"n_{c}") for c in ("new", "changed", "gone")])
 
 
 # ---------------------------------------------------------------------------

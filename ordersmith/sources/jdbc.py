@@ -1,20 +1,14 @@
-"""Loading ERP tables from the operational database, incrementally.
+"""Reading ERP tables from the operational database.
 
 :func:`read_jdbc` is a partitioned keyed read: Spark splits the key range into
 ``num_partitions`` ranges read in parallel, and filters written on the result
-are pushed into the database query.  :func:`incremental_load` pulls only rows
-whose key is above what the target already holds; each increment is written
-as its own slice named by its starting key, so a retried increment replaces
-its own slice instead of duplicating rows.  Reference tables that are small
-and updated in place are reloaded whole.
+are pushed into the database query.  :func:`ordersmith.operators.merge.refresh_copy`
+keeps a stored copy in line with what it reads.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from ..session import is_missing_path
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
@@ -26,29 +20,3 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
         return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
                                numPartitions=num_partitions, properties=props)
     return spark.read.jdbc(url, table, properties=props)
-
-
-def _high_mark(spark: SparkSession, target: str, key: str):
-    try:
-        return spark.read.parquet(target).agg(F.max(key)).first()[0]
-    except Exception as err:
-        if is_missing_path(err):
-            return None
-        raise
-
-
-def incremental_load(spark: SparkSession, source: DataFrame, target: str, key: str) -> dict:
-    """Append rows of ``source`` with ``key`` above the target's highest key; returns what was loaded."""
-    high = _high_mark(spark, target, key)
-    new = source if high is None else source.where(F.col(key) > F.lit(high))
-    slice_name = "start=initial" if high is None else f"start={high}"
-    new.write.mode("overwrite").parquet(f"{target}/{slice_name}")
-    loaded = spark.read.parquet(f"{target}/{slice_name}")
-    stats = loaded.agg(F.count("*").alias("n"), F.max(key).alias("hi")).first()
-    return {"rows_loaded": stats["n"], "high_key": None if stats["hi"] is None else str(stats["hi"])}
-
-
-def full_reload(spark: SparkSession, source: DataFrame, target: str) -> dict:
-    """Replace a small reference table with the source's current rows."""
-    source.write.mode("overwrite").parquet(target)
-    return {"rows_loaded": spark.read.parquet(target).count(), "high_key": None}

@@ -10,7 +10,7 @@ Every stream uses ``foreachBatch`` with two rules that make restarts safe:
 
 Aggregates that must be exact across increments (distinct counts) keep their
 per-batch contributions and recompute only the keys a batch touched, then
-upsert those keys into a versioned target table.  No watermark is used: late
+upsert those keys into a target table kept in buckets.  No watermark is used: late
 rows always count and state never expires, as the reports require.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from .. import profiles as P
-from ..operators.merge import merge_by_key, read_latest
+from ..operators.merge import merge_by_key, read_merged
 from ..plans.intake import grid_cells, grid_lines, loaded_by_submission, packed_lines, parse_packed, with_profile
 from ..plans.ledger import classify_batches, ledger_mentions
 from ..plans.sales import sales_facts
@@ -238,7 +238,7 @@ OUTCOME_SCHEMA = T.StructType([T.StructField(c, t) for c, t in [
 
 def read_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current outcome of every batch the outcome stream has seen."""
-    return read_latest(spark, f"{out_dir}/outcomes", OUTCOME_SCHEMA)
+    return read_merged(spark, f"{out_dir}/outcomes", OUTCOME_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -270,7 +270,7 @@ def start_daily_intake(spark: SparkSession, forms: DataFrame, out_dir: str, chec
 
 def read_daily(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current daily counts per submission day and sheet."""
-    return read_latest(spark, f"{out_dir}/daily", DAILY_SCHEMA)
+    return read_merged(spark, f"{out_dir}/daily", DAILY_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -311,4 +311,4 @@ def start_sales_month_upsert(spark: SparkSession, invoice_lines: DataFrame, tabl
 
 def read_rep_month(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current monthly sales per rep."""
-    return read_latest(spark, f"{out_dir}/rep_month", REP_MONTH_SCHEMA)
+    return read_merged(spark, f"{out_dir}/rep_month", REP_MONTH_SCHEMA)

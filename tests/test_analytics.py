@@ -6,7 +6,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ordersmith.operators.merge import read_merged
 from ordersmith.plans import classifier, entities, form_reports, sales, sketches
+from ordersmith.session import work_path
 from ordersmith.sources.tables import read_table
 from ordersmith.sources.workbooks import read_workbooks
 from tests.compare import duck
@@ -119,16 +121,22 @@ def test_classifier_holdout_accuracy(spark, mid_dir):
     assert holdout and sum(r.predicted == r.label for r in holdout) >= 0.85 * len(holdout)
 
 
-def test_erp_loader_catches_up_exactly(spark, small_dir):
-    manifest = sales.load_erp_tables(spark, small_dir).collect()
-    loaded = {}
-    for r in manifest:
-        if r.mode == "incremental":
-            loaded[r.table] = loaded.get(r.table, 0) + r.rows_loaded
-        elif r.load == "catch_up":
-            loaded[r.table] = r.rows_loaded
-    for table, n in loaded.items():
-        assert n == read_table(spark, small_dir, table).count(), table
+def test_erp_copies_follow_the_source(spark, small_dir):
+    path = work_path(spark, "test-erp")
+    loaded = {r.table_name: r.n_new for r in sales.load_erp_tables(spark, small_dir, path).collect()}
+    assert loaded == {t: read_table(spark, small_dir, t).count() for t in sales.ERP_KEYS}
+    assert sales.load_erp_tables(spark, small_dir, path).count() == 0
+    docs = read_table(spark, small_dir, "iface_docs")
+    first, second, third = (r.doc_ref for r in docs.orderBy("doc_ref").limit(3).collect())
+    late = docs.where(F.col("doc_ref") == first).withColumn("doc_ref", F.lit("!"))  # sorts before all others
+    now = docs.where(F.col("doc_ref") != first).withColumn(
+        "status", F.when(F.col("doc_ref") == second, "CANCELLED").otherwise(F.col("status"))).withColumn(
+        "lines", F.when(F.col("doc_ref") != third, F.col("lines"))).unionByName(late)
+    changes = sales.refresh_erp_copies(spark, {"iface_docs": now}, path)
+    assert sorted(map(tuple, changes.collect())) == sorted(
+        ("iface_docs", key, change) for key, change in (("!", "new"), (first, "gone"), (second, "changed"), (third, "changed")))
+    kept = read_merged(spark, f"{path}/iface_docs")
+    assert kept.exceptAll(now).count() == now.exceptAll(kept).count() == 0
 
 
 def test_report_workbooks_hold_their_group(spark, small_dir):

@@ -27,12 +27,10 @@ def test_archive_rerun_replaces_only_its_date(spark, small_dir):
 
 def test_status_upsert_rerun_changes_nothing(spark, small_dir):
     path = work_path(spark, "test-status")
-    first = interface.po_status_upsert(spark, small_dir, table_path=path)
-    n = first.count()
-    versions = spark.read.parquet(path).select("version").distinct().count()
+    first = set(interface.po_status_upsert(spark, small_dir, table_path=path).collect())
     second = interface.po_status_upsert(spark, small_dir, table_path=path)
-    assert second.count() == n == second.select("po_no").distinct().count()
-    assert spark.read.parquet(path).select("version").distinct().count() == versions
+    assert second.count() == len(first) == second.select("po_no").distinct().count()
+    assert set(second.collect()) == first
     assert second.where(F.col("status").isNull()).count() == 0
 
 

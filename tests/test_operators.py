@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.operators.components import connected_components
 from ordersmith.operators.containment import contains_join, contains_pairs, search_texts
-from ordersmith.operators.merge import merge_by_key, read_latest
+from ordersmith.operators.merge import merge_by_key, read_merged, refresh_copy
 from ordersmith.operators.ordering import global_row_number
 from ordersmith.operators.quantiles import exact_median
 from ordersmith.operators.sampling import sample_keys
@@ -92,22 +92,35 @@ def test_merge_by_key_upserts_and_is_idempotent(spark):
     first = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
     merge_by_key(spark, first, path, ["k"])
     second = spark.createDataFrame([("a", 5), ("b", 3), (None, 9)], "k string, v int")
-    out = merge_by_key(spark, second, path, ["k"])
-    assert sorted(out.collect(), key=str) == sorted([("a", 5), ("b", 3), (None, 9)], key=str)
-    versions = spark.read.parquet(path).select("version").distinct().count()
-    merge_by_key(spark, second, path, ["k"])
-    assert spark.read.parquet(path).select("version").distinct().count() == versions
-    assert spark.read.parquet(path).where(F.col("version") == versions).count() == 3
-
-
-def test_merge_by_key_ignores_unfinished_versions_and_takes_empty_updates(spark):
-    path = work_path(spark, "test-merge-broken")
-    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
-    assert merge_by_key(spark, rows.limit(0), path, ["k"]).count() == 0
-    merge_by_key(spark, rows, path, ["k"])
-    rows.limit(1).write.parquet(f"{path}/version=3")  # as a write that broke off leaves it
-    assert read_latest(spark, path).count() == 3
-    assert merge_by_key(spark, rows.selectExpr("k", "v + 1 AS v"), path, ["k"]).agg(F.sum("v")).first()[0] == 9
+    for _ in range(2):
+        out = merge_by_key(spark, second, path, ["k"])
+        assert sorted(out.collect(), key=str) == sorted([("a", 5), ("b", 3), (None, 9)], key=str)
+    assert merge_by_key(spark, second.limit(0), path, ["k"]).count() == 3
+
+
+def test_merge_by_key_rewrites_only_touched_buckets(spark):
+    path = work_path(spark, "test-merge-buckets")
+    rows = spark.range(1000).selectExpr("id AS k", "0 AS v")
+
+    def files():
+        return {r[0] for r in spark.read.parquet(path).select(F.input_file_name()).distinct().collect()}
+    merge_by_key(spark, rows, path, ["k"], buckets=8)
+    before = files()
+    merge_by_key(spark, rows.where("k = 5").selectExpr("k", "7 AS v"), path, ["k"], buckets=8)
+    assert len(before) >= 8 and len({f.rsplit("/", 1)[0] for f in before ^ files()}) == 1
+    assert read_merged(spark, path).agg(F.sum("v"), F.count("*")).first() == (7, 1000)
+
+
+def test_refreshed_copy_sees_moved_nulls(spark):
+    path = work_path(spark, "test-refresh")
+    kind = "k int, a string, b string, c array<string>"
+    old = spark.createDataFrame([(1, None, "x", ["p", None]), (2, "y", None, None), (3, "z", "z", [])], kind)
+    new = spark.createDataFrame([(1, None, "x", [None, "p"]), (2, None, "y", None), (3, "z", "z", [])], kind)
+    key = F.col("k").cast("string")
+    assert refresh_copy(spark, old, path, key).count() == 3
+    assert sorted(map(tuple, refresh_copy(spark, new, path, key).collect())) == [("1", "changed"), ("2", "changed")]
+    assert sorted(map(tuple, refresh_copy(spark, new.limit(0), path, key).collect())) == [(str(i), "gone") for i in (1, 2, 3)]
+    assert read_merged(spark, path).count() == 0
 
 
 def test_sample_keys_takes_the_smallest_ranks(spark):
