@@ -119,7 +119,7 @@ def _blocks(words: list[str]) -> Iterator[list[int]]:
 
 def runs(text: str | None) -> list[str]:
     """The letter runs of a text."""
-    return _RUN.findall(text.lower()) if text else []
+    return [run for run in _RUN.findall(text.lower()) if any(map(str.isalpha, run))] if text else []
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

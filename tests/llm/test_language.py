@@ -62,6 +62,7 @@ def test_odd_rows(odd_docs, no_docs):
     out = language.identify(odd_docs, language.fit(odd_docs, path)).toPandas()
     assert len(out) == odd_docs.count() and out.score.between(0, 1).all()
     assert (out[out.doc_id.isin([4, 5, 6])].lang_pred == "und").all()
+    assert language.runs("½ ² ③ Ⅷ 12") == [] and language.runs("½ a½") == ["a½"]
     assert (out[out.doc_id == 7].lang_pred == "de").all()
     nothing = language.identify(odd_docs, language.fit(no_docs, path)).toPandas()
     assert set(nothing.lang_pred) == {"und"}
