@@ -7,9 +7,12 @@ forms, invoices and the item master space them differently.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import work_path
 from ..sources.tables import read_table
 from .intake import (DEFAULT_RUN_DATE, DEFAULT_SUPPLIER, grid_cells, grid_line_detail, grid_lines, grid_lines_sql,
                      packed_line_detail, packed_lines, packed_lines_sql, packed_submissions, parse_packed, with_profile)
@@ -19,7 +22,9 @@ from .ledger import first_loaded
 SELLING_ORG = 82
 CARTON_UNITS = ("CT", "CTN")
 _LINE_COLUMNS = ["po_no", "supplier_item_code", "uom", "quantity_required", "unit_price", "delivery_date_required",
-                 "business_outlet"]
+                 "business_outlet", "bill_to"]
+#: Share of all baskets that two items must be in to count as ordered together.
+MIN_SHARE = 0.001
 
 
 def no_spaces(code: str) -> Column:
@@ -152,6 +157,48 @@ def lost_order_edits(packed_forms: DataFrame, grid_forms: DataFrame, logs: DataF
 # Jobs
 
 
+def submission_of(po_no: str = "po_no") -> Column:
+    """The submission a PO comes from: its number without ``-F`` or ``-D``."""
+    return F.substring(po_no, F.lit(1), F.length(po_no) - 2)
+
+
+def double_ordered_items(lines: DataFrame) -> DataFrame:
+    """Items that one outlet ordered in several submissions for the same day, with what may be surplus.
+
+    ``total_quantity`` minus ``largest_quantity``, the most that one submission asks for, is the possible surplus.
+    """
+    item = ["bill_to", "business_outlet", "delivery_date_required", "supplier_item_code", "uom"]
+    known = lines.where((F.col("quantity_required") > 0) & F.col("delivery_date_required").isNotNull()
+                        & (F.coalesce("bill_to", F.lit(1)) != 0) & (F.coalesce("business_outlet", F.lit(1)) != 0))
+    ordered = known.groupBy(*item, submission_of().alias("submission_id")).agg(F.sum("quantity_required").alias("q"))
+    return ordered.groupBy(*item).agg(
+        F.array_sort(F.collect_list("submission_id")).alias("submission_ids"),
+        F.sum("q").cast("decimal(28,4)").alias("total_quantity"),
+        F.max("q").cast("decimal(28,4)").alias("largest_quantity")).where(F.size("submission_ids") > 1)
+
+
+def items_ordered_together(lines: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+    """Pairs of items that share at least ``min_share`` of all baskets, in both directions; a submission is a basket.
+
+    Only items that are in enough baskets themselves are paired, so that rare ones cost nothing.
+    """
+    spark, path = lines.sparkSession, work_path(lines.sparkSession, "baskets")
+    (lines.where((F.col("quantity_required") > 0) & (F.col("supplier_item_code") != ""))
+     .select(submission_of().alias("basket"), F.col("supplier_item_code").alias("item")).distinct().write.parquet(path))
+    baskets = spark.read.parquet(path)
+    total = baskets.agg(F.count_distinct("basket")).first()[0]
+    least = F.lit(Decimal(str(min_share)) * total)
+    items = baskets.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    often = baskets.join(items, "item")
+    both = often.select("basket", F.col("item").alias("item_code"), F.col("n").alias("n_item")).join(
+        often.select("basket", F.col("item").alias("with_item"), F.col("n").alias("n_with")), "basket")
+    pairs = both.where(F.col("item_code") != F.col("with_item")).groupBy("item_code", "with_item", "n_item", "n_with") \
+        .agg(F.count("*").alias("n_baskets")).where(F.col("n_baskets") >= least)
+    confidence = F.col("n_baskets") / F.col("n_item")
+    return pairs.select("item_code", "with_item", "n_baskets", confidence.alias("confidence"),
+                        (confidence / (F.col("n_with") / F.lit(total))).alias("lift"))
+
+
 def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_lines(read_table(spark, data_dir, "po_forms"), read_table(spark, data_dir, "grid_forms"))
 
@@ -176,6 +223,16 @@ def overcharged_invoice_lines_job(spark: SparkSession, data_dir: str) -> DataFra
     return overcharged_invoice_lines(_order_lines(spark, data_dir), read_table(spark, data_dir, "po_invoice_lines"))
 
 
+def double_ordered_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items to ask the customer about before they are delivered twice."""
+    return double_ordered_items(_order_lines(spark, data_dir))
+
+
+def items_ordered_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items to place side by side on the forms."""
+    return items_ordered_together(_order_lines(spark, data_dir))
+
+
 def lost_order_edits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edits that the ERP never received because their PO was already loaded."""
     return lost_order_edits(read_table(spark, data_dir, "po_forms"), read_table(spark, data_dir, "grid_forms"),
@@ -194,6 +251,26 @@ order_lines AS (
   SELECT {_SQL_COLUMNS}, strftime(order_date, '%Y-%m') AS month FROM ({grid_lines_sql(use_ledger=False)})
 )"""
 
+DOUBLE_ORDERED_ITEMS_SQL = "WITH " + ORDER_LINES_CTE + """
+SELECT bill_to, business_outlet, delivery_date_required, supplier_item_code, uom,
+       list_sort(list(submission_id)) AS submission_ids, sum(q) AS total_quantity, max(q) AS largest_quantity
+FROM (SELECT bill_to, business_outlet, delivery_date_required, supplier_item_code, uom,
+             left(po_no, -2) AS submission_id, sum(quantity_required) AS q
+      FROM order_lines WHERE quantity_required > 0 AND delivery_date_required IS NOT NULL
+        AND bill_to IS DISTINCT FROM 0 AND business_outlet IS DISTINCT FROM 0 GROUP BY ALL)
+GROUP BY 1, 2, 3, 4, 5 HAVING count(*) > 1"""
+
+ITEMS_ORDERED_TOGETHER_SQL = "WITH " + ORDER_LINES_CTE + f""",
+baskets AS (SELECT DISTINCT left(po_no, -2) AS basket, supplier_item_code AS item FROM order_lines
+            WHERE quantity_required > 0 AND supplier_item_code <> ''),
+total AS (SELECT count(DISTINCT basket) AS n FROM baskets),
+items AS (SELECT item, count(*) AS n FROM baskets GROUP BY item)
+SELECT a.item AS item_code, b.item AS with_item, count(*) AS n_baskets, count(*) / any_value(i.n) AS confidence,
+       count(*) / any_value(i.n) / (any_value(w.n) / any_value(total.n)) AS lift
+FROM baskets a JOIN baskets b ON a.basket = b.basket AND a.item <> b.item
+JOIN items i ON i.item = a.item JOIN items w ON w.item = b.item CROSS JOIN total
+GROUP BY 1, 2 HAVING count(*) >= {MIN_SHARE} * any_value(total.n)"""
+
 DELIVERY_PICK_LIST_SQL = "WITH " + ORDER_LINES_CTE + """,
 judged AS (
   SELECT l.*, m.rate, CASE WHEN m.rate IS NULL THEN NULL WHEN l.uom = m.primary_uom THEN 'loose'

@@ -375,6 +375,30 @@ def report_column_widths(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     return column_widths(monthly_report(facts_of(spark, data_dir), as_of))
 
 
+def report_restatement(facts: DataFrame, prefix: str = REPORT_PREFIX) -> DataFrame:
+    """Per closed month and customer: the sales that no monthly report showed, as their lines came after month-end.
+
+    Facts count as in :func:`monthly_report`, once for each conversion rate.
+    """
+    month = F.date_format("invoice_date", "yyyy-MM")
+    rated = facts.where(F.col("item_code").startswith(prefix)).select(
+        month.alias("month"), "account_id", "invoice_line_id", "amount",
+        (F.date_format("created_at", "yyyy-MM") > month).alias("late"), F.explode("conversion_rates"))
+
+    def total(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("amount"))), F.lit(0)).cast("double")
+    sums = rated.groupBy("month", "account_id").agg(
+        total(~F.col("late")).alias("reported_amount"), total(F.col("late")).alias("missed_amount"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("final_amount"),
+        F.count_distinct(F.when(F.col("late"), F.col("invoice_line_id"))).alias("n_missed_lines"))
+    return sums.where(F.col("n_missed_lines") > 0)
+
+
+def sales_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate closed months with what arrived after them."""
+    return report_restatement(facts_of(spark, data_dir))
+
+
 #: ERP tables of which copies are kept, and what names a row of each.
 ERP_KEYS = {"so_headers": ("header_id",), "so_lines": ("line_id",), "invoices": ("invoice_id",),
             "invoice_lines": ("invoice_line_id",), "ship_sites": ("site_use_id",), "erp_products": ("org_id", "item_id"),
@@ -464,6 +488,17 @@ report AS (
 
 MONTHLY_SALES_REPORT_SQL = "WITH " + MONTHLY_REPORT_CTE + "\nSELECT * FROM report"
 
+SALES_REPORT_RESTATEMENT_SQL = "WITH " + SALES_FACTS_CTE + f""",
+rated AS (
+  SELECT *, date_trunc('month', created_at) > date_trunc('month', invoice_date) AS late, unnest(conversion_rates) AS rate
+  FROM facts WHERE starts_with(item_code, '{REPORT_PREFIX}')
+)
+SELECT strftime(invoice_date, '%Y-%m') AS month, account_id,
+       coalesce(sum(amount) FILTER (WHERE NOT late), 0)::DOUBLE AS reported_amount,
+       coalesce(sum(amount) FILTER (WHERE late), 0)::DOUBLE AS missed_amount, sum(amount)::DOUBLE AS final_amount,
+       count(DISTINCT invoice_line_id) FILTER (WHERE late) AS n_missed_lines
+FROM rated GROUP BY 1, 2 HAVING count(*) FILTER (WHERE late) > 0"""
+
 REPORT_COLUMN_WIDTHS_SQL = "WITH " + MONTHLY_REPORT_CTE + ",\nwidths AS (\n" + "\nUNION ALL\n".join(
     f"  SELECT '{c}' AS \"column\", coalesce(max(length({c})), 0)::INTEGER AS max_len, "
     f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_null FROM report" for c in REPORT_TEXT_COLUMNS) + """

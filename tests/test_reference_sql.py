@@ -69,6 +69,9 @@ CASES = {
     "item_master_check": (fulfilment.item_master_check_job, fulfilment.ITEM_MASTER_CHECK_SQL),
     "invoice_fill_rate": (fulfilment.invoice_fill_rate_job, fulfilment.INVOICE_FILL_RATE_SQL),
     "overcharged_invoice_lines": (fulfilment.overcharged_invoice_lines_job, fulfilment.OVERCHARGED_INVOICE_LINES_SQL),
+    "double_ordered_items": (fulfilment.double_ordered_items_job, fulfilment.DOUBLE_ORDERED_ITEMS_SQL),
+    "items_ordered_together": (fulfilment.items_ordered_together_job, fulfilment.ITEMS_ORDERED_TOGETHER_SQL),
+    "sales_report_restatement": (sales.sales_report_restatement, sales.SALES_REPORT_RESTATEMENT_SQL),
     "approx_frequent_items": (sketches.approx_frequent_items, sketches.APPROX_FREQUENT_ITEMS_SQL),
     "reject_reason_trend": (form_reports.reject_reason_trend_job, form_reports.REJECT_REASON_TREND_SQL),
     "po_lead_time": (interface.po_lead_time_job, interface.PO_LEAD_TIME_SQL),
@@ -89,7 +92,8 @@ def test_matches_reference_sql(spark, small_dir, small_con, name):
 ODD_CASES = ["packed_po_lines", "packed_po_rejects", "grid_po_lines", "processed_ledger", "sales_fact_table",
              "monthly_sales_report", "duplicate_submissions", "form_quality_report", "reconcile_exported_pos",
              "multi_feed_rejects", "batch_import_completeness", "delivery_pick_list", "item_master_check",
-             "invoice_fill_rate", "overcharged_invoice_lines"]
+             "invoice_fill_rate", "overcharged_invoice_lines", "double_ordered_items", "items_ordered_together",
+             "sales_report_restatement"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
