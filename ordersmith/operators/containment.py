@@ -28,9 +28,15 @@ PIECE = 1000
 #: Characters of needles searched for in one pass over the texts; bounds the search tree a task holds (about 100 MB).
 NEEDLE_BLOCK = 1_000_000
 
+#: Needles up to which a built-in test for each costs less than handing the texts to Python.
+FEW_NEEDLES = 32
+
 
 def _found_in(text: Column, needles: list[str]) -> Column:
-    """Distinct ``needles`` that ``text`` contains, found in one pass over it."""
+    """Distinct ``needles`` that ``text`` contains; many are found in one pass over it."""
+    if len(needles) <= FEW_NEEDLES:
+        return F.filter(F.array(*map(F.lit, needles)), lambda needle: F.contains(text, needle))
+
     @F.pandas_udf("array<string>")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tree = ahocorasick.Automaton()
