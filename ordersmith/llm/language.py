@@ -4,11 +4,11 @@ The pieces are those of a fixed public tokenizer vocabulary.  Each language gets
 one probability per piece, fitted by expectation maximisation.  A word's
 probability in a language is the sum over all ways to cut it into pieces, which a
 forward pass over its characters gives in one sweep; a text's is the product
-over its words.  Words are runs of letters in lower case; a run of more than
-``MAX_RUN`` letters is scored in parts of that length.
+over its words.  Words are runs of letters in lower case, of any length: the forward
+pass goes on from strip to strip of a long run, as in scripts without spaces.
 
 Fitting uses a bounded hash sample of texts per language, whatever their length, whose
-words are counted where they lie; every text is scored whole.
+words are counted where they lie, long runs strip by strip; every text is scored whole.
 A null text, or one without a letter, is ``und`` with score 0, as is every text
 when nothing can be learned.
 """
@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
-MAX_RUN, MAX_PIECE = 24, 8
+#: Characters of a run that one forward pass takes before its sums are scaled up again.
+STRIP = 32
 #: Texts per language the probabilities are fitted on.
 SAMPLE_TEXTS = 800
 EM_ROUNDS = 4
@@ -37,9 +38,10 @@ SMOOTHING = 0.05
 UNKNOWN = 1e-7
 UNDETERMINED = "und"
 START = "▁"
-_RUN = re.compile(r"[^\W\d_]{1,%d}" % MAX_RUN)
+_RUN = re.compile(r"[^\W\d_]+")
 _BLOCK = 20_000
-_REMEMBERED = 400_000
+#: Characters of the words whose scores a task keeps at hand.
+_REMEMBERED = 4_000_000
 
 
 def load_pieces(path: str) -> list[str]:
@@ -48,8 +50,7 @@ def load_pieces(path: str) -> list[str]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())
               if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
-    return sorted(p for p in pieces if 0 < len(p) <= MAX_PIECE and p.count(START) <= 1
-                  and (p.lstrip(START).isalpha() or p == START))
+    return sorted(p for p in pieces if p.count(START) <= 1 and (p.lstrip(START).isalpha() or p == START))
 
 
 class Lattice:
@@ -59,6 +60,7 @@ class Lattice:
         keys = np.array([self._keys(self._codes([p], len(p)), len(p))[0, 0] for p in pieces], dtype=np.uint64)
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
+        self.longest = max(map(len, pieces))
 
     @staticmethod
     def _codes(words: list[str], width: int) -> np.ndarray:
@@ -79,8 +81,8 @@ class Lattice:
         """``[length - 1, word, place]``: 1 + the piece's number, or 0 where no piece fits."""
         width = max(map(len, words))
         codes = self._codes(words, width)
-        found = np.zeros((MAX_PIECE, len(words), width), dtype=np.int32)
-        for length in range(1, min(MAX_PIECE, width) + 1):
+        found = np.zeros((min(self.longest, width), len(words), width), dtype=np.int32)
+        for length in range(1, len(found) + 1):
             key = self._keys(codes, length)
             at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
             found[length - 1, :, :key.shape[1]] = np.where(self.keys[at] == key, self.order[at] + 1, 0)
@@ -89,23 +91,46 @@ class Lattice:
         return found
 
 
-def forward(found: np.ndarray, probs: np.ndarray) -> np.ndarray:
-    """``[place, word, language]``: the summed probability of all segmentations up to each place."""
-    _, n, width = found.shape
+def forward(found: np.ndarray, probs: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+    """``[place, word, language]``: the summed probability of all segmentations up to each place.
+
+    ``before`` gives the sums of the first places, where a run goes on from its last strip.
+    """
+    longest, n, width = found.shape
     alpha = np.zeros((width + 1, n, probs.shape[1]))
-    alpha[0] = 1
-    for end in range(1, width + 1):
-        for length in range(1, min(MAX_PIECE, end) + 1):
+    if before is None:
+        before = np.ones((1, n, probs.shape[1]))
+    alpha[:len(before)] = before
+    for end in range(len(before), width + 1):
+        for length in range(1, min(longest, end) + 1):
             alpha[end] += alpha[end - length] * probs[found[length - 1, :, end - length]]
     return alpha
 
 
+def log_sums(lattice: Lattice, words: list[str], probs: np.ndarray) -> np.ndarray:
+    """``[word, language]``: the log of each word's summed probability, whatever its length."""
+    lengths = np.array([len(w) for w in words])
+    logs, going, before = np.zeros((len(words), probs.shape[1])), np.arange(len(words)), None
+    for start in range(0, int(lengths.max()), STRIP):
+        kept = 0 if before is None else len(before) - 1
+        alpha = forward(lattice.match([words[i][start - kept:start + STRIP] for i in going]), probs, before)
+        ends = np.minimum(lengths[going] - start, STRIP) + kept
+        last = np.maximum(alpha[ends, np.arange(len(going))], 1e-300)
+        logs[going] += np.log(last)
+        more = lengths[going] > start + STRIP
+        if not more.any():
+            break
+        going = going[more]
+        before = alpha[-min(lattice.longest, len(alpha)):, more] / last[more]
+    return logs
+
+
 def _backward(found: np.ndarray, probs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    _, n, width = found.shape
+    longest, n, width = found.shape
     beta = np.zeros((width + 1, n))
     beta[lengths, np.arange(n)] = 1
     for at in range(width - 1, -1, -1):
-        for length in range(1, min(MAX_PIECE, width - at) + 1):
+        for length in range(1, min(longest, width - at) + 1):
             beta[at] += beta[at + length] * probs[found[length - 1, :, at]]
     return beta
 
@@ -122,22 +147,28 @@ def runs(text: str | None) -> list[str]:
     return [run for run in _RUN.findall(text.lower()) if any(map(str.isalpha, run))] if text else []
 
 
+def _strips(run: str) -> list[str]:
+    """A run as fitting takes it: marked at its start and cut into strips."""
+    marked = START + run
+    return [marked[i:i + STRIP] for i in range(0, len(marked), STRIP)]
+
+
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """``(lang, word, n)`` of each batch of ``(lang, text)``."""
     for rows in batches:
         for lang, texts in rows.groupby("lang").text:
-            if found := Counter(word for text in texts for word in runs(text)):
+            if found := Counter(strip for text in texts for run in runs(text) for strip in _strips(run)):
                 yield pd.DataFrame({"lang": lang, "word": list(found), "n": list(found.values())})
 
 
 def fit_language(lattice: Lattice, counts: Counter) -> np.ndarray:
-    """Piece probabilities (entry 0: no piece, last: unknown letter) from word counts."""
+    """Piece probabilities (entry 0: no piece, last: unknown letter) from the counts of marked words."""
     size = len(lattice.keys)
     words = list(counts)
     blocks = []
     for block in _blocks(words):
-        marked = [START + words[i] for i in block]
-        blocks.append((lattice.match(marked), np.array([len(w) for w in marked]),
+        own = [words[i] for i in block]
+        blocks.append((lattice.match(own), np.array([len(w) for w in own]),
                        np.array([counts[words[i]] for i in block], dtype=float)))
     probs = np.full(size + 2, 1.0 / max(size, 1))
     probs[0], probs[-1] = 0, UNKNOWN
@@ -146,7 +177,7 @@ def fit_language(lattice: Lattice, counts: Counter) -> np.ndarray:
         for found, lengths, times in blocks:
             alpha, beta = forward(found, probs[:, None])[:, :, 0], _backward(found, probs, lengths)
             total = np.maximum(alpha[lengths, np.arange(len(lengths))], 1e-300)
-            for length in range(1, min(MAX_PIECE, found.shape[2]) + 1):
+            for length in range(1, len(found) + 1):
                 ids = found[length - 1][:, :found.shape[2] - length + 1].T
                 share = alpha[:len(ids)] * probs[ids] * beta[length:length + len(ids)] * (times / total)
                 expected += np.bincount(ids.ravel(), share.ravel(), size + 2)
@@ -161,21 +192,20 @@ class Identifier:
     def __init__(self, pieces: list[str], languages: list[str], probs: np.ndarray, priors: np.ndarray):
         self.lattice, self.languages, self.probs, self.priors = Lattice(pieces), languages, probs, priors
         self.seen: dict[str, int] = {}
+        self.remembered = 0
         self.logs = np.zeros((0, len(languages)))
 
     def _learn(self, words: list[str]) -> None:
         logs = np.empty((len(words), len(self.languages)))
         for block in _blocks(words):
-            marked = [START + words[i] for i in block]
-            alpha = forward(self.lattice.match(marked), self.probs)
-            ends = alpha[[len(w) for w in marked], np.arange(len(marked))]
-            logs[block] = np.log(np.maximum(ends, 1e-300))
+            logs[block] = log_sums(self.lattice, [START + words[i] for i in block], self.probs)
         self.seen |= {w: len(self.logs) + i for i, w in enumerate(words)}
         self.logs = np.vstack([self.logs, logs])
+        self.remembered += sum(map(len, words))
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
-        if len(self.seen) > _REMEMBERED:
-            self.seen, self.logs = {}, self.logs[:0]
+        if self.remembered > _REMEMBERED:
+            self.seen, self.logs, self.remembered = {}, self.logs[:0], 0
         split = [runs(t) for t in texts]
         if new := list({w for words in split for w in words} - self.seen.keys()):
             self._learn(new)

@@ -35,14 +35,35 @@ def test_forward_sums_all_segmentations():
         assert alpha[len(w), i, 0] == pytest.approx(segmentations(w, dict(zip(PIECES, values, strict=True))))
 
 
+def test_long_runs_are_summed_whole(monkeypatch):
+    values = np.random.default_rng(2).random(len(PIECES)) / 9
+    lattice, table = language.Lattice(PIECES), np.array([0, *values, language.UNKNOWN])[:, None]
+    words = ["▁" + "abcxca" * 16, "▁ab", "▁" + "caabc" * 7, "▁" + "a" * 31]
+    whole = language.forward(lattice.match(words), table)
+    expected = [np.log(whole[len(w), i, 0]) for i, w in enumerate(words)]
+    for strip in (1, 2, 5, 32):
+        monkeypatch.setattr(language, "STRIP", strip)
+        assert language.log_sums(lattice, words, table)[:, 0] == pytest.approx(expected)
+    endless = language.log_sums(lattice, ["▁" + "x" * 5000], table)[0, 0]
+    assert endless == pytest.approx(np.log(values[0]) + 5000 * np.log(language.UNKNOWN))
+
+
+def test_no_piece_of_letters_is_left_out():
+    import sentencepiece
+    path = os.path.join(os.environ["TOKENIZER_DIR"], language.VOCABULARY)
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    letters = {p for i in range(model.get_piece_size()) if (p := model.id_to_piece(i).lower()).isalpha()}
+    assert letters <= set(language.load_pieces(path))
+
+
 def test_fitting_raises_the_likelihood(monkeypatch):
-    counts, logs = Counter({"abc": 9, "ab": 5, "ca": 2, "b": 1}), []
+    counts, logs = Counter({"▁abc": 9, "▁ab": 5, "▁ca": 2, "▁b": 1}), []
     lattice = language.Lattice(PIECES)
     monkeypatch.setattr(language, "SMOOTHING", 1e-9)
     for rounds in (1, 2, 6):
         monkeypatch.setattr(language, "EM_ROUNDS", rounds)
         probs = language.fit_language(lattice, counts)
-        words = ["▁" + w for w in counts]
+        words = list(counts)
         alpha = language.forward(lattice.match(words), probs[:, None])
         logs.append(sum(n * np.log(alpha[len(w), i, 0]) for i, (w, n) in enumerate(zip(words, counts.values(),
                                                                                      strict=True))))
