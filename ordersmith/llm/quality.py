@@ -27,8 +27,8 @@ from ..sources.tables import read_table
 
 #: Texts per class behind the dictionaries, and texts per class the curve is fitted on.
 DICTIONARY_TEXTS, CURVE_TEXTS = 2000, 3000
-#: A dictionary holds far less than a long text, so it learns from one passage of each.
-PASSAGE_CHARS = 20_000
+#: A dictionary holds far less than a long text, so it learns from passages spread evenly over each whole text.
+PASSAGES, PASSAGE_CHARS = 8, 2500
 DICTIONARY_BYTES = 112_640
 PIECE_BYTES = 16_384
 LEVEL = 3
@@ -69,6 +69,15 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.nda
     return mean, scale, w
 
 
+def passages_of(text: str) -> Column:
+    """Passages spread evenly from a text's start to its end; they cover it all where it is short enough."""
+    length = F.length(text)
+    last = F.least(F.ceil(length / PASSAGE_CHARS).cast("int"), F.lit(PASSAGES)) - 1
+    room = F.greatest(length - PASSAGE_CHARS, F.lit(0)).cast("long")
+    return F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.substr(
+        F.col(text), (F.floor(room * i / F.greatest(last, F.lit(1))) + 1).cast("int"), F.lit(PASSAGE_CHARS)))
+
+
 def fit(docs: DataFrame, marks: DataFrame) -> Callable[[list[bytes]], np.ndarray]:
     """A scoring function from ``docs(doc_id, text)`` and their ``marks(doc_id, quality)``.
 
@@ -90,8 +99,7 @@ def fit(docs: DataFrame, marks: DataFrame) -> Callable[[list[bytes]], np.ndarray
         return lambda batch: np.full(len(batch), counts[1] / (counts[0] + counts[1]))
     last = {k: int(own[min(DICTIONARY_TEXTS, (len(own) + 1) // 2) - 1]) for k, own in turns.items()}
     first = F.col("turn") <= F.when(F.col("quality") == 1, last[1]).otherwise(last[0])
-    start = F.pmod("turn", F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1).cast("int") + 1
-    passages = sample.where(first).select("quality", "turn", F.substr("text", start, F.lit(PASSAGE_CHARS)).alias("text"))
+    passages = sample.where(first).select("quality", "turn", F.explode(passages_of("text")).alias("text"))
     known = {k: _dictionary([t.encode() for t in rows.text]).as_bytes()
              for k, rows in passages.toPandas().sort_values(["turn", "text"]).groupby("quality")}
     good, bad = known[1], known[0]

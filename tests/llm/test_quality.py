@@ -35,3 +35,14 @@ def test_long_texts_are_learned_from(spark):
     marks = docs.select("doc_id", (docs.doc_id < 13).cast("int").alias("quality"))
     got = docs.select("doc_id", quality.score_column(quality.fit(docs, marks))("text").alias("s")).toPandas()
     assert got[got.doc_id < 13].s.min() > 0.5 > got[got.doc_id >= 13].s.max()
+
+
+def test_passages_reach_over_the_whole_text(spark):
+    chars, most = quality.PASSAGE_CHARS, quality.PASSAGES
+    texts = ["", "short", *("".join(chr(256 + i % 50_000) for i in range(n)) for n in (chars, chars + 1, 3 * chars - 7,
+                                                                                     most * chars, 45_000))]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", quality.passages_of("text").alias("p"))
+    for text, passages in rows.collect():
+        assert text.startswith(passages[0]) and text.endswith(passages[-1]) and len(passages) <= most
+        assert all(p in text and len(p) == min(chars, len(text)) for p in passages)
+        assert len(text) > most * chars or set("".join(passages)) == set(text)
