@@ -8,7 +8,7 @@ from ordersmith.llm.common import materialize
 from ordersmith.sources.tables import read_table
 
 
-def test_stages(spark, mid_dir, odd_docs):
+def test_stages(spark, mid_dir):
     docs = read_table(spark, mid_dir, "documents")
     columns, seen = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
@@ -34,3 +34,19 @@ def test_a_text_with_many_copies_comes_through_once(spark, mid_dir):
     for name in ("lines", "near_duplicates"):
         docs = materialize(stages[name](spark, docs, mid_dir), name)
     assert [r.text for r in docs.where("text != ''").collect()] == [text]
+
+
+def test_odd_rows_and_empty_tables_pass_all_stages(spark, mid_dir, odd_docs, no_docs):
+    (_, first), *others = corpus_pipeline.STAGES
+    assert first(spark, odd_docs, mid_dir).columns == odd_docs.columns and first(spark, no_docs, mid_dir).isEmpty()
+    for docs in (odd_docs, no_docs):
+        kept = {}
+        for name, stage in others:
+            columns, docs = docs.columns, materialize(stage(spark, docs, mid_dir), name)
+            assert name == "packing" or docs.columns == columns
+            kept[name] = docs.count()
+        if kept["lines"]:
+            assert kept["lines"] == odd_docs.count() and kept["near_duplicates"] == kept["lines"] - 1
+            assert docs.where("start = 0").count() == kept["mixing"] > 0
+        else:
+            assert set(kept.values()) == {0}
