@@ -32,7 +32,10 @@ from .common import materialize
 SCALE = 256
 TOP = 5
 LENGTH_BUCKETS = 8
-BLOCK_ROWS, BLOCK_QUERIES = 8192, 1024
+#: Each block of vectors meets each block of queries once, so blocks of equal size move the fewest bytes.
+BLOCK_ROWS, BLOCK_QUERIES = 8192, 8192
+#: Queries whose products with a whole block are held at a time.
+PRODUCT_QUERIES = 512
 #: Cosine from which a slice by one coordinate is worth more than one product of the whole block.
 COORDINATE_FROM = 0.97
 _PACKED = "part long, ids binary, vectors binary, width int"
@@ -99,21 +102,27 @@ def search_block(q_ids: np.ndarray, queries: np.ndarray, bounds: np.ndarray, ids
             at = order[lo:hi]
             take(q, vectors[at] @ queries[q], ids[at])
     whole = np.flatnonzero(cosine < COORDINATE_FROM)
-    products = queries[whole] @ vectors.T
-    for row, q in enumerate(whole):
-        take(q, products[row], ids)
+    for start in range(0, len(whole), PRODUCT_QUERIES):
+        some = whole[start:start + PRODUCT_QUERIES]
+        for q, products in zip(some, queries[some] @ vectors.T, strict=True):
+            take(q, products, ids)
     return hits
 
 
-def _search(queries: DataFrame, blocks: DataFrame, top: int) -> DataFrame:
-    """``(query_id, vec_id, score)`` of packed ``queries`` (with ``bounds``) against the packed block of each pair."""
-    def run(pair: pd.DataFrame) -> pd.DataFrame:
-        p = next(pair.itertuples(index=False))
-        q_ids, ids = np.frombuffer(p.q_ids, np.int64), np.frombuffer(p.ids, np.int64)
-        hits = search_block(q_ids, np.frombuffer(p.q_vectors).reshape(len(q_ids), p.q_width), np.frombuffer(p.bounds),
-                            ids, np.frombuffer(p.vectors).reshape(len(ids), p.width), top)
+def _search(queries: DataFrame, blocks: DataFrame, q_parts: int, top: int) -> DataFrame:
+    """``(query_id, vec_id, score)`` of packed ``queries`` (with ``bounds``) against the packed block of each pair.
+
+    The two blocks of a pair meet by a shuffle of both sides: a join could broadcast one of them, and with it all vectors.
+    """
+    def run(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        hits = []
+        for q, b in zip(asked.itertuples(index=False), block.itertuples(index=False)):
+            q_ids, ids = np.frombuffer(q.q_ids, np.int64), np.frombuffer(b.ids, np.int64)
+            hits = search_block(q_ids, np.frombuffer(q.q_vectors).reshape(len(q_ids), q.q_width),
+                                np.frombuffer(q.bounds), ids, np.frombuffer(b.vectors).reshape(len(ids), b.width), top)
         return pd.DataFrame(hits, columns=["query_id", "vec_id", "score"], dtype="int64")
-    return queries.join(blocks, "part").groupBy("part", "q_part") \
+    everywhere = blocks.withColumn("q_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(q_parts - 1).cast("long"))))
+    return queries.groupBy("part", "q_part").cogroup(everywhere.groupBy("part", "q_part")) \
         .applyInPandas(run, "query_id long, vec_id long, score long")
 
 
@@ -149,7 +158,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> Data
         return ids.map(lambda b: np.full(len(b) // 8, -np.inf).tobytes())
 
     opening = packed.withColumn("bounds", no_bounds("q_ids")).withColumn("part", F.lit(0).cast("long"))
-    first = materialize(_search(opening, blocks, top), "first")
+    first = materialize(_search(opening, blocks.where("part = 0"), q_parts, top), "first")
     floors = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("low")) \
         .where(F.col("n") >= top).select("query_id", F.col("low").cast("double"),
                                          F.pmod(F.xxhash64("query_id"), F.lit(q_parts)).cast("long").alias("q_part"))
@@ -157,14 +166,15 @@ def top_products(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> Data
 
     @F.pandas_udf("binary")
     def bound(ids: pd.Series, low: pd.Series) -> pd.Series:
-        return pd.Series([np.array([dict(f or {}).get(i, -np.inf) for i in np.frombuffer(b, np.int64)]).tobytes()
-                          for b, f in zip(ids, low, strict=True)])
+        known = [dict(f) if f is not None else {} for f in low]
+        return pd.Series([np.array([f.get(i, -np.inf) for i in np.frombuffer(b, np.int64).tolist()]).tobytes()
+                          for b, f in zip(ids, known, strict=True)])
 
     rest = first
     if n_parts > 1:
         bounded = packed.join(floors, "q_part", "left").withColumn("bounds", bound("q_ids", "low")).drop("low") \
             .withColumn("part", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(n_parts - 1).cast("long"))))
-        rest = first.unionByName(_search(bounded, blocks, top))
+        rest = first.unionByName(_search(bounded, blocks.where("part > 0"), q_parts, top))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return rest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top) \
         .select("query_id", "rank", "vec_id", "score")

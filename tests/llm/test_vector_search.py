@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from ordersmith.llm import vector_search as vs
+from tests.test_plans import plan_of
 
 
 def brute(rows, top, divisor):
@@ -52,3 +53,12 @@ def test_landed_embeddings(spark, small_dir):
     rows = [(r.vec_id, r.embedding) for r in read_table(spark, small_dir, "embeddings").collect()]
     got = {(r.query_id, r["rank"], r.vec_id, r.score) for r in vs.similar_vectors(spark, small_dir).collect()}
     assert got == brute(rows, 5, 50)
+
+
+def test_no_join_broadcasts_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vs, "BLOCK_ROWS", 40)
+    rows = [(i, [float(i % 7), float(i % 11)]) for i in range(200)]
+    vectors = vs.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    plan = plan_of(vs.top_products(vectors, vectors.where("vec_id % 5 = 0")))
+    sent = [part for part in plan.split("\n\n") if "BroadcastExchange\n" in part]
+    assert "CoGroups" in plan and not any("vectors" in part for part in sent)
