@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import strip
+from ..session import written
 from .form_reports import packed_all
 
 HOLDOUT_MODULUS = 5
@@ -45,8 +46,11 @@ def pipeline() -> Pipeline:
 
 
 def classify(ex: DataFrame) -> DataFrame:
-    """Fit on the training names and score every example with its frozen probability."""
-    data = ex.withColumns({"__y": (F.col("label") == "F").cast("double"),
+    """Fit on the training names and score every example with its frozen probability.
+
+    Fitting reads the names several times, so they are written once.
+    """
+    data = written(ex, "item_names").withColumns({"__y": (F.col("label") == "F").cast("double"),
                            "__padded": F.concat(F.lit(" "), F.col("item_name"), F.lit(" "))})
     fitted = pipeline().fit(data.where(~F.col("holdout")))
     scored = fitted.transform(data)

@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from ordersmith.plans import intake, ledger, sales
+from ordersmith.plans import classifier, intake, ledger, sales
 from ordersmith.sources.tables import read_table
 
 
@@ -71,3 +71,7 @@ def test_form_reports_read_only_their_columns(spark, small_dir):
     from ordersmith.plans import form_reports
     plan = plan_of(form_reports.po_totals_job(spark, small_dir))
     assert "submission_id" in plan and "remark" not in plan and "source_file" not in plan
+
+
+def test_classifier_parses_the_forms_once(spark, small_dir):
+    assert "po_forms" not in plan_of(classifier.item_category_classifier(spark, small_dir))
