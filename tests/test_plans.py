@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from ordersmith.plans import classifier, intake, ledger, sales
+from ordersmith.plans import classifier, entities, intake, ledger, sales
 from ordersmith.sources.tables import read_table
 
 
@@ -75,3 +75,7 @@ def test_form_reports_read_only_their_columns(spark, small_dir):
 
 def test_classifier_parses_the_forms_once(spark, small_dir):
     assert "po_forms" not in plan_of(classifier.item_category_classifier(spark, small_dir))
+
+
+def test_item_aliases_parse_the_forms_once(spark, small_dir):
+    assert "po_forms" not in plan_of(entities.item_alias_resolution(spark, small_dir))
