@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import written
+
 #: Rank-error allowance around the target quantile; the sketch's own error at
 #: accuracy 10000 is 0.01% of a stratum, far inside it.
 SLACK = 0.001
@@ -23,8 +25,11 @@ ACCURACY = 10_000
 
 def sample_keys(keys: DataFrame, stratum: str, key: str, fraction: float, seed: int,
                 slack: float = SLACK) -> DataFrame:
-    """(stratum, key) rows for exactly ceil(fraction x n) distinct keys per stratum."""
-    ranked = keys.select(stratum, key).distinct().withColumn("__r", F.xxhash64(F.lit(seed), F.col(key)))
+    """(stratum, key) rows for exactly ceil(fraction x n) distinct keys per stratum.
+
+    The distinct keys are written once, since finding the thresholds and filling the places read them again.
+    """
+    ranked = written(keys.select(stratum, key).distinct(), "sample_keys").withColumn("__r", F.xxhash64(F.lit(seed), F.col(key)))
     qs = [max(0.0, fraction - slack), min(1.0, fraction + slack)]
     stats = ranked.groupBy(stratum).agg(F.count("*").alias("__n"),
                                         F.percentile_approx("__r", qs, ACCURACY).alias("__t"))

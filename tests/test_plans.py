@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from ordersmith.plans import classifier, entities, intake, ledger, sales
+from ordersmith.plans import classifier, entities, intake, ledger, sales, sketches
 from ordersmith.sources.tables import read_table
 
 
@@ -79,3 +79,8 @@ def test_classifier_parses_the_forms_once(spark, small_dir):
 
 def test_item_aliases_parse_the_forms_once(spark, small_dir):
     assert "po_forms" not in plan_of(entities.item_alias_resolution(spark, small_dir))
+
+
+def test_audit_sample_draws_from_written_keys(spark, small_dir):
+    plan = plan_of(sketches.audit_sample_po_lines(spark, small_dir))
+    assert len([line for line in plan.splitlines() if "Location" in line and "po_forms" in line]) == 1
