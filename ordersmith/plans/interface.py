@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.containment import contains_join
 from ..operators.merge import merge_by_key
-from ..session import work_path
+from ..session import work_path, written
 from ..sources.tables import read_table
 from .form_reports import FEEDS_CTE, GRID_ALL_CTE, PACKED_ALL_CTE, both_feeds, grid_all, packed_all
 from .ledger import DECODED_LOGS_CTE, IMPORT_OUTCOMES_SQL, LEDGER_MENTIONS_CTE, build_ledger, classify_batches
@@ -103,13 +103,16 @@ def duplicate_in_erp(runs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def po_status(lines_pos: DataFrame, runs: DataFrame, logs: DataFrame, docs: DataFrame) -> DataFrame:
-    """One status row per PO seen on the forms or in any staged batch."""
+    """One status row per PO seen on the forms or in any staged batch.
+
+    The staged POs and the list of all POs are written once, as several joins start from them.
+    """
     outcomes = classify_batches(runs, logs)
     staged = outcomes.select(F.explode("po_nos").alias("po_no"), "batch_id", "staged_at", "outcome")
-    per_batch = staged.groupBy("po_no").agg(
+    per_batch = written(staged.groupBy("po_no").agg(
         F.max(F.col("outcome") == "failed").alias("__failed"),
-        F.max_by("batch_id", F.struct("staged_at", "batch_id")).alias("last_batch_id"))
-    pos = lines_pos.unionByName(staged.select("po_no")).distinct()
+        F.max_by("batch_id", F.struct("staged_at", "batch_id")).alias("last_batch_id")), "staged_pos")
+    pos = written(lines_pos.unionByName(per_batch.select("po_no")).distinct(), "pos")
     loaded = build_ledger(logs).select("po_no", F.lit(True).alias("__loaded"))
     in_erp = match_documents(pos, docs.select("doc_ref", "customer_po")).select("po_no").distinct() \
         .withColumn("in_erp", F.lit(True))

@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from ordersmith.plans import classifier, entities, intake, ledger, sales, sketches
+from ordersmith.plans import classifier, entities, intake, interface, ledger, sales, sketches
 from ordersmith.sources.tables import read_table
 
 
@@ -84,3 +84,9 @@ def test_item_aliases_parse_the_forms_once(spark, small_dir):
 def test_audit_sample_draws_from_written_keys(spark, small_dir):
     plan = plan_of(sketches.audit_sample_po_lines(spark, small_dir))
     assert len([line for line in plan.splitlines() if "Location" in line and "po_forms" in line]) == 1
+
+
+def test_status_joins_start_from_written_pos(spark, small_dir):
+    lines = form_reports.packed_all(spark, small_dir).select("po_no")
+    tables = [read_table(spark, small_dir, t) for t in ("import_runs", "import_logs", "iface_docs")]
+    assert "po_forms" not in plan_of(interface.po_status(lines, *tables))
