@@ -15,6 +15,7 @@ from .. import profiles as P
 from ..functions.text import parse_date, parse_day, strip
 from ..operators.dedupe import earliest_per_key, latest_per_key
 from ..operators.quantiles import exact_median
+from ..session import written
 from ..sources.tables import read_table
 from .intake import (DEFAULT_RUN_DATE, DELIVERY_FORMAT, GRID_SUBMISSION_FORMATS, PACKED_PARSED_CTE,
                      _sql_date, _sql_strip, grid_line_detail, grid_lines_sql, packed_line_detail,
@@ -264,8 +265,13 @@ def outlet_order_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_weekly_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly item demand over both form feeds."""
-    return item_weekly_demand(both_feeds(packed_all(spark, data_dir), grid_all(spark, data_dir)))
+    """Weekly item demand over both form feeds.
+
+    The lines are written before they are counted, so that no task holds parsed forms and counts at once.
+    """
+    feeds = both_feeds(packed_all(spark, data_dir), grid_all(spark, data_dir))
+    return item_weekly_demand(written(feeds.select("supplier_item_code", "day", "uom", "quantity_required", "bill_to",
+                                                   "business_outlet", "po_no"), "feed_lines"))
 
 
 def duplicate_submissions_job(spark: SparkSession, data_dir: str) -> DataFrame:

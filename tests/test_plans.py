@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from ordersmith.plans import classifier, entities, intake, interface, ledger, sales, sketches
+from ordersmith.plans import classifier, entities, form_reports, intake, interface, ledger, sales, sketches
 from ordersmith.sources.tables import read_table
 
 
@@ -90,3 +90,7 @@ def test_status_joins_start_from_written_pos(spark, small_dir):
     lines = form_reports.packed_all(spark, small_dir).select("po_no")
     tables = [read_table(spark, small_dir, t) for t in ("import_runs", "import_logs", "iface_docs")]
     assert "po_forms" not in plan_of(interface.po_status(lines, *tables))
+
+
+def test_weekly_demand_counts_written_lines(spark, small_dir):
+    assert "po_forms" not in plan_of(form_reports.item_weekly_demand_job(spark, small_dir))
