@@ -46,7 +46,10 @@ def render_date(c, fmt: str = "dd/MM/yyyy") -> F.Column:
 
 
 def export_rows(lines: DataFrame) -> DataFrame:
-    """PO lines (with ``sheet_index``) -> the importer's text columns, ``line_no`` and a global sequence number."""
+    """PO lines (with ``sheet_index``) -> the importer's text columns, ``line_no`` and a global sequence number.
+
+    Rows come in the order of that number, so one file of them needs no further sort.
+    """
     seq = global_row_number(lines, ["sheet_index", "po_no", "line_no"])
     render = {"string": lambda c: F.coalesce(c, F.lit("")), "date": render_date}
     types = dict(seq.dtypes)
@@ -173,7 +176,7 @@ def export_po_batch(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DAT
     lines = write_outcomes(packed_lines(parsed, loaded_by_submission(ledger), run_date, supplier, with_rejects=True),
                            f"{out_dir}/parsed")
     rows = export_rows(lines)
-    write_flat_file(rows.orderBy("seq").select(*FILE_COLUMNS), f"{out_dir}/po_batch")
+    write_flat_file(rows.select(*FILE_COLUMNS), f"{out_dir}/po_batch")
     return rows.select(*EXPORT_COLUMNS)
 
 

@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from ordersmith.plans import classifier, entities, form_reports, intake, interface, ledger, sales, sketches
+from ordersmith.plans import batches, classifier, entities, form_reports, intake, interface, ledger, sales, sketches
 from ordersmith.sources.tables import read_table
 
 
@@ -94,3 +94,10 @@ def test_status_joins_start_from_written_pos(spark, small_dir):
 
 def test_weekly_demand_counts_written_lines(spark, small_dir):
     assert "po_forms" not in plan_of(form_reports.item_weekly_demand_job(spark, small_dir))
+
+
+def test_flat_file_needs_no_sort_in_one_task(spark, small_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(batches, "write_flat_file", lambda rows, path: plans.append(plan_of(rows)))
+    batches.export_po_batch(spark, small_dir)
+    assert len(plans) == 1 and "Sort" not in plans[0]
