@@ -15,7 +15,7 @@ from ..functions.text import part, split_literal
 from ..operators.dedupe import latest_per_key
 from ..operators.ordering import global_row_number
 from ..schemas import AMOUNT, DRY_TYPE, FROZEN_TYPE, MONEY, PO_LINE_COLUMNS, PO_LINE_SCHEMA
-from ..session import work_path
+from ..session import work_path, written
 from ..sources.sinks import archive_batch, archive_range, read_batch, read_range, write_flat_file, write_outcomes
 from ..sources.tables import read_table
 from .intake import (DEFAULT_RUN_DATE, DEFAULT_SUPPLIER, GRID_CELL_REJECTS_SQL, PACKED_PO_REJECTS_SQL, _ledger, first_sheet,
@@ -95,11 +95,11 @@ def feed_rejects(packed_forms: DataFrame, grid_forms: DataFrame, profiles_by_she
 
 def past_batches(forms: DataFrame, logs: DataFrame, first: dt.date, last: dt.date,
                  supplier: str) -> tuple[DataFrame, DataFrame]:
-    """``(lines, rejects)`` of the daily packed intake for every ``run_date`` from ``first`` to ``last``.
+    """``(lines, rejects)`` of the daily packed intake for the run dates from ``first`` to ``last``.
 
     A landing is current on the days after it up to the day the submission lands
     again, and a PO is due until the day its first success log appears.  So each
-    landing is parsed once, and its lines are repeated for the days they were due.
+    landing is parsed once, and a row belongs to every run date from its ``__from`` to its ``__until``.
     """
     following = F.lead("landed_at").over(Window.partitionBy("submission_id").orderBy("landed_at"))
     current = forms.dropDuplicates(["submission_id", "landed_at"]).withColumn("__until", F.least(
@@ -107,15 +107,11 @@ def past_batches(forms: DataFrame, logs: DataFrame, first: dt.date, last: dt.dat
             F.lit(first), F.date_add(F.to_date("landed_at"), 1))).where("__from <= __until")
     parsed = parse_packed(with_profile(current), ["submission_id", "landed_at"])
 
-    def daily(rows: DataFrame) -> DataFrame:
-        return rows.where("__from <= __until").withColumn("run_date", F.explode(F.sequence("__from", "__until")))
-
     lines = packed_lines(parsed, None, None, supplier, ["__from", "__until"]).join(first_loaded(logs), "po_no", "left")
-    lines = daily(lines.withColumn("__until", F.least("__until", F.to_date("loaded_at"))))
-    lines = lines.withColumns({"order_date": F.col("run_date"), "purchase_order_date": F.col("run_date")})
-    rejects = daily(packed_submissions(parsed).where(F.col("reason").isNotNull()))
-    return (lines.select(*PO_LINE_COLUMNS, "run_date"),
-            rejects.select("submission_id", "sheet", "landed_at", "reason", "run_date"))
+    lines = lines.withColumn("__until", F.least("__until", F.to_date("loaded_at"))).where("__from <= __until")
+    rejects = packed_submissions(parsed).where(F.col("reason").isNotNull())
+    return (lines.select(*PO_LINE_COLUMNS, "__from", "__until"),
+            rejects.select("submission_id", "sheet", "landed_at", "reason", "__from", "__until"))
 
 
 # ---------------------------------------------------------------------------
@@ -207,9 +203,7 @@ def backfill_po_archive(spark: SparkSession, data_dir: str, first: dt.date = dt.
     tables = past_batches(read_table(spark, data_dir, "po_forms"), read_table(spark, data_dir, "import_logs"),
                           first, last, supplier)
     for rows, path in zip(tables, (archive_path, f"{archive_path}-rejects"), strict=True):
-        rows = rows.persist()
-        archive_range(rows, path, first, last)
-        rows.unpersist()
+        archive_range(written(rows, "past_rows"), path, first, last, ["order_date", "purchase_order_date"])
     return read_range(spark, archive_path, PO_LINE_SCHEMA, first, last).groupBy("run_date", "po_no").agg(
         F.count("*").alias("n_lines"), F.sum("amount_required").cast("double").alias("amount"))
 

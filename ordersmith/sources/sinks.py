@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -56,17 +57,16 @@ def archive_batch(df: DataFrame, path: str, run_date) -> None:
     df.write.mode("overwrite").parquet(f"{path}/run_date={run_date}")
 
 
-def archive_range(df: DataFrame, path: str, first: dt.date, last: dt.date) -> None:
-    """Store rows under their ``run_date``, replacing every date from ``first`` to ``last`` and no other.
+def archive_range(df: DataFrame, path: str, first: dt.date, last: dt.date, dated: Sequence[str] = ()) -> None:
+    """Store each row under every run date from its ``__from`` to its ``__until``, with that date in columns ``dated``.
 
-    Dates without rows end up empty.  ``df`` is evaluated twice, so it should be persisted.
+    Every date from ``first`` to ``last`` is replaced, and no other; dates without rows end up empty.  Rows are
+    repeated only while a date is written, so nothing is shuffled or sorted.  ``df`` is read for each date, so it
+    should be a written table.
     """
-    (df.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(path))
-    filled = {r[0] for r in df.select("run_date").distinct().collect()}
     for day in (first + dt.timedelta(n) for n in range((last - first).days + 1)):
-        if day not in filled:
-            archive_batch(df.sparkSession.createDataFrame([], df.drop("run_date").schema), path, day)
+        due = df.where(F.lit(day).between(F.col("__from"), F.col("__until"))).drop("__from", "__until")
+        archive_batch(due.withColumns({c: F.lit(day) for c in dated if c in df.columns}), path, day)
 
 
 def read_range(spark: SparkSession, path: str, schema: T.StructType, first: dt.date, last: dt.date) -> DataFrame:

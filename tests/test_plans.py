@@ -2,11 +2,13 @@
 equi-join exists, and filters pushed into the scans."""
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
 
 from ordersmith.plans import batches, classifier, entities, form_reports, intake, interface, ledger, sales, sketches
+from ordersmith.sources import sinks
 from ordersmith.sources.tables import read_table
 
 
@@ -101,3 +103,11 @@ def test_flat_file_needs_no_sort_in_one_task(spark, small_dir, monkeypatch):
     monkeypatch.setattr(batches, "write_flat_file", lambda rows, path: plans.append(plan_of(rows)))
     batches.export_po_batch(spark, small_dir)
     assert len(plans) == 1 and "Sort" not in plans[0]
+
+
+def test_past_batches_are_stored_without_a_shuffle(spark, small_dir, monkeypatch, tmp_path):
+    plans, store = [], sinks.archive_batch
+    monkeypatch.setattr(sinks, "archive_batch", lambda rows, *to: (plans.append(plan_of(rows)), store(rows, *to)))
+    day = dt.date(2025, 6, 10)
+    batches.backfill_po_archive(spark, small_dir, day, day, archive_path=str(tmp_path / "archive"))
+    assert len(plans) == 2 and not any("Exchange" in plan or "InMemoryTableScan" in plan for plan in plans)
