@@ -53,8 +53,11 @@ class BatchStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def put(self, name: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/micro_batch={batch_id}")
+    def put(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write a micro-batch's slice of ``name``; returns it as written, so that nothing is computed again."""
+        path = f"{self.path(name)}/micro_batch={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def read(self, name: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
         """All slices of ``name`` (optionally only those up to a micro-batch id), without the slice id."""
@@ -286,15 +289,18 @@ REP_MONTH_SCHEMA = T.StructType([T.StructField(c, t) for c, t in [
 
 def start_sales_month_upsert(spark: SparkSession, invoice_lines: DataFrame, tables: dict[str, DataFrame],
                              out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Merge newly invoiced lines into monthly totals per rep; distinct counts stay exact."""
+    """Merge newly invoiced lines into monthly totals per rep; distinct counts stay exact.
+
+    Lines meet the other tables by shuffles: a broadcast would send these through the driver for every increment.
+    """
     store = BatchStore(spark, out_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        facts = sales_facts({**tables, "invoice_lines": batch})
+        facts = sales_facts({t: df.hint("merge") for t, df in {**tables, "invoice_lines": batch}.items()})
         contrib = facts.select(F.date_format("invoice_date", "yyyy-MM").alias("month"),
                                F.nullif(F.trim("rep_name"), F.lit("")).alias("sales_rep"),
                                "invoice_id", "account_id", "amount")
-        store.put("contrib", contrib, batch_id)
+        contrib = store.put("contrib", contrib, batch_id)
         keys = contrib.select("month", "sales_rep").distinct()
         c = store.read("contrib", CONTRIB_SCHEMA, upto=batch_id).alias("c")
         k = keys.alias("k")

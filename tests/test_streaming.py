@@ -2,8 +2,10 @@
 also when the stream stops and restarts from its checkpoint in between."""
 
 import datetime as dt
+from decimal import Decimal
 
 from ordersmith.plans import intake, ledger
+from ordersmith.plans.sales import SELLING_ORG
 from ordersmith.schemas import PO_FORMS_SCHEMA, PO_LINE_SCHEMA, REJECT_SCHEMA
 from ordersmith.session import work_path
 from ordersmith.streaming import streams as S
@@ -122,3 +124,42 @@ def test_increments_read_no_earlier_submissions(spark):
     assert n_read == [6] * 8
     lines = S.read_orders(spark, f"{root}/out", "lines", PO_LINE_SCHEMA)
     assert lines.count() == lines.select("po_no").distinct().count() == 40
+
+
+def test_sales_increments_broadcast_no_lookup_table(spark, monkeypatch):
+    root = work_path(spark, "test-sales-stream")
+    day = dt.datetime(2025, 3, 5)
+    # made-up sales: two orders of one rep, the first with two lines that are invoiced in different increments
+    tables = {
+        "so_lines": ([(i, 1 + i // 3, 7, "FR01", "CTN", Decimal(i), Decimal(2)) for i in (1, 2, 3)],
+                     "line_id long, header_id long, ship_to_id long, ordered_item string, order_uom string, "
+                     "invoiced_quantity decimal(18,4), unit_price decimal(18,4)"),
+        "so_headers": ([(1, "51", 9, "Rep"), (2, "52", 9, "Rep")],
+                       "header_id long, order_number string, rep_id long, rep_name string"),
+        "invoices": ([(31, "71", day, "51", 7), (32, "72", day, "52", 7)],
+                     "invoice_id long, invoice_number string, invoice_date timestamp_ntz, order_ref string, "
+                     "site_use_id long"),
+        "erp_products": ([(5, SELLING_ORG, "FR01", "Peas", "B", "CTN", [Decimal(1)])],
+                         "item_id long, org_id long, item_code string, description string, brand string, "
+                         "primary_uom string, conversion_rates array<decimal(18,4)>"),
+        "ship_sites": ([(7, 8, 6, 6, "Cafe", *[None] * 6)],
+                       "site_use_id long, account_id long, account_party_id long, site_party_id long, "
+                       "party_name string, customer_class string, party_category string, postal_code string, "
+                       "attribute1 string, attribute2 string, address string")}
+    tables = {name: spark.createDataFrame(*table) for name, table in tables.items()}
+    schema = ("invoice_line_id long, invoice_id long, order_line_ref string, item_id long, description string, "
+              "created_at timestamp_ntz")
+    plans, put = [], S.BatchStore.put
+
+    def planned(store, name, df, batch_id):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return put(store, name, df, batch_id)
+
+    monkeypatch.setattr(S.BatchStore, "put", planned)
+    for i, lines in enumerate([[(41, 31, "1", 5, "Peas", day)],
+                               [(42, 31, "2", 5, "Peas", day), (43, 32, "3", 5, "Peas", day)]]):
+        spark.createDataFrame(lines, schema).write.parquet(f"{root}/landing/c{i}")
+        S.start_sales_month_upsert(spark, spark.readStream.schema(schema).parquet(f"{root}/landing/*/*.parquet"),
+                                   tables, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
+    assert [tuple(r) for r in S.read_rep_month(spark, f"{root}/out").collect()] == [("2025-03", "Rep", 12.0, 2, 1, 3)]
