@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.logs import (ORDER_MARKER, decode_text, error_log_path, extract_order_no, first_path_part,
                               is_success_log, success_log_date)
@@ -55,10 +56,15 @@ def build_ledger(logs: DataFrame) -> DataFrame:
 LATE_LOGS = dt.timedelta(days=7)
 
 
-def _taken_logs(spark: SparkSession, path: str) -> DataFrame | None:
-    """The logs a kept ledger has read: ``(path, modified_at, po_nos)``; None before the first."""
+def _taken_logs(spark: SparkSession, path: str, time: T.DataType) -> DataFrame | None:
+    """The logs a kept ledger has read: ``(path, modified_at, po_nos)``; None before the first.
+
+    Rows with a ``po_no`` alone are POs that were added without a log.
+    """
+    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("modified_at", time),
+                           T.StructField("po_nos", T.ArrayType(T.StringType())), T.StructField("po_no", T.StringType())])
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:
         if is_missing_path(err):
             return None
@@ -73,7 +79,8 @@ def grow_ledger(spark: SparkSession, logs: DataFrame, path: str, late: dt.timede
     new), so the cost of a run doesn't grow with the history.  A run that breaks off loses nothing: what it didn't
     store is read by the next.
     """
-    new, taken = logs.where(is_success_log("path")), _taken_logs(spark, path)
+    time = logs.schema["modified_at"].dataType
+    new, taken = logs.where(is_success_log("path")), _taken_logs(spark, path, time)
     newest = None if taken is None else taken.agg(F.max("modified_at")).first()[0]
     if newest is not None:
         recent = F.col("modified_at") >= F.lit(newest - late).cast("timestamp_ntz")
@@ -82,7 +89,8 @@ def grow_ledger(spark: SparkSession, logs: DataFrame, path: str, late: dt.timede
         new.select("path", "modified_at", F.lit(None).cast("string").alias("po_no")))
     (pos.groupBy("path", "modified_at").agg(F.collect_set("po_no").alias("po_nos"))
      .write.mode("append").parquet(path))
-    return _taken_logs(spark, path).select(F.explode("po_nos").alias("po_no")).distinct()
+    return _taken_logs(spark, path, time).select(
+        F.explode(F.coalesce("po_nos", F.array("po_no"))).alias("po_no")).where("po_no IS NOT NULL").distinct()
 
 
 def first_loaded(logs: DataFrame) -> DataFrame:
